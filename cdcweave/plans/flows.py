@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from cdcweave.operators import decode as dec
 from cdcweave.operators.calendar import with_banking_date
 from cdcweave.operators.envelope import SINK_ENVELOPE, clock_column, with_sink_envelope
-from cdcweave.operators.explode import (blob_position_status, cell_column, explode_record,
-                                        flag_status, marker_column)
+from cdcweave.operators.explode import (DELETED, blob_position_status, cell_column,
+                                        explode_record, flag_status, marker_column)
 from cdcweave.operators.fields import FieldInputs, apply_fields, output_column_name
 from cdcweave.sources.catalog import Dictionary
 from cdcweave.spec import FieldSpec, Request
@@ -92,22 +92,41 @@ def _token_readers(specs: Sequence[FieldSpec]) -> list[str]:
     return list(dict.fromkeys(s.source_field for s in specs if s.transform.reads_tokens))
 
 
+def exploded_field_names(request: Request, dictionary: Dictionary) -> tuple[list[str], list[str]]:
+    """Dictionary names of the request's VM and VS fields."""
+    vm = [s.source_field for s in request.vm_fields if dictionary.has(s.source_field)]
+    vs = [s.source_field for s in request.vs_fields if dictionary.has(s.source_field)]
+    return vm, vs
+
+
 def multivalue_sink(changes: DataFrame, calendar: DataFrame, request: Request, dictionary: Dictionary,
-                    clock: dt.datetime | Column | None = None) -> DataFrame:
-    """Multi-value flow: one typed, dated row per change and position."""
+                    clock: dt.datetime | Column | None = None,
+                    tombstones: DataFrame | None = None) -> DataFrame:
+    """Multi-value flow: one typed, dated row per change and position.
+
+    ``tombstones`` (POS, V_M, V_S) adds, for each delivery of those changes,
+    a ``'D'`` row per retracted position with null exploded fields and the
+    change's envelope, single values and banking date.
+    """
     base = sink_base(changes, calendar, clock)
     decoded = decode_record(base, dictionary, request.is_binary, field_sep=_blob_separator(request))
     envelope = list(SINK_ENVELOPE)
     sv_names = [output_column_name(s) for s in request.sv_fields]
     with_sv = _sv_with_record(decoded, request, dictionary, envelope + ["BANKING_DATE"])
-    vm = [s.source_field for s in request.vm_fields if dictionary.has(s.source_field)]
-    vs = [s.source_field for s in request.vs_fields if dictionary.has(s.source_field)]
+    vm, vs = exploded_field_names(request, dictionary)
     multi_specs = request.vm_fields + request.vs_fields
     carried = envelope + sv_names + ["BANKING_DATE"]
-    exploded = explode_record(with_sv, REC, vm, vs, keep=carried,
-                              marker_names=[n for n in _token_readers(multi_specs) if dictionary.has(n)])
+    markers = [n for n in _token_readers(multi_specs) if dictionary.has(n)]
+    exploded = explode_record(with_sv, REC, vm, vs, keep=carried, marker_names=markers)
     exploded = _fill_missing_cells(exploded, multi_specs, dictionary)
     flagged = exploded.withColumn("FLAG_STATUS", flag_status(F.col("COMMIT_ACTION")))
+    if tombstones is not None:
+        retracted = with_sv.drop(REC).join(tombstones.select("POS", "V_M", "V_S"), "POS")
+        for column in flagged.columns:
+            if column not in retracted.columns and column != "FLAG_STATUS":
+                retracted = retracted.withColumn(column, F.lit(None).cast("string"))
+        retracted = retracted.withColumn("FLAG_STATUS", F.lit(DELETED))
+        flagged = flagged.unionByName(retracted.select(*flagged.columns))
     return apply_fields(flagged, multi_specs, exploded_inputs(), keep=envelope + sv_names,
                         tail=["V_M", "V_S", "FLAG_STATUS", "BANKING_DATE"])
 
