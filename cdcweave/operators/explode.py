@@ -52,12 +52,14 @@ def positions(record: Column, vm_names: Sequence[str], vs_names: Sequence[str])
 
 
 def explode_record(df: DataFrame, record: str, vm_names: Sequence[str], vs_names: Sequence[str],
-                   keep: Sequence[str], marker_names: Sequence[str] = ()) -> DataFrame:
+                   keep: Sequence[str], marker_names: Sequence[str] = (),
+                   extra_names: Sequence[str] = ()) -> DataFrame:
     """One row per position with each field's cell at that position.
 
     Adds ``V_M``, ``V_S``, ``__cell_<F>`` for every VM field (cell at
     (V_M, 1)) and VS field (cell at (V_M, V_S)), and ``__mvat_<F>`` (marker
-    text of all cells at V_M) for the names in ``marker_names``.
+    text of all cells at V_M) for the names in ``marker_names``.  Fields in
+    ``extra_names`` get their (V_M, 1) cell without adding positions.
     """
     rec = F.col(record)
 
@@ -66,6 +68,8 @@ def explode_record(df: DataFrame, record: str, vm_names: Sequence[str], vs_names
         members += [cell_at(rec[n], p["V_M"], 1).alias(cell_column(n)) for n in vm_names]
         members += [cell_at(rec[n], p["V_M"], p["V_S"]).alias(cell_column(n))
                     for n in vs_names if n not in vm_names]
+        members += [cell_at(rec[n], p["V_M"], 1).alias(cell_column(n))
+                    for n in extra_names if n not in vm_names and n not in vs_names]
         members += [marker_text_at(rec[n], p["V_M"]).alias(marker_column(n)) for n in marker_names]
         return F.struct(*members)
 

@@ -499,7 +499,7 @@ def proc_request_runner(spark: SparkSession, base_dir: str) -> DataFrame:
                 else "MULTIVALUE" if req.is_multivalue else "SINGLE")
         path = f"{root}/{req.proc_name.lower()}"
         table = load_request(spark, base_dir, req.proc_name, table_path=path,
-                             tombstones=flow == "MULTIVALUE" and req.source_table == CREDIT)
+                             tombstones=flow == "MULTIVALUE")
         summaries.append(table.agg(F.count(F.lit(1)).alias("ROWS")).select(
             F.lit(req.proc_name).alias("PROC_NAME"), F.lit(flow).alias("FLOW"),
             F.lit(path).alias("TABLE_PATH"), F.col("ROWS")))
@@ -530,3 +530,15 @@ def incremental_warehouse_merge(spark: SparkSession, base_dir: str,
         rows = warehouse_rows_on(t, req.proc_name, part, t.calendar())
         wh.merge_into_table(rows, path, f"{root}/staging-{run}", wh.SINGLE_KEY)
     return wh.read_table(spark, path, warehouse_rows(t, req.proc_name).schema).drop(wh.POSITION)
+
+
+def account_joint_warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Joint holders and alternate ids (request ACCOUNT_JOINT) loaded into their
+    keyed multi-value table, with tombstones for positions a newer version lacks."""
+    return load_request(spark, base_dir, "ACCOUNT_JOINT", tombstones=True)
+
+
+def collateral_address_warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Collateral application ids and address lines (request COLLATERAL_ADDRESS)
+    loaded into their keyed multi-value table, with tombstones."""
+    return load_request(spark, base_dir, "COLLATERAL_ADDRESS", tombstones=True)

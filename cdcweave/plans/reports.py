@@ -305,7 +305,8 @@ def joint_holder_links(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     dictionary = t.table_dictionary(ACCOUNT)
     decoded = decode_record(_latest_live(t, ACCOUNT), dictionary, False)
-    exploded = explode_record(decoded, REC, ["JOINT_HOLDER", "RELATION_CODE"], [], keep=["RECID"])
+    exploded = explode_record(decoded, REC, ["JOINT_HOLDER"], [], keep=["RECID"],
+                              extra_names=["RELATION_CODE"])
     return (exploded.filter(F.col("__cell_JOINT_HOLDER").isNotNull())
                     .select("RECID", "V_M", F.col("__cell_JOINT_HOLDER").alias("JOINT_HOLDER"),
                             typed_cast(F.col("__cell_RELATION_CODE"), "int").alias("RELATION_CODE")))
@@ -316,7 +317,8 @@ def credit_rate_tiers_current(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     dictionary = t.table_dictionary(CREDIT)
     decoded = decode_record(_latest_live(t, CREDIT), dictionary, False)
-    exploded = explode_record(decoded, REC, jobs.CREDIT_TIERS + ["CR_LIMIT_AMT"], [], keep=["RECID"])
+    exploded = explode_record(decoded, REC, jobs.CREDIT_TIERS, [], keep=["RECID"],
+                              extra_names=["CR_LIMIT_AMT"])
     return exploded.select(
         "RECID", "V_M",
         typed_cast(F.col("__cell_CR_BASIC_RATE"), "double").alias("CR_BASIC_RATE"),

@@ -51,5 +51,16 @@ def stream_changes(spark: SparkSession, path: str, binary: bool = False,
     return reader.parquet(path)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) before CPU-heavy decoding.
+
+    A scan of many files already has enough partitions and is left alone;
+    a single large row group would otherwise be decoded by one task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_source(spark: SparkSession, base_dir: str, table: str, binary: bool = False) -> DataFrame:
-    return read_changes(spark, table_path(base_dir, table), binary)
+    return spread(read_changes(spark, table_path(base_dir, table), binary))

@@ -30,7 +30,7 @@ from cdcweave.plans.flows import REC, decode_record, exploded_field_names
 from cdcweave.plans.tables import CHANGE_TABLES, Tables
 from cdcweave.session import work_dir
 from cdcweave.sources.catalog import CALENDAR_SCHEMA, read_calendar
-from cdcweave.sources.changes import envelope_schema, stream_changes
+from cdcweave.sources.changes import envelope_schema, spread, stream_changes
 
 BATCH = "batch_id"
 
@@ -97,7 +97,7 @@ def start_sink_stream(spark: SparkSession, base_dir: str, source: str, proc_name
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         calendar = calendar_snapshot(spark, base_dir, folders, batch_id)
-        rows = jobs.request_sink_on(t, proc_name, batch, calendar)
+        rows = jobs.request_sink_on(t, proc_name, spread(batch), calendar)
         rows.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite") \
             .partitionBy(BATCH).parquet(folders.output)
 
@@ -154,7 +154,7 @@ def start_dedupe_stream(spark: SparkSession, source: str, folders: StreamFolders
     stream = stream_changes(spark, source, False, max_files_per_trigger)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        first = dedupe_deliveries(batch)
+        first = dedupe_deliveries(spread(batch))
         if wh.table_exists(spark, folders.state):
             seen = spark.read.parquet(folders.state).filter(F.col(BATCH) < batch_id).select("POS")
             first = first.join(seen, "POS", "left_anti")
@@ -236,6 +236,7 @@ def start_warehouse_stream(spark: SparkSession, base_dir: str, proc_name: str, t
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         calendar = calendar_snapshot(spark, base_dir, folders, batch_id)
+        batch = spread(batch)
         tomb = None
         if tombstones:
             tomb = _stateful_tombstones(spark, t, req, batch, folders, batch_id)
