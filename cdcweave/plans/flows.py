@@ -72,9 +72,20 @@ def sink_base(changes: DataFrame, calendar: DataFrame, clock: dt.datetime | Colu
     return with_banking_date(enveloped, calendar)
 
 
+def request_dictionary(request: Request, dictionary: Dictionary) -> Dictionary:
+    """The dictionary entries a request reads (its specs' source fields).
+
+    A request that reads no payload field keeps the whole dictionary, so the
+    decoded record still tells a usable payload from a broken one.
+    """
+    restricted = dictionary.restrict(s.source_field for s in request.fields)
+    return restricted if restricted.entries else dictionary
+
+
 def single_sink(changes: DataFrame, calendar: DataFrame, request: Request, dictionary: Dictionary,
                 clock: dt.datetime | Column | None = None) -> DataFrame:
     """Single-value flow: one typed, dated row per calendar-matched change."""
+    dictionary = request_dictionary(request, dictionary)
     base = sink_base(changes, calendar, clock)
     decoded = decode_record(base, dictionary, request.is_binary, field_sep=_blob_separator(request))
     return apply_fields(decoded, request.selected(), record_inputs(dictionary),
@@ -108,6 +119,7 @@ def multivalue_sink(changes: DataFrame, calendar: DataFrame, request: Request, d
     a ``'D'`` row per retracted position with null exploded fields and the
     change's envelope, single values and banking date.
     """
+    dictionary = request_dictionary(request, dictionary)
     base = sink_base(changes, calendar, clock)
     decoded = decode_record(base, dictionary, request.is_binary, field_sep=_blob_separator(request))
     envelope = list(SINK_ENVELOPE)

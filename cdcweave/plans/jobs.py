@@ -25,6 +25,7 @@ from cdcweave.operators.explode import blob_position_status as segment_status
 from cdcweave.operators.fields import apply_fields, output_column_name
 from cdcweave.operators.history import dedupe_deliveries as first_deliveries
 from cdcweave.operators.history import with_order_columns
+from cdcweave.operators.ordered import DEFAULT_SPLIT, HotKeySplit
 from cdcweave.operators.tombstones import tombstone_positions, with_positions
 from cdcweave.operators import warehouse as wh
 from cdcweave.plans.flows import (REC, decode_record, exploded_field_names, multivalue_sink,
@@ -300,19 +301,20 @@ def carry_single_values(spark: SparkSession, base_dir: str) -> DataFrame:
                       "DATE_TIME", "INPUTTER", "CO_CODE", "CURR_NO")
 
 
-def request_tombstones(t: Tables, req: Request) -> DataFrame:
+def request_tombstones(t: Tables, req: Request, split: HotKeySplit = DEFAULT_SPLIT) -> DataFrame:
     """Tombstone positions of a multi-value request's source changes."""
     dictionary = t.dictionary(req.schema_name)
+    vm, vs = exploded_field_names(req, dictionary)
+    dictionary = dictionary.restrict(vm + vs)
     changes = with_order_columns(first_deliveries(t.changes(req.source_table)))
     decoded = decode_record(changes, dictionary, t.is_binary(req.source_table))
-    vm, vs = exploded_field_names(req, dictionary)
-    return tombstone_positions(with_positions(decoded, REC, vm, vs))
+    return tombstone_positions(with_positions(decoded, REC, vm, vs), split=split)
 
 
-def tombstone_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def tombstone_rows(spark: SparkSession, base_dir: str, split: HotKeySplit = DEFAULT_SPLIT) -> DataFrame:
     """Positions a record's newer version no longer has, one row each."""
     t = Tables(spark, base_dir)
-    return request_tombstones(t, t.request("ACCOUNT_CREDIT_INT"))
+    return request_tombstones(t, t.request("ACCOUNT_CREDIT_INT"), split)
 
 
 # ---------------------------------------------------------------- calendar
@@ -452,7 +454,11 @@ def load_request(spark: SparkSession, base_dir: str, proc_name: str, table_path:
     t = Tables(spark, base_dir)
     root = work_dir(spark, f"warehouse-{proc_name.lower()}")
     path = table_path or f"{root}/table"
-    rows = warehouse_rows(t, proc_name, tombstones=tombstones)
+    shaped = warehouse_rows(t, proc_name, tombstones=tombstones)
+    # Written once to the shared work folder: the violation report and the
+    # merge both read it, so the payloads are decoded only once.
+    shaped.write.mode("overwrite").parquet(f"{root}/rows")
+    rows = spark.read.schema(shaped.schema).parquet(f"{root}/rows")
     key = warehouse_key(t, proc_name)
     wh.constraint_violations(rows, key).write.mode("overwrite").parquet(f"{root}/violations")
     table = wh.merge_into_table(rows, path, f"{root}/staging", key)

@@ -18,7 +18,7 @@ from cdcweave.operators.calendar import unmatched_changes, with_banking_date
 from cdcweave.operators.explode import explode_record
 from cdcweave.operators.fields import apply_fields, output_column_name
 from cdcweave.operators.history import change_order, dedupe_deliveries, latest_per_key, with_order_columns
-from cdcweave.operators.ordered import DEFAULT_SPLIT, with_min_of_greater, with_neighbours
+from cdcweave.operators.ordered import DEFAULT_SPLIT, HotKeySplit, with_min_of_greater, with_neighbours
 from cdcweave.operators.quality import (cast_failures, field_fill_rates as fill_rates, payload_problem,
                                         source_text_projection, unknown_blob_fields, unknown_xml_tags)
 from cdcweave.plans import jobs
@@ -86,7 +86,8 @@ def current_account_state(spark: SparkSession, base_dir: str) -> DataFrame:
         record_inputs(dictionary), keep=["RECID", "COMMIT_SCN", "COMMIT_TS", "LOOKUP_KEY"])
 
 
-def account_history_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+def account_history_versions(spark: SparkSession, base_dir: str,
+                             split: HotKeySplit = DEFAULT_SPLIT) -> DataFrame:
     """Every account change numbered in commit order, with its successor's SCN."""
     t = Tables(spark, base_dir)
     dictionary = t.table_dictionary(ACCOUNT)
@@ -97,7 +98,7 @@ def account_history_versions(spark: SparkSession, base_dir: str) -> DataFrame:
         FieldSpec("CURR_NO", "", "int", sv=True)],
         record_inputs(dictionary), keep=["RECID", "POS", "COMMIT_SCN", "COMMIT_TS", "OP_TYPE"])
     scanned = with_neighbours(typed, ["RECID"], ["COMMIT_SCN", "COMMIT_TS", "POS"], "COMMIT_SCN",
-                              ["COMMIT_SCN"], DEFAULT_SPLIT)
+                              ["COMMIT_SCN"], split)
     return scanned.select("RECID", F.col("__seq").cast("int").alias("VERSION"), "POS", "COMMIT_SCN",
                           F.col("__next_COMMIT_SCN").alias("NEXT_SCN"),
                           F.col("OP_TYPE").alias("COMMIT_ACTION"),
@@ -129,7 +130,7 @@ def deleted_records_last_image(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("image.WORKING_BALANCE").alias("WORKING_BALANCE")))
 
 
-def late_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+def late_changes(spark: SparkSession, base_dir: str, split: HotKeySplit = DEFAULT_SPLIT) -> DataFrame:
     """Changes that arrived after a newer change (greater SCN) of the same record."""
     t = Tables(spark, base_dir)
     changes = _deduped_all(t).select(
@@ -137,7 +138,7 @@ def late_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         commit_scn(F.col("SCN")).alias("COMMIT_SCN"),
         envelope_time(F.col("CURRENT_TS")).alias("__sent"))
     scanned = with_min_of_greater(changes, ["TABLE_NAME", "RECID"], "COMMIT_SCN", "__sent",
-                                  "__newer_sent", DEFAULT_SPLIT)
+                                  "__newer_sent", split)
     lag = (F.unix_micros(F.col("__sent").cast("timestamp"))
            - F.unix_micros(envelope_time(F.col("OP_TS")).cast("timestamp"))) / F.lit(1_000_000.0)
     return (scanned.filter(F.col("__newer_sent") < F.col("__sent"))

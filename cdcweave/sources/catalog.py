@@ -53,6 +53,12 @@ class Dictionary:
     def has(self, name: str) -> bool:
         return name in self.names
 
+    def restrict(self, names) -> "Dictionary":
+        """The entries of the given field names only, so a decoder builds no
+        cells for fields nobody reads."""
+        wanted = set(names)
+        return Dictionary(self.schema_name, tuple(e for e in self.entries if e[2] in wanted))
+
 
 def dictionary_from_rows(schema_name: str, rows) -> Dictionary:
     seen = {}

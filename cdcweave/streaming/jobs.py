@@ -87,6 +87,18 @@ def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
 
 # ---------------------------------------------------------------- append jobs
 
+def start_source_stream(spark: SparkSession, source: str, folders: StreamFolders, binary: bool = False,
+                        max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Copy change events, unchanged, from a file stream into a parquet folder.
+
+    The file sink's own log makes every row land exactly once, also across
+    a stop and restart from the checkpoint.
+    """
+    stream = stream_changes(spark, source, binary, max_files_per_trigger)
+    writer = stream.writeStream.format("parquet").option("path", folders.output).outputMode("append")
+    return _run(writer, folders.checkpoint, available_now)
+
+
 def start_sink_stream(spark: SparkSession, base_dir: str, source: str, proc_name: str,
                       folders: StreamFolders, max_files_per_trigger: int | None = None,
                       available_now: bool = True):
@@ -250,6 +262,7 @@ def _stateful_tombstones(spark: SparkSession, t: Tables, req, batch: DataFrame,
                          folders: StreamFolders, batch_id: int) -> DataFrame:
     dictionary = t.dictionary(req.schema_name)
     vm, vs = exploded_field_names(req, dictionary)
+    dictionary = dictionary.restrict(vm + vs)
     changes = with_order_columns(dedupe_deliveries(batch))
     decoded = decode_record(changes, dictionary, t.is_binary(req.source_table))
     current = with_positions(decoded, REC, vm, vs).select(

@@ -92,3 +92,16 @@ def test_stream_warehouse_equals_batch_load(spark, sf001, scratch, proc_name, to
         got, want = (df.join(late, "RECID", "left_anti") for df in (got, want))
         assert got.count() > 0
     assert _rows(got) == _rows(want)
+
+
+@pytest.mark.parametrize("table,binary", [("account_changes", False), ("collateral_changes", True)])
+def test_source_stream_copies_every_row_once(spark, sf001, scratch, table, binary):
+    src = f"{scratch}/src"
+    _cut(os.path.join(sf001, f"{table}.parquet"), src, 3, first=1)
+    folders = streams.StreamFolders(f"{scratch}/job")
+    streams.start_source_stream(spark, src, folders, binary, max_files_per_trigger=1)
+    _cut(os.path.join(sf001, f"{table}.parquet"), src, 3)
+    streams.start_source_stream(spark, src, folders, binary, max_files_per_trigger=1)
+    got = spark.read.parquet(folders.output)
+    want = jobs.Tables(spark, sf001).changes(table)
+    assert _rows(got, ()) == _rows(want, ())
