@@ -94,7 +94,7 @@ def _xml_cells(elements: Column, position_attr: str, subvalue_attr: str) -> Colu
         F.coalesce(e["_" + position_attr].try_cast("int"), F.lit(1)).alias("m"),
         F.coalesce(e["_" + subvalue_attr].try_cast("int"), F.lit(1)).alias("s"),
         e["_VALUE"].alias("v")))
-    return F.coalesce(F.array_sort(cells), empty_cells())
+    return F.coalesce(F.sort_array(cells), empty_cells())
 
 
 def decode_xml_record(df: DataFrame, dictionary: Dictionary, payload: str = "XMLRECORD",
@@ -215,8 +215,12 @@ def cell_at(cells: Column, m, s) -> Column:
 
 
 def first_cell(cells: Column) -> Column:
-    """Value of the cell at (1, 1), which a plain field lookup returns."""
-    return cell_at(cells, 1, 1)
+    """Value of the cell at (1, 1), which a plain field lookup returns.
+
+    Cells are sorted by (m, s), so that cell can only be the first one.
+    """
+    head = F.try_element_at(cells, F.lit(1))
+    return F.when((head["m"] == 1) & (head["s"] == 1), head["v"])
 
 
 def _marker(c: Column) -> Column:

@@ -123,16 +123,15 @@ def merge_into_table(rows: DataFrame, path: str, staging: str, key: Sequence[str
     """
     spark = rows.sparkSession
     schema = rows.schema
-    if table_exists(spark, path):
-        touched = bounded_broadcast(rows.select(partition).distinct(), MAX_TOUCHED_DATES)
-        existing = read_table(spark, path, schema).alias("e").join(
-            touched.alias("t"), F.col(f"e.{partition}").eqNullSafe(F.col(f"t.{partition}")), "left_semi")
-        combined = existing.unionByName(rows)
-    else:
-        combined = rows
-    winners = keyed_upsert(combined, key)
-    # No repartition by date: one date can hold most rows, so every task
-    # writes its own files for the dates it holds.
+    # No repartition by date before writing: one date can hold most rows, so
+    # every task writes its own files for the dates it holds.
+    if not table_exists(spark, path):
+        keyed_upsert(rows, key).write.mode("overwrite").partitionBy(partition).parquet(path)
+        return read_table(spark, path, schema)
+    touched = bounded_broadcast(rows.select(partition).distinct(), MAX_TOUCHED_DATES)
+    existing = read_table(spark, path, schema).alias("e").join(
+        touched.alias("t"), F.col(f"e.{partition}").eqNullSafe(F.col(f"t.{partition}")), "left_semi")
+    winners = keyed_upsert(existing.unionByName(rows), key)
     winners.write.mode("overwrite").partitionBy(partition).parquet(staging)
     staged = read_table(spark, staging, schema)
     staged.write.mode("overwrite").partitionBy(partition).parquet(path)
