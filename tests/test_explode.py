@@ -107,3 +107,31 @@ def test_min_of_greater_with_hot_key_split_equals_brute_force(spark):
         later = [vv for kk, ss, vv in rows if kk == k and ss is not None and ss > scn]
         want.append((k, scn, v, min(later) if later else None))
     assert got == sorted(want)
+
+
+def test_tombstone_rows_match_brute_force(spark, sf001):
+    import brute
+    t = jobs.Tables(spark, sf001)
+    req = t.request("ACCOUNT_CREDIT_INT")
+    dictionary = t.table_dictionary(jobs.CREDIT)
+    vm, vs = jobs.exploded_field_names(req, dictionary)
+    rows = t.changes(jobs.CREDIT).collect()
+    first = {}
+    for r in rows:
+        if r.POS not in first or r.CURRENT_TS < first[r.POS].CURRENT_TS:
+            first[r.POS] = r
+    history = defaultdict(list)
+    for r in first.values():
+        scn = int(r.SCN) if r.SCN and r.SCN.lstrip("+-").isdigit() else None
+        ts = r.OP_TS if len(r.OP_TS or "") == 26 and r.OP_TS[10] == " " else None
+        history[r.RECID].append(((scn is not None, scn or 0), (ts is not None, ts or ""), r.POS, scn,
+                                 brute.positions(brute.xml_cells(r.XMLRECORD, dictionary), vm, vs)))
+    want = []
+    for recid, changes in history.items():
+        changes.sort(key=lambda c: c[:3])
+        for prev, cur in zip(changes, changes[1:]):
+            for m, s in sorted(set(prev[4]) - set(cur[4])):
+                want.append((recid, cur[2], cur[3], m, s))
+    got = [tuple(r) for r in jobs.tombstone_rows(spark, sf001).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert len(want) > 0
