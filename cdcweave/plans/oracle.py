@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+"""Expected-result SQL (DuckDB dialect) for jobs whose result plain SQL can state.
 
 Each constant computes one job's expected rows from the source tables,
 registered as views under their table names.  Tests compare the Spark job

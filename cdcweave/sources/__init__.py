@@ -1 +1 @@
-"""Readers for change tables (batch and stream) and the reference tables."""
+"""Readers for change tables (batch and stream) and the lookup tables that configure a job."""

@@ -1,4 +1,4 @@
-"""Reference tables that drive a flattening job: dictionary, requests, calendar.
+"""Lookup tables that drive a flattening job: dictionary, requests, calendar.
 
 The dictionary and the requests are configuration: a few rows that decide the
 shape of the plan (which tags to decode, which columns to emit).  They are
