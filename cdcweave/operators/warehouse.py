@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 
 from cdcweave.operators.calendar import bounded_broadcast
 from cdcweave.operators.envelope import clock_ntz
+from cdcweave.sources.sinks import overwrite_partitions
 
 SINGLE_KEY = ("RECID", "BANKING_DATE")
 MULTI_KEY = ("RECID", "BANKING_DATE", "V_M", "V_S")
@@ -126,13 +127,13 @@ def merge_into_table(rows: DataFrame, path: str, staging: str, key: Sequence[str
     # No repartition by date before writing: one date can hold most rows, so
     # every task writes its own files for the dates it holds.
     if not table_exists(spark, path):
-        keyed_upsert(rows, key).write.mode("overwrite").partitionBy(partition).parquet(path)
+        overwrite_partitions(keyed_upsert(rows, key), path, partition)
         return read_table(spark, path, schema)
     touched = bounded_broadcast(rows.select(partition).distinct(), MAX_TOUCHED_DATES)
     existing = read_table(spark, path, schema).alias("e").join(
         touched.alias("t"), F.col(f"e.{partition}").eqNullSafe(F.col(f"t.{partition}")), "left_semi")
     winners = keyed_upsert(existing.unionByName(rows), key)
-    winners.write.mode("overwrite").partitionBy(partition).parquet(staging)
+    overwrite_partitions(winners, staging, partition)
     staged = read_table(spark, staging, schema)
-    staged.write.mode("overwrite").partitionBy(partition).parquet(path)
+    overwrite_partitions(staged, path, partition)
     return read_table(spark, path, schema)

@@ -31,6 +31,7 @@ from cdcweave.plans.tables import CHANGE_TABLES, Tables
 from cdcweave.session import work_dir
 from cdcweave.sources.catalog import CALENDAR_SCHEMA, read_calendar
 from cdcweave.sources.changes import envelope_schema, spread, stream_changes
+from cdcweave.sources.sinks import overwrite_partitions
 
 BATCH = "batch_id"
 
@@ -110,8 +111,7 @@ def start_sink_stream(spark: SparkSession, base_dir: str, source: str, proc_name
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         calendar = calendar_snapshot(spark, base_dir, folders, batch_id)
         rows = jobs.request_sink_on(t, proc_name, spread(batch), calendar)
-        rows.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite") \
-            .partitionBy(BATCH).parquet(folders.output)
+        overwrite_partitions(rows.withColumn(BATCH, F.lit(batch_id)), folders.output, BATCH)
 
     return _run(stream.writeStream.foreachBatch(per_batch), folders.checkpoint, available_now)
 
@@ -170,10 +170,9 @@ def start_dedupe_stream(spark: SparkSession, source: str, folders: StreamFolders
         if wh.table_exists(spark, folders.state):
             seen = spark.read.parquet(folders.state).filter(F.col(BATCH) < batch_id).select("POS")
             first = first.join(seen, "POS", "left_anti")
-        first.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite") \
-            .partitionBy(BATCH).parquet(folders.output)
+        overwrite_partitions(first.withColumn(BATCH, F.lit(batch_id)), folders.output, BATCH)
         written = spark.read.parquet(folders.output).filter(F.col(BATCH) == batch_id)
-        written.select("POS", BATCH).write.mode("overwrite").partitionBy(BATCH).parquet(folders.state)
+        overwrite_partitions(written.select("POS", BATCH), folders.state, BATCH)
 
     return _run(stream.writeStream.foreachBatch(per_batch), folders.checkpoint, available_now)
 
@@ -287,8 +286,7 @@ def _stateful_tombstones(spark: SparkSession, t: Tables, req, batch: DataFrame,
                            F.inline(F.array_except(F.col(f"__prev_{POSITIONS}"), F.col(POSITIONS))))
     latest = latest_per_key(combined.drop("__stored"), ["RECID"])
     state = latest if untouched is None else latest.unionByName(untouched.drop("__stored"))
-    state.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").partitionBy(BATCH) \
-        .parquet(folders.state)
+    overwrite_partitions(state.withColumn(BATCH, F.lit(batch_id)), folders.state, BATCH)
     return tomb
 
 

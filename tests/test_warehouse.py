@@ -102,3 +102,19 @@ def test_constraint_violations_reasons(spark):
     got = sorted((r.RECID[:2], r.REASON, r.ROW_COUNT) for r in wh.constraint_violations(df).collect())
     assert got == [("A", "ACTION_TOO_LONG", 1), ("N", "NULL_KEY", 1), ("R", "DUPLICATE_KEY", 2),
                    ("XX", "RECID_TOO_LONG", 1)]
+
+
+def test_merge_keeps_other_dates_in_a_static_overwrite_session(spark, scratch):
+    schema = "RECID string, COMMIT_SCN long, COMMIT_TS timestamp_ntz, REPLICAT_TS timestamp_ntz, LOAD_POS string, BANKING_DATE date"
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "static")
+    try:
+        path = f"{scratch}/t"
+        wh.merge_into_table(spark.createDataFrame([("R", 1, None, None, "a", D1)], schema), path,
+                            f"{scratch}/s1", wh.SINGLE_KEY)
+        table = wh.merge_into_table(spark.createDataFrame([("S", 1, None, None, "b", D2)], schema), path,
+                                    f"{scratch}/s2", wh.SINGLE_KEY)
+        assert sorted(r.RECID for r in table.collect()) == ["R", "S"]
+    finally:
+        spark.conf.set(key, before)
