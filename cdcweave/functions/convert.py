@@ -26,10 +26,20 @@ INTEGER_SHAPE = r"^[+-]?[0-9]+$"
 NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
+def _valid_in_utc(text: Column, fmt: str) -> Column:
+    """Whether text parses with the format, checked with an explicit UTC
+    offset so the session time zone cannot affect the answer."""
+    return F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(fmt + "Z")).isNotNull()
+
+
 def envelope_time(text: Column) -> Column:
-    """Envelope time text as a zone-less timestamp; null for any other shape."""
-    parsed = F.try_to_timestamp(text, F.lit(ENVELOPE_TS_FORMAT)).cast("timestamp_ntz")
-    return F.when(text.rlike(ENVELOPE_TS_SHAPE), parsed)
+    """Envelope time text as a zone-less timestamp; null for any other shape.
+
+    The wall-clock value is kept as written, whatever the session time zone.
+    """
+    shaped = text.rlike(ENVELOPE_TS_SHAPE)
+    return F.when(shaped & _valid_in_utc(text, ENVELOPE_TS_FORMAT),
+                  F.to_timestamp_ntz(text, F.lit(ENVELOPE_TS_FORMAT)))
 
 
 def commit_scn(text: Column) -> Column:
@@ -43,8 +53,9 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """yyMMddHHmm text as a timestamp in the session zone (UTC)."""
-    return F.when(text.rlike(FIELD_TS_SHAPE), F.try_to_timestamp(text, F.lit(FIELD_TS_FORMAT)))
+    """yyMMddHHmm text as the UTC instant it names, whatever the session zone."""
+    utc = F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(FIELD_TS_FORMAT + "Z"))
+    return F.when(text.rlike(FIELD_TS_SHAPE), utc)
 
 
 def first_chars(text: Column, length: int = 35) -> Column:

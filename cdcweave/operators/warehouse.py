@@ -36,6 +36,8 @@ MULTI_AUDIT_TAIL = ("COMMIT_SCN", "COMMIT_ACTION", "FLAG_STATUS", "COMMIT_TS", "
 POSITION = "LOAD_POS"
 # Largest number of distinct banking dates a merge broadcasts.
 MAX_TOUCHED_DATES = 100_000
+# A fixed instant after any replication time, for the earliest-replication tie-break.
+_LATEST = "9999-12-31 00:00:00"
 # Column length limits of the warehouse table.
 RECID_MAX_LENGTH = 200
 TEXT_MAX_LENGTH = 255
@@ -57,9 +59,10 @@ def warehouse_multi(sink: DataFrame, field_names: Sequence[str], load_clock: Col
 
 def winner_order(position: str = POSITION) -> Column:
     """Larger is newer: SCN, commit time, position, then earlier replication time."""
-    replicated = F.unix_micros(F.col("REPLICAT_TS").cast("timestamp"))
+    # Microseconds from the replication time to a fixed instant: larger means earlier.
+    earlier = F.timestamp_diff("MICROSECOND", F.col("REPLICAT_TS"), F.lit(_LATEST).cast("timestamp_ntz"))
     return F.struct(F.col("COMMIT_SCN"), F.col("COMMIT_TS"), F.col(position),
-                    (-replicated).alias("__earlier_replication"))
+                    earlier.alias("__earlier_replication"))
 
 
 def keyed_upsert(rows: DataFrame, key: Sequence[str], position: str = POSITION) -> DataFrame:

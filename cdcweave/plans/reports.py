@@ -139,8 +139,7 @@ def late_changes(spark: SparkSession, base_dir: str, split: HotKeySplit = DEFAUL
         envelope_time(F.col("CURRENT_TS")).alias("__sent"))
     scanned = with_min_of_greater(changes, ["TABLE_NAME", "RECID"], "COMMIT_SCN", "__sent",
                                   "__newer_sent", split)
-    lag = (F.unix_micros(F.col("__sent").cast("timestamp"))
-           - F.unix_micros(envelope_time(F.col("OP_TS")).cast("timestamp"))) / F.lit(1_000_000.0)
+    lag = F.timestamp_diff("MICROSECOND", envelope_time(F.col("OP_TS")), F.col("__sent")) / F.lit(1_000_000.0)
     return (scanned.filter(F.col("__newer_sent") < F.col("__sent"))
             .select("TABLE_NAME", "POS", "RECID", "COMMIT_SCN", F.col("CURRENT_TS").alias("REP_TS"),
                     lag.cast("double").alias("LAG_SECONDS")))
@@ -225,8 +224,7 @@ def replication_lag_percentiles(spark: SparkSession, base_dir: str) -> DataFrame
     changes = _all_changes(t).select(F.col("TABLE").alias("TABLE_NAME"),
                                      envelope_time(F.col("OP_TS")).alias("op"),
                                      envelope_time(F.col("CURRENT_TS")).alias("sent"))
-    lag = (F.unix_micros(F.col("sent").cast("timestamp"))
-           - F.unix_micros(F.col("op").cast("timestamp"))) / F.lit(1_000_000.0)
+    lag = F.timestamp_diff("MICROSECOND", F.col("op"), F.col("sent")) / F.lit(1_000_000.0)
     rows = changes.filter(F.col("op").isNotNull()).select(
         "TABLE_NAME", F.date_trunc("hour", F.col("op")).cast("timestamp_ntz").alias("OP_HOUR"),
         lag.cast("double").alias("lag"))

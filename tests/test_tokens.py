@@ -91,3 +91,17 @@ def test_typed_cast_rejects_junk(spark):
     dec = _one(spark, ["10.5", "1.234", "12345678901234567890"], lambda c: convert.typed_cast(c, "decimal(18,2)"))
     assert dec == [Decimal("10.50"), Decimal("1.23"), None]
     assert _one(spark, ["x"], lambda c: convert.typed_cast(c, "string")) == ["x"]
+
+
+def test_time_parsing_does_not_depend_on_the_session_zone(spark):
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "America/New_York")
+    try:
+        df = spark.createDataFrame([("2603080230", "2026-03-08 02:30:00.000000")], "f string, e string")
+        row = df.select(F.unix_seconds(convert.parse_timestamp(F.col("f"))).alias("u"),
+                        convert.envelope_time(F.col("e")).cast("string").alias("w")).collect()[0]
+        assert row.u == int(dt.datetime(2026, 3, 8, 2, 30, tzinfo=dt.timezone.utc).timestamp())
+        assert row.w == "2026-03-08 02:30:00"
+    finally:
+        spark.conf.set(key, before)
