@@ -259,6 +259,14 @@ def start_warehouse_stream(spark: SparkSession, base_dir: str, proc_name: str, t
 
 def _stateful_tombstones(spark: SparkSession, t: Tables, req, batch: DataFrame,
                          folders: StreamFolders, batch_id: int) -> DataFrame:
+    """Tombstones of one micro-batch against each record's stored last version.
+
+    The state is a log partitioned by batch id: every batch appends the new
+    last version of the records it touched.  A batch reads, for its touched
+    records only, the newest entry written by earlier batches, so a replayed
+    batch sees the same state and per-batch writes stay proportional to the
+    batch.
+    """
     dictionary = t.dictionary(req.schema_name)
     vm, vs = exploded_field_names(req, dictionary)
     dictionary = dictionary.restrict(vm + vs)
@@ -266,18 +274,14 @@ def _stateful_tombstones(spark: SparkSession, t: Tables, req, batch: DataFrame,
     decoded = decode_record(changes, dictionary, t.is_binary(req.source_table))
     current = with_positions(decoded, REC, vm, vs).select(
         "RECID", "POS", "COMMIT_SCN", "COMMIT_TS", POSITIONS, F.lit(False).alias("__stored"))
+    combined = current
     if wh.table_exists(spark, folders.state):
-        versions = spark.read.parquet(folders.state).filter(F.col(BATCH) < batch_id)
-        newest = versions.agg(F.max(BATCH).alias("b")).first()["b"]
-        stored = (versions.filter(F.col(BATCH) == newest)
-                          .select("RECID", "POS", "COMMIT_SCN", "COMMIT_TS", POSITIONS,
-                                  F.lit(True).alias("__stored")))
         touched = current.select("RECID").distinct()
-        stored_touched = stored.join(touched, "RECID", "left_semi")
-        combined = current.unionByName(stored_touched)
-        untouched = stored.join(touched, "RECID", "left_anti")
-    else:
-        combined, untouched = current, None
+        log = (spark.read.parquet(folders.state).filter(F.col(BATCH) < batch_id)
+                    .join(touched, "RECID", "left_semi"))
+        stored = latest_per_key(log, ["RECID"], order=F.col(BATCH)).select(
+            "RECID", "POS", "COMMIT_SCN", "COMMIT_TS", POSITIONS, F.lit(True).alias("__stored"))
+        combined = current.unionByName(stored)
     scanned = with_neighbours(combined, ["RECID"], ["COMMIT_SCN", "COMMIT_TS", "POS"], "COMMIT_SCN",
                               [POSITIONS, "__stored"], DEFAULT_SPLIT)
     # A change before the stored version keeps no tombstones against it.
@@ -285,8 +289,7 @@ def _stateful_tombstones(spark: SparkSession, t: Tables, req, batch: DataFrame,
     tomb = eligible.select("RECID", "POS", "COMMIT_SCN",
                            F.inline(F.array_except(F.col(f"__prev_{POSITIONS}"), F.col(POSITIONS))))
     latest = latest_per_key(combined.drop("__stored"), ["RECID"])
-    state = latest if untouched is None else latest.unionByName(untouched.drop("__stored"))
-    overwrite_partitions(state.withColumn(BATCH, F.lit(batch_id)), folders.state, BATCH)
+    overwrite_partitions(latest.withColumn(BATCH, F.lit(batch_id)), folders.state, BATCH)
     return tomb
 
 
