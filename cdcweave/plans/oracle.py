@@ -122,3 +122,10 @@ SELECT a.TABLE_NAME, a.POS, a.RECID, a.COMMIT_SCN, a.CURRENT_TS AS REP_TS,
 FROM c a
 WHERE EXISTS (SELECT 1 FROM c b WHERE b.TABLE_NAME = a.TABLE_NAME AND b.RECID = a.RECID
                                   AND b.COMMIT_SCN > a.COMMIT_SCN AND b.sent < a.sent)"""
+
+CDC_SOURCE_BINARY = "SELECT * FROM collateral_changes"
+
+PROCESSING_TIME = """
+SELECT POS, RECID, CURRENT_TS AS REP_TS, '2026-11-07 00:00:00.000000' AS CURRENT_TS,
+       TIMESTAMP '2026-11-07 00:00:00' AS STREAM_TS
+FROM account_changes"""
