@@ -135,3 +135,17 @@ def test_tombstone_rows_match_brute_force(spark, sf001):
     got = [tuple(r) for r in jobs.tombstone_rows(spark, sf001).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert len(want) > 0
+
+
+def test_positions_are_unique_per_change(spark, sf001, odd):
+    from cdcweave.operators.explode import positions
+    for base in (sf001, odd):
+        for table, proc in ((jobs.CREDIT, "ACCOUNT_CREDIT_INT"), (jobs.ACCOUNT, "ACCOUNT_JOINT"),
+                            (jobs.COLLATERAL, "COLLATERAL_ADDRESS")):
+            t = jobs.Tables(spark, base)
+            dictionary = t.table_dictionary(table)
+            vm, vs = jobs.exploded_field_names(t.request(proc), dictionary)
+            decoded = jobs.decode_record(t.changes(table), dictionary, t.is_binary(table))
+            p = positions(F.col("REC"), vm, vs)
+            bad = decoded.filter((F.size(p) != F.size(F.array_distinct(p))) | (F.size(p) < 1)).count()
+            assert bad == 0

@@ -105,3 +105,30 @@ def test_source_stream_copies_every_row_once(spark, sf001, scratch, table, binar
     got = spark.read.parquet(folders.output)
     want = jobs.Tables(spark, sf001).changes(table)
     assert _rows(got, ()) == _rows(want, ())
+
+
+def test_calendar_is_reread_per_micro_batch(spark, sf001, scratch):
+    import pyarrow as pa
+    base = f"{scratch}/tables"
+    os.makedirs(base)
+    for name in ("schema_fields", "proc_requests", "cob_calendar"):
+        pq.write_table(pq.read_table(os.path.join(sf001, f"{name}.parquet")), os.path.join(base, f"{name}.parquet"))
+    src = f"{scratch}/src"
+    table = os.path.join(sf001, "account_changes.parquet")
+    _cut(table, src, 2, first=1)
+    folders = streams.StreamFolders(f"{scratch}/job")
+    streams.start_sink_stream(spark, base, src, "ACCOUNT", folders, max_files_per_trigger=1)
+    # Move every company's business day forward before the second micro-batch.
+    cal = pq.read_table(os.path.join(base, "cob_calendar.parquet")).to_pydict()
+    cal["TODAY"] = ["20261107"] * len(cal["TODAY"])
+    cal["LAST_WORKING_DAY"] = ["20261106"] * len(cal["LAST_WORKING_DAY"])
+    pq.write_table(pa.table(cal, schema=pq.read_schema(os.path.join(base, "cob_calendar.parquet"))),
+                   os.path.join(base, "cob_calendar.parquet"))
+    _cut(table, src, 2)
+    streams.start_sink_stream(spark, base, src, "ACCOUNT", folders, max_files_per_trigger=1)
+    out = spark.read.parquet(folders.output)
+    dates = {(r.batch_id, str(r.BANKING_DATE)) for r in out.select("batch_id", "BANKING_DATE").distinct().collect()}
+    first = {d for b, d in dates if b == 0}
+    second = {d for b, d in dates if b == 1}
+    assert first <= {"2026-11-05", "2026-11-06", "2026-11-04"}
+    assert second and second <= {"2026-11-06", "2026-11-07"}
