@@ -132,3 +132,19 @@ def test_calendar_is_reread_per_micro_batch(spark, sf001, scratch):
     second = {d for b, d in dates if b == 1}
     assert first <= {"2026-11-05", "2026-11-06", "2026-11-04"}
     assert second and second <= {"2026-11-06", "2026-11-07"}
+
+
+def test_stage_is_readable_as_a_stream_by_a_later_job(spark, sf001, scratch):
+    src = f"{scratch}/src"
+    _cut(os.path.join(sf001, "account_changes.parquet"), src, 3)
+    folders = streams.StreamFolders(f"{scratch}/stage")
+    streams.start_stage_stream(spark, sf001, src, folders, max_files_per_trigger=1)
+    stage = spark.read.parquet(folders.output)
+    reader = streams.StreamFolders(f"{scratch}/reader")
+    q = (spark.readStream.schema(stage.schema).parquet(folders.output)
+              .writeStream.format("parquet").option("path", reader.output)
+              .option("checkpointLocation", reader.checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(reader.output)
+    assert got.count() == stage.count() == jobs.Tables(spark, sf001).changes(jobs.ACCOUNT).count()
+    assert got.select("POS", "REP_TS").distinct().count() == stage.select("POS", "REP_TS").distinct().count()
