@@ -357,3 +357,26 @@ def inputter_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return (rows.groupBy("TABLE_NAME", "INPUTTER_USER")
                 .agg(F.count(F.lit(1)).alias("CHANGES"), F.countDistinct("RECID").alias("RECORDS"),
                      F.min("COMMIT_SCN").alias("FIRST_SCN"), F.max("COMMIT_SCN").alias("LAST_SCN")))
+
+
+def account_scd2_history(spark: SparkSession, base_dir: str, split: HotKeySplit = DEFAULT_SPLIT) -> DataFrame:
+    """Slowly changing history of accounts: one row per version with its
+    validity range in commit time and SCN, and the typed fields of request
+    ACCOUNT as of that version.  A version is valid from its own commit until
+    the next version's commit; the last version is open (null end)."""
+    t = Tables(spark, base_dir)
+    req = t.request("ACCOUNT")
+    dictionary = t.table_dictionary(ACCOUNT)
+    changes = with_order_columns(dedupe_deliveries(t.changes(ACCOUNT)))
+    decoded = decode_record(changes, dictionary.restrict(s.source_field for s in req.fields), False)
+    typed = apply_fields(decoded, [s for s in req.selected() if s.name != "RECID"],
+                         record_inputs(dictionary), keep=["RECID", "POS", "COMMIT_SCN", "COMMIT_TS", "OP_TYPE"])
+    scanned = with_neighbours(typed, ["RECID"], ["COMMIT_SCN", "COMMIT_TS", "POS"], "COMMIT_SCN",
+                              ["COMMIT_SCN", "COMMIT_TS"], split)
+    fields = [output_column_name(s) for s in req.selected() if s.name != "RECID"]
+    return scanned.select(
+        "RECID", F.col("__seq").cast("int").alias("VERSION"), "POS",
+        F.col("COMMIT_TS").alias("VALID_FROM"), F.col("__next_COMMIT_TS").alias("VALID_TO"),
+        F.col("COMMIT_SCN").alias("VALID_FROM_SCN"), F.col("__next_COMMIT_SCN").alias("VALID_TO_SCN"),
+        (~F.col("__has_next")).alias("IS_CURRENT"), (F.col("OP_TYPE") == F.lit("D")).alias("IS_DELETED"),
+        *fields)
