@@ -122,8 +122,10 @@ def merge_into_table(rows: DataFrame, path: str, staging: str, key: Sequence[str
 
     Only the partitions holding a key of ``rows`` are read, recomputed and
     rewritten; other partitions keep their files.  Winners are staged under
-    ``staging`` first, so the table is never read and overwritten by one job.
-    Running the same merge again leaves the table as it is.
+    ``staging`` first, so the table is never read and overwritten by one job,
+    and a merge interrupted while rewriting the table is finished from the
+    staged winners when it runs again with the same staging folder.  Running
+    the same merge again leaves the table as it is.
     """
     spark = rows.sparkSession
     schema = rows.schema
@@ -132,11 +134,14 @@ def merge_into_table(rows: DataFrame, path: str, staging: str, key: Sequence[str
     if not table_exists(spark, path):
         overwrite_partitions(keyed_upsert(rows, key), path, partition)
         return read_table(spark, path, schema)
-    touched = bounded_broadcast(rows.select(partition).distinct(), MAX_TOUCHED_DATES)
-    existing = read_table(spark, path, schema).alias("e").join(
-        touched.alias("t"), F.col(f"e.{partition}").eqNullSafe(F.col(f"t.{partition}")), "left_semi")
-    winners = keyed_upsert(existing.unionByName(rows), key)
-    overwrite_partitions(winners, staging, partition)
+    # Winners already staged by an interrupted attempt of this merge are
+    # complete; the rerun only finishes rewriting the table from them.
+    if not table_exists(spark, staging):
+        touched = bounded_broadcast(rows.select(partition).distinct(), MAX_TOUCHED_DATES)
+        existing = read_table(spark, path, schema).alias("e").join(
+            touched.alias("t"), F.col(f"e.{partition}").eqNullSafe(F.col(f"t.{partition}")), "left_semi")
+        winners = keyed_upsert(existing.unionByName(rows), key)
+        overwrite_partitions(winners, staging, partition)
     staged = read_table(spark, staging, schema)
     overwrite_partitions(staged, path, partition)
     return read_table(spark, path, schema)

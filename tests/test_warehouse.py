@@ -118,3 +118,17 @@ def test_merge_keeps_other_dates_in_a_static_overwrite_session(spark, scratch):
         assert sorted(r.RECID for r in table.collect()) == ["R", "S"]
     finally:
         spark.conf.set(key, before)
+
+
+def test_interrupted_merge_finishes_from_staging(spark, scratch):
+    schema = "RECID string, COMMIT_SCN long, COMMIT_TS timestamp_ntz, REPLICAT_TS timestamp_ntz, LOAD_POS string, BANKING_DATE date"
+    path, staging = f"{scratch}/t", f"{scratch}/s"
+    wh.merge_into_table(spark.createDataFrame([("R", 1, None, None, "a", D1), ("S", 1, None, None, "b", D1)],
+                                              schema), path, f"{scratch}/s0", wh.SINGLE_KEY)
+    rows = spark.createDataFrame([("S", 2, None, None, "c", D1)], schema)
+    wh.merge_into_table(rows, path, staging, wh.SINGLE_KEY)
+    # Made-up damage for the test: the rewrite of the date stopped half way.
+    from cdcweave.sources.sinks import overwrite_partitions
+    overwrite_partitions(spark.createDataFrame([("R", 1, None, None, "a", D1)], schema), path, "BANKING_DATE")
+    again = wh.merge_into_table(rows, path, staging, wh.SINGLE_KEY)
+    assert sorted((r.RECID, r.COMMIT_SCN) for r in again.collect()) == [("R", 1), ("S", 2)]
