@@ -146,45 +146,55 @@ def mv_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def inputter_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History of inputting users from every INPUTTER value of each account change."""
     return _account_fields(spark, base_dir, [FieldSpec("INPUTTER_HIS", sv=True)])
 
 
 def field_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CUSTOMER, the decoded (1, 1) cell as is; null when absent."""
     return _account_fields(spark, base_dir, [FieldSpec("CUSTOMER", sv=True)])
 
 
 def string_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """JOINT_HOLDER tokens joined with '*' and POSTING_RESTRICT tokens joined with a space."""
     return _account_fields(spark, base_dir, [FieldSpec("JOINT_HOLDER", "string-join('*')", sv=True),
                                              FieldSpec("POSTING_RESTRICT", "string-join", sv=True)])
 
 
 def parse_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """OPENING_DATE read strictly as yyyyMMdd."""
     return _account_fields(spark, base_dir, [FieldSpec("OPENING_DATE", "parse_date", "date", sv=True)])
 
 
 def parse_timestamp(spark: SparkSession, base_dir: str) -> DataFrame:
+    """DATE_TIME read as yyMMddHHmm, a UTC instant in 2000-2099."""
     return _account_fields(spark, base_dir, [FieldSpec("DATE_TIME", "parse_timestamp", "timestamp", sv=True)])
 
 
 def substring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 35 characters of ACCOUNT_TITLE_1."""
     return _account_fields(spark, base_dir, [FieldSpec("ACCOUNT_TITLE_1", "substring", sv=True)])
 
 
 def delimited_part(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The second underscore-separated part of AUTHORISER."""
     return _account_fields(spark, base_dir, [FieldSpec("AUTHORISER", "field_part", sv=True)])
 
 
 def nth_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The second non-empty token of ALT_ACCT_TYPE."""
     return _account_fields(spark, base_dir, [FieldSpec("ALT_ACCT_TYPE", "[2]", sv=True)])
 
 
 def function_on_field(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spark functions applied to a field (SEGMENT) and to the envelope RECID (RECID_PREFIX)."""
     return _account_fields(spark, base_dir, [
         FieldSpec("LOCALREF_SEGMENT", "upper(trim($)) SEGMENT", sv=True),
         FieldSpec("RECID", "substring($, 1, 3) RECID_PREFIX", sv=True)])
 
 
 def function_on_nth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """LAST_CHANGED: the time parse applied to the first DATE_TIME token."""
     return _account_fields(spark, base_dir, [
         FieldSpec("DATE_TIME", "parse_timestamp([1]) LAST_CHANGED", "timestamp", sv=True)])
 
@@ -196,12 +206,14 @@ def raw_expression(spark: SparkSession, base_dir: str, expression: str = RAW_TAG
 
 
 def nested_wrap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """WORKING_BALANCE text wrapped in coalesce($, '0')."""
     out = _account_fields(spark, base_dir, [
         FieldSpec("WORKING_BALANCE", "", "string", nested="coalesce($, '0')", sv=True)])
     return out.withColumnRenamed("WORKING_BALANCE", "WORKING_BALANCE_TEXT")
 
 
 def typed_cast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Field text cast to decimal, int and double; bad text gives null."""
     return _account_fields(spark, base_dir, [
         FieldSpec("WORKING_BALANCE", "", "decimal(18,2)", nested="coalesce($, '0')", sv=True),
         FieldSpec("CATEGORY", "", "int", sv=True),
@@ -320,6 +332,7 @@ def tombstone_rows(spark: SparkSession, base_dir: str, split: HotKeySplit = DEFA
 # ---------------------------------------------------------------- calendar
 
 def calendar_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account changes joined to their company's calendar row on the exact lookup key."""
     t = Tables(spark, base_dir)
     joined = join_calendar(t.changes(ACCOUNT), t.calendar())
     return joined.select("POS", "RECID", F.col("CURRENT_TS").alias("REP_TS"), "LOOKUP_KEY",
@@ -327,6 +340,7 @@ def calendar_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def banking_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The banking date of each calendar-matched account change."""
     t = Tables(spark, base_dir)
     changes = t.changes(ACCOUNT).withColumn("COMMIT_SCN", commit_scn(F.col("SCN")))
     joined = join_calendar(changes, t.calendar())
@@ -356,32 +370,39 @@ def request_sink(t: Tables, proc_name: str, clock=None, tombstones: bool = False
 
 
 def account_single_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed, dated rows of request ACCOUNT: one per calendar-matched account change."""
     return request_sink(Tables(spark, base_dir), "ACCOUNT")
 
 
 def account_joint_multivalue_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of request ACCOUNT_JOINT: one per account change and joint-holder position."""
     return request_sink(Tables(spark, base_dir), "ACCOUNT_JOINT")
 
 
 def credit_interest_multivalue_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of request ACCOUNT_CREDIT_INT: one per change, rate tier and limit sub-value."""
     return request_sink(Tables(spark, base_dir), "ACCOUNT_CREDIT_INT")
 
 
 def collateral_blob_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed, dated rows of request COLLATERAL, decoded from binary payloads."""
     return request_sink(Tables(spark, base_dir), "COLLATERAL")
 
 
 def collateral_address_multivalue_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of request COLLATERAL_ADDRESS: one per change and address position."""
     return request_sink(Tables(spark, base_dir), "COLLATERAL_ADDRESS")
 
 
 def collateral_split_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dated rows of request COLLATERAL_SEGMENTS: one per payload segment, with status."""
     return request_sink(Tables(spark, base_dir), "COLLATERAL_SEGMENTS")
 
 
 # ---------------------------------------------------------------- warehouse
 
 def field_columns(req: Request) -> list[str]:
+    """Output column names of a request's flagged fields, in output order."""
     return [output_column_name(s) for s in req.selected()]
 
 
@@ -409,6 +430,7 @@ def warehouse_rows_on(t: Tables, proc_name: str, changes: DataFrame, calendar: D
 
 
 def warehouse_key(t: Tables, proc_name: str) -> tuple[str, ...]:
+    """The table key of a request: RECID and BANKING_DATE, plus V_M and V_S when exploded."""
     req = t.request(proc_name)
     multi = req.is_multivalue or req.proc_type.upper() == "BLOB_SPLIT"
     return wh.MULTI_KEY if multi else wh.SINGLE_KEY
@@ -466,18 +488,22 @@ def load_request(spark: SparkSession, base_dir: str, proc_name: str, table_path:
 
 
 def account_warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account changes loaded into their keyed single-value table."""
     return load_request(spark, base_dir, "ACCOUNT")
 
 
 def credit_interest_warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credit-interest changes, with tombstones, loaded into their keyed multi-value table."""
     return load_request(spark, base_dir, "ACCOUNT_CREDIT_INT", tombstones=True)
 
 
 def collateral_warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Collateral changes loaded into their keyed single-value table."""
     return load_request(spark, base_dir, "COLLATERAL")
 
 
 def collateral_split_warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Collateral payload segments loaded into their keyed multi-value table."""
     return load_request(spark, base_dir, "COLLATERAL_SEGMENTS")
 
 

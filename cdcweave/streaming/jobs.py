@@ -178,6 +178,7 @@ def start_dedupe_stream(spark: SparkSession, source: str, folders: StreamFolders
 
 
 def stream_dedupe_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First delivery of every account change, kept from the change stream."""
     folders = StreamFolders(work_dir(spark, "stream-dedupe"))
     start_dedupe_stream(spark, Tables(spark, base_dir).path(jobs.ACCOUNT), folders)
     return _read_batches(spark, folders.output, envelope_schema(False))
@@ -221,6 +222,7 @@ def latest_counts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 
 def stream_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running counts of delivered changes per table, banking date and action, from the streams."""
     folders = StreamFolders(work_dir(spark, "stream-counts"))
     start_count_stream(spark, base_dir, folders)
     return latest_counts(spark, folders)
