@@ -9,8 +9,9 @@ the window runs per (key, range), and the few values that cross range
 boundaries come from a small per-range summary joined back by broadcast.
 
 Everything is lazy DataFrame work.  The hot-key list is capped
-(``max_hot_keys``), and so is each summary (hot keys x ranges), which is what
-makes the broadcasts safe.  Keys below ``min_hot_rows`` use one range.
+(``max_hot_keys``), and so are the cut table and each summary (hot keys x
+``max_ranges``), which is what makes the broadcasts safe.  Keys below
+``min_hot_rows`` use one range.
 """
 
 from __future__ import annotations
@@ -24,11 +25,21 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class HotKeySplit:
-    """How hot keys are detected and split."""
+    """How hot keys are detected and split.
+
+    A key with at least ``min_hot_rows`` rows is hot; at most ``max_hot_keys``
+    of the largest are split.  A hot key gets about one range per
+    ``rows_per_range`` rows, rounded up to a power of two and capped at
+    ``max_ranges`` (itself a power of two), so even a key holding a third of
+    all rows is spread over thousands of tasks.  The cut table broadcast to
+    the scan holds at most ``max_hot_keys * max_ranges`` values.
+    """
 
-    min_hot_rows: int = 1_000_000   # a key with at least this many rows is hot
-    max_hot_keys: int = 1_000       # at most this many keys are split
-    ranges: int = 64                # ranges per hot key
+    min_hot_rows: int = 1_000_000
+    max_hot_keys: int = 256
+    rows_per_range: int = 1_000_000
+    max_ranges: int = 4096
+    accuracy: int = 10_000    # of the approximate quantiles; rank error 1 / accuracy
 
 
 DEFAULT_SPLIT = HotKeySplit()
@@ -39,22 +50,32 @@ def _order_columns(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def _ranges_for(count: Column, split: HotKeySplit) -> Column:
+    """Power-of-two number of ranges for a key of ``count`` rows."""
+    wanted = F.greatest(F.ceil(count / F.lit(split.rows_per_range)), F.lit(1))
+    power = F.pow(F.lit(2), F.ceil(F.log2(wanted))).cast("int")
+    return F.least(power, F.lit(split.max_ranges))
+
+
 def assign_ranges(df: DataFrame, key: Sequence[str], lead_value: str,
                   split: HotKeySplit = DEFAULT_SPLIT) -> tuple[DataFrame, DataFrame]:
     """Add ``__range``: 0 for ordinary keys, the quantile range of
-    ``lead_value`` for hot keys.  Returns the frame and the hot-key cut table.
+    ``lead_value`` for hot keys.  Returns the frame and the hot-key table.
 
     Rows with equal ``lead_value`` always share a range, and ranges grow with
     ``lead_value``, so a row's earlier rows lie in its range or lower ones.
     """
     counts = df.groupBy(*key).count()
     hot = (counts.filter(F.col("count") >= split.min_hot_rows)
-                 .orderBy(F.col("count").desc()).limit(split.max_hot_keys)
-                 .select(*key))
-    fractions = [i / split.ranges for i in range(1, split.ranges)]
-    cuts = (df.join(F.broadcast(hot), list(key), "left_semi")
-              .groupBy(*key)
-              .agg(F.percentile_approx(F.col(lead_value), fractions).alias("__cuts")))
+                 .orderBy(F.col("count").desc()).limit(split.max_hot_keys))
+    fractions = [i / split.max_ranges for i in range(1, split.max_ranges)]
+    quantiles = (df.join(F.broadcast(hot.select(*key)), list(key), "left_semi")
+                   .groupBy(*key)
+                   .agg(F.percentile_approx(F.col(lead_value), fractions, split.accuracy).alias("__q")))
+    # Keep every step-th quantile, so a key gets its own number of ranges.
+    step = F.lit(split.max_ranges) / _ranges_for(F.col("count"), split)
+    cuts = quantiles.join(F.broadcast(hot), list(key)).select(
+        *key, F.filter(F.col("__q"), lambda q, i: (i + 1) % step.cast("int") == 0).alias("__cuts"))
     ranged = df.join(F.broadcast(cuts), list(key), "left")
     bucket = F.coalesce(F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(lead_value))), F.lit(0))
     ranged = ranged.withColumn(BUCKET, F.when(F.col("__cuts").isNull(), F.lit(0)).otherwise(bucket))
