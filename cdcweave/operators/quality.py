@@ -43,15 +43,17 @@ def unknown_blob_fields(payload: Column, dictionary: Dictionary,
 def field_fill_rates(decoded: DataFrame, dictionary: Dictionary, record: str = "REC") -> DataFrame:
     """Per dictionary field: rows with a record, rows where the field has a
     cell, and their ratio.  One aggregation over all fields at once."""
+    # Conditional sums instead of a filter on the record: a filter on a
+    # decoded value would be pushed below the decode and parse it twice.
     rec = F.col(record)
-    present = decoded.filter(rec.isNotNull())
-    filled = [F.sum((F.size(rec[name]) > 0).cast("long")).alias(f"f{pos}")
-              for pos, _, name in dictionary.entries]
-    totals = present.agg(F.count(F.lit(1)).alias("ROW_COUNT"), *filled)
+    filled = [F.sum(F.when(rec.isNotNull() & (F.size(rec[name]) > 0), F.lit(1)).otherwise(F.lit(0)))
+              .alias(f"f{pos}") for pos, _, name in dictionary.entries]
+    totals = decoded.agg(F.sum(F.when(rec.isNotNull(), F.lit(1)).otherwise(F.lit(0))).alias("ROW_COUNT"),
+                         *filled)
     rows = F.array(*[F.struct(F.lit(name).alias("FIELD_NAME"), F.lit(pos).alias("FIELD_POSITION"),
                               F.coalesce(F.col(f"f{pos}"), F.lit(0)).alias("FILLED"))
                      for pos, _, name in dictionary.entries])
-    out = totals.select("ROW_COUNT", F.inline(rows))
+    out = totals.select(F.col("ROW_COUNT").cast("bigint").alias("ROW_COUNT"), F.inline(rows))
     return out.select("FIELD_NAME", F.col("FIELD_POSITION").cast("int"), "ROW_COUNT",
                       F.col("FILLED").cast("bigint"),
                       F.when(F.col("ROW_COUNT") > 0, F.col("FILLED") / F.col("ROW_COUNT"))

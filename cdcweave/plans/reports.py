@@ -201,8 +201,10 @@ def unknown_payload_fields(spark: SparkSession, base_dir: str) -> DataFrame:
         decoded = decode_record(t.changes(req_table), dictionary, binary)
         tags = (unknown_blob_fields(F.col("XMLRECORD"), dictionary) if binary
                 else unknown_xml_tags(F.col("XMLRECORD"), dictionary))
-        frames.append(decoded.filter(F.col(REC).isNotNull())
-                      .select(F.col("TABLE").alias("TABLE_NAME"), F.explode(tags).alias("TAG")))
+        # Only decodable payloads are inspected; guarding the tags instead of
+        # filtering on the record keeps the payload parsed once.
+        inspected = F.when(F.col(REC).isNotNull(), tags)
+        frames.append(decoded.select(F.col("TABLE").alias("TABLE_NAME"), F.explode(inspected).alias("TAG")))
     rows = frames[0]
     for f in frames[1:]:
         rows = rows.unionByName(f)
@@ -350,10 +352,12 @@ def inputter_activity(spark: SparkSession, base_dir: str) -> DataFrame:
         dictionary = t.table_dictionary(table)
         decoded = decode_record(dedupe_deliveries(t.changes(table)), dictionary, False)
         user = F.try_element_at(F.split(dec.first_cell(F.col(REC)["INPUTTER"]), "_"), F.lit(2))
+        # Changes without a user yield no row; exploding the non-null users,
+        # rather than filtering on them, keeps the payload parsed once.
         frames.append(decoded.select(F.col("TABLE").alias("TABLE_NAME"), "RECID",
                                      commit_scn(F.col("SCN")).alias("COMMIT_SCN"),
-                                     user.alias("INPUTTER_USER")))
-    rows = frames[0].unionByName(frames[1]).filter(F.col("INPUTTER_USER").isNotNull())
+                                     F.explode(F.array_compact(F.array(user))).alias("INPUTTER_USER")))
+    rows = frames[0].unionByName(frames[1])
     return (rows.groupBy("TABLE_NAME", "INPUTTER_USER")
                 .agg(F.count(F.lit(1)).alias("CHANGES"), F.countDistinct("RECID").alias("RECORDS"),
                      F.min("COMMIT_SCN").alias("FIRST_SCN"), F.max("COMMIT_SCN").alias("LAST_SCN")))

@@ -35,3 +35,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_latest_version_is_an_aggregation_not_a_window(spark, sf001):
     plan = _plan(reports.current_account_state(spark, sf001))
     assert "max_by" in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize("job,tables", [(reports.field_fill_rates, 1), (reports.inputter_activity, 2),
+                                        (reports.unknown_payload_fields, 2),
+                                        (reports.current_account_state, 1)])
+def test_reports_parse_each_payload_once(spark, sf001, job, tables):
+    assert _plan(job(spark, sf001)).count("from_xml(") == tables
