@@ -474,19 +474,45 @@ def load_request(spark: SparkSession, base_dir: str, proc_name: str, table_path:
     are written beside it.  Returns the table (without LOAD_POS).
     """
     t = Tables(spark, base_dir)
+    req = t.request(proc_name)
     root = work_dir(spark, f"warehouse-{proc_name.lower()}")
     path = table_path or f"{root}/table"
-    shaped = warehouse_rows(t, proc_name, tombstones=tombstones)
-    # Written once to the shared work folder: the violation report and the
-    # merge both read it, so the payloads are decoded only once.
+    shaped = warehouse_rows(t, proc_name)
+    # Written once to the shared work folder: tombstone rows, the violation
+    # report and the merge all read it, so the payloads are decoded only once.
     shaped.write.mode("overwrite").parquet(f"{root}/rows")
     rows = spark.read.schema(shaped.schema).parquet(f"{root}/rows")
+    if tombstones and req.is_multivalue:
+        rows = rows.unionByName(retraction_rows(rows, request_tombstones(t, req), req))
     key = warehouse_key(t, proc_name)
     wh.constraint_violations(rows, key).write.mode("overwrite").parquet(f"{root}/violations")
     table = wh.merge_into_table(rows, path, f"{root}/staging", key)
     return table.drop(wh.POSITION)
 
 
+def retraction_rows(live: DataFrame, tombstones: DataFrame, req: Request) -> DataFrame:
+    """Warehouse rows that retract positions, built from already shaped live rows.
+
+    Every change has a live row at position (1, 1), which carries its
+    envelope, single values and banking date; each of the change's tombstone
+    positions becomes a copy of that row with status 'D' and null exploded
+    fields.
+    """
+    exploded = {output_column_name(s) for s in req.vm_fields + req.vs_fields}
+    heads = live.filter((F.col("V_M") == 1) & (F.col("V_S") == 1)).drop("V_M", "V_S")
+    positions = tombstones.select(F.col("POS").alias(wh.POSITION), "V_M", "V_S")
+    joined = heads.join(positions, wh.POSITION)
+    cols = []
+    for field in live.schema.fields:
+        if field.name in exploded:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif field.name == "FLAG_STATUS":
+            cols.append(F.lit("D").alias("FLAG_STATUS"))
+        else:
+            cols.append(F.col(field.name))
+    return joined.select(*cols)
+
+
 def account_warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Account changes loaded into their keyed single-value table."""
     return load_request(spark, base_dir, "ACCOUNT")

@@ -132,3 +132,17 @@ def test_interrupted_merge_finishes_from_staging(spark, scratch):
     overwrite_partitions(spark.createDataFrame([("R", 1, None, None, "a", D1)], schema), path, "BANKING_DATE")
     again = wh.merge_into_table(rows, path, staging, wh.SINGLE_KEY)
     assert sorted((r.RECID, r.COMMIT_SCN) for r in again.collect()) == [("R", 1), ("S", 2)]
+
+
+def test_retraction_rows_equal_tombstones_in_the_flow(spark, sf001):
+    from cdcweave.plans import jobs
+    t = jobs.Tables(spark, sf001)
+    req = t.request("ACCOUNT_CREDIT_INT")
+    tomb = jobs.request_tombstones(t, req)
+    in_flow = jobs.warehouse_rows(t, req.proc_name, tombstones=True)
+    live = jobs.warehouse_rows(t, req.proc_name)
+    derived = live.unionByName(jobs.retraction_rows(live, tomb, req))
+    clocks = ("STREAM_TS", "TIME_UPDATE")
+    key = lambda r: tuple(str(x) for x in r)
+    rows = lambda df: sorted((tuple(r) for r in df.drop(*clocks).collect()), key=key)
+    assert rows(in_flow) == rows(derived)
