@@ -483,7 +483,9 @@ def load_request(spark: SparkSession, base_dir: str, proc_name: str, table_path:
     shaped.write.mode("overwrite").parquet(f"{root}/rows")
     rows = spark.read.schema(shaped.schema).parquet(f"{root}/rows")
     if tombstones and req.is_multivalue:
-        rows = rows.unionByName(retraction_rows(rows, request_tombstones(t, req), req))
+        retractions = retraction_rows(rows, request_tombstones(t, req), req)
+        retractions.write.mode("overwrite").parquet(f"{root}/retractions")
+        rows = rows.unionByName(spark.read.schema(shaped.schema).parquet(f"{root}/retractions"))
     key = warehouse_key(t, proc_name)
     wh.constraint_violations(rows, key).write.mode("overwrite").parquet(f"{root}/violations")
     table = wh.merge_into_table(rows, path, f"{root}/staging", key)
