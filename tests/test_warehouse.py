@@ -146,3 +146,20 @@ def test_retraction_rows_equal_tombstones_in_the_flow(spark, sf001):
     key = lambda r: tuple(str(x) for x in r)
     rows = lambda df: sorted((tuple(r) for r in df.drop(*clocks).collect()), key=key)
     assert rows(in_flow) == rows(derived)
+
+
+def test_incremental_merge_equals_one_load_and_rerun_changes_nothing(spark, sf001, scratch):
+    from cdcweave.plans import jobs
+    clocks = ("STREAM_TS", "TIME_UPDATE")
+    key = lambda r: tuple(str(x) for x in r)
+    rows = lambda df: sorted((tuple(r) for r in df.drop(*clocks).collect()), key=key)
+    merged = jobs.incremental_warehouse_merge(spark, sf001)
+    whole = jobs.account_warehouse_load(spark, sf001)
+    assert rows(merged) == rows(whole)
+    t = jobs.Tables(spark, sf001)
+    path = f"{scratch}/table"
+    first = jobs.warehouse_rows_on(t, "ACCOUNT", t.changes(jobs.ACCOUNT), t.calendar())
+    once = wh.merge_into_table(first, path, f"{scratch}/s1", wh.SINGLE_KEY)
+    before = rows(once.drop(wh.POSITION))
+    again = wh.merge_into_table(first, path, f"{scratch}/s2", wh.SINGLE_KEY)
+    assert rows(again.drop(wh.POSITION)) == before
