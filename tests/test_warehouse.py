@@ -163,3 +163,12 @@ def test_incremental_merge_equals_one_load_and_rerun_changes_nothing(spark, sf00
     before = rows(once.drop(wh.POSITION))
     again = wh.merge_into_table(first, path, f"{scratch}/s2", wh.SINGLE_KEY)
     assert rows(again.drop(wh.POSITION)) == before
+
+
+def test_request_runner_writes_one_table_per_request(spark, sf0001):
+    from cdcweave.plans import jobs
+    summary = {r.PROC_NAME: r for r in jobs.proc_request_runner(spark, sf0001).collect()}
+    assert set(summary) == {r.proc_name for r in jobs.Tables(spark, sf0001).requests}
+    assert summary["ACCOUNT"].ROWS == jobs.account_warehouse_load(spark, sf0001).count()
+    assert summary["COLLATERAL_SEGMENTS"].FLOW == "BLOB_SPLIT"
+    assert summary["ACCOUNT_CREDIT_INT"].ROWS == jobs.credit_interest_warehouse_load(spark, sf0001).count()
