@@ -79,3 +79,18 @@ def test_tokens_follow_marker_rules(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.k for r in df.select(tokens.mv_tokens(F.col("t")).alias("k")).collect()]
     assert got == [_py_tokens(t) for t in texts]
+
+
+def _py_history(text):
+    body = re.sub(r"^s?[0-9]+:", "", text, count=1)
+    users = [p.split("_")[1] if "_" in p else None for p in re.split(r"#(?:s?[0-9]*:)?", body)]
+    return " ".join("null" if u is None else u for u in users).replace("null ", "")[:4000]
+
+
+def test_inputter_history_follows_its_rules(spark):
+    rnd = random.Random(9)
+    pieces = ["1:", "2:", "s2:", "#", "#:", "_", "U1", "null", "x", "_ab_"]
+    texts = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 10))) for _ in range(1000)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.h for r in df.select(tokens.inputter_history(F.col("t")).alias("h")).collect()]
+    assert got == [_py_history(t) for t in texts]
