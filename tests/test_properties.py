@@ -94,3 +94,20 @@ def test_inputter_history_follows_its_rules(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.h for r in df.select(tokens.inputter_history(F.col("t")).alias("h")).collect()]
     assert got == [_py_history(t) for t in texts]
+
+
+def test_explode_matches_brute_force_on_random_records(spark):
+    import brute
+    from cdcweave.operators.explode import explode_record
+    rnd = random.Random(3)
+    records = [_record(rnd) for _ in range(300)]
+    df = spark.createDataFrame([(i, _xml(c)) for i, c in enumerate(records)], "i int, XMLRECORD string")
+    decoded = dec.decode_xml_record(df, DICT)
+    out = explode_record(decoded, "REC", ["A", "B"], ["C"], keep=["i"]).collect()
+    got = sorted((r["i"], r["V_M"], r["V_S"], r["__cell_A"], r["__cell_B"], r["__cell_C"]) for r in out)
+    want = []
+    for i, c in enumerate(records):
+        cells = {n: [(m, s, v) for (m, s), v in c[n].items()] for n in c}
+        for m, s in brute.positions(cells, ["A", "B"], ["C"]):
+            want.append((i, m, s, c["A"].get((m, 1)), c["B"].get((m, 1)), c["C"].get((m, s))))
+    assert got == sorted(want)
