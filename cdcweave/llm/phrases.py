@@ -21,7 +21,7 @@ from cdcweave.llm.blocks import SENT, answers, bucket_bits, in_blocks, row_slice
 WINDOW_WORDS = 13
 PHRASES = 50_000  # phrases in one automaton
 STEP = np.uint64(0x9E3779B97F4A7C15)
-OTHER = "\x01"    # stands for words outside the phrases, and between documents
+OTHER = 1         # symbol for words outside the phrases, and between documents
 
 KEPT = "doc_id long, n_words long, n_removed long, kept string"
 
@@ -50,10 +50,13 @@ class WordBlock:
         self.distinct, self.first, self.which = np.unique(hashes[self.starts], return_index=True, return_inverse=True)
 
 
-def _symbols(ids: np.ndarray) -> np.ndarray:
-    """Code points for word numbers, past those with a meaning of their own."""
-    points = ids.astype(np.uint32) + 2
-    return points + np.where(points >= 0xD800, np.uint32(0x800), np.uint32(0))
+def _digits(numbers: np.ndarray, base: int) -> np.ndarray:
+    """Two symbols for each word number, from two alphabets of ``base`` code points.
+
+    Small alphabets keep the branches of an automaton's nodes few, and apart,
+    so that no match begins inside a word.
+    """
+    return np.stack([2 + numbers // base, 2 + base + numbers % base], axis=-1).astype(np.uint32)
 
 
 def _covered(block: WordBlock, seen: np.ndarray, window: int) -> np.ndarray:
@@ -69,22 +72,23 @@ def _covered(block: WordBlock, seen: np.ndarray, window: int) -> np.ndarray:
         phrases = recurring[at:at + PHRASES]
         places = block.starts[block.first[phrases]][:, None] + np.arange(window)
         vocabulary = np.unique(block.codes[places])
-        keys = _symbols(np.searchsorted(vocabulary, block.codes[places])).view(f"<U{window}")[:, 0].tolist()
+        numbers = np.searchsorted(vocabulary, block.codes[places])
+        base = int(np.ceil(np.sqrt(len(vocabulary))))
+        keys = _digits(numbers, base).reshape(len(phrases), 2 * window).view(f"<U{2 * window}")[:, 0].tolist()
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, key in enumerate(keys):
             automaton.add_word(key, number)
         automaton.make_automaton()
-        # One symbol for each word, and one that no phrase has after each document.
+        # A word of the phrases is two symbols in the stream; any other, and each document's end, are one pair of its own.
         found = np.minimum(np.searchsorted(vocabulary, block.codes), len(vocabulary) - 1)
-        symbols = np.where(vocabulary[found] == block.codes, _symbols(found), np.uint32(ord(OTHER)))
-        stream = np.full(len(symbols) + len(block.lengths), ord(OTHER), np.uint32)
-        stream[np.arange(len(symbols)) + row_of] = symbols
+        stream = np.full((len(found) + len(block.lengths), 2), OTHER, np.uint32)
+        at_word = np.arange(len(found)) + row_of
+        known = vocabulary[found] == block.codes
+        stream[at_word[known]] = _digits(found[known], base)
         hits = np.fromiter(automaton.iter(stream.tobytes().decode("utf-32-le")), np.dtype((np.int64, 2)))
         if not len(hits):
             continue
-        word_at = np.full(len(stream), -1)
-        word_at[np.arange(len(symbols)) + row_of] = np.arange(len(symbols))
-        ends = word_at[hits[:, 0]]
+        ends = np.searchsorted(at_word, hits[:, 0] // 2)
         phrase = phrases[hits[:, 1]]
         later = seen[phrase] | (block.word_docs[ends] > first_docs[phrase])
         np.add.at(change, ends[later] - window + 1, 1)
