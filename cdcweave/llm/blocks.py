@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cdcweave.llm.batches import doc_texts
 
 BLOCK_BYTES = 8_000_000
-BUCKET_HASHES = 1_000_000
+BUCKET_HASHES = 400_000
 
 SENT = "bucket int, block int, hashes binary"
 ANSWERED = "block int, bucket int, seen binary"

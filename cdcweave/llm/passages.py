@@ -25,7 +25,7 @@ FACTOR = 100                     # bytes of the strings that are compared
 ANCHOR = 32                      # bytes of an anchor
 REACH = FACTOR - ANCHOR          # how far a string can begin before its anchor
 AROUND = REACH + FACTOR          # bytes of all strings over an anchor together
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 STEP, TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
 CODES = np.random.default_rng(100).integers(1, 1 << 63, 257, dtype=np.uint64)  # by byte; the last is the gap's
 
