@@ -119,9 +119,11 @@ def _send_contexts(block: int, data: ByteBlock, bits: int) -> pa.Table:
     buckets = (data.anchors >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(data.anchors), np.int64)
     filled, starts = np.unique(buckets, return_index=True)
     ends = [*starts[1:], len(buckets)]
+    # Within a bucket 32 bits tell anchors apart; two that share them only cost a closer comparison.
+    short = ((data.anchors << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
     return pa.table({
         "bucket": pa.array(filled, pa.int32()), "block": pa.array([block] * len(filled), pa.int32()),
-        "anchors": pa.array([data.anchors[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+        "anchors": pa.array([short[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
         "contexts": pa.array([data.contexts[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())})
 
 
@@ -129,7 +131,7 @@ def _compare_contexts(table: pa.Table) -> pa.Table:
     """Whether an earlier block has the same surroundings, and whether the anchor has others anywhere."""
     table = table.sort_by("block")
     parts = [np.frombuffer(x, np.uint64) for x in table["contexts"].to_pylist()]
-    contexts, anchors = np.concatenate(parts), np.frombuffer(b"".join(table["anchors"].to_pylist()), np.uint64)
+    contexts, anchors = np.concatenate(parts), np.frombuffer(b"".join(table["anchors"].to_pylist()), np.uint32)
     _, first, which = np.unique(contexts, return_index=True, return_inverse=True)
     seen = first[which] < np.arange(len(contexts))
     _, kind = np.unique(anchors, return_inverse=True)

@@ -75,10 +75,11 @@ def _spans(text: Column, kind: PartKind) -> Column:
 
 def credential_parts(text: Column) -> Column:
     """All parts of a text as an array of (start, kind position, end)."""
-    found = [F.transform(_spans(text, kind), lambda s, at=at: F.struct(
-        s["start"].alias("start"), F.lit(at).alias("kind"), s["end"].alias("end")))
-        for at, kind in enumerate(KINDS)]
-    return F.concat(*found)
+    def named(position: int) -> Column:
+        return F.transform(_spans(text, KINDS[position]), lambda s: F.struct(
+            s["start"].alias("start"), F.lit(position).alias("kind"), s["end"].alias("end")))
+
+    return F.concat(*map(named, range(len(KINDS))))
 
 
 def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
@@ -120,11 +121,14 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets per document: counts of the strong kinds and all spans as text."""
     found = F.col("found")
     strong = [i for i, kind in enumerate(KINDS) if kind.strong]
-    counts = [F.size(F.filter(found, lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{KINDS[i].name}")
-              for i in strong]
+
+    def count(position: int) -> Column:
+        spans = F.filter(found, lambda s: s["kind"] == position)
+        return F.size(spans).cast("long").alias(f"n_{KINDS[position].name}")
+
     base = F.filter(found, lambda s: s["kind"].isin(strong))
     return find_secrets(read_table(spark, folder, "documents")).select(
-        "doc_id", *counts, F.sha2(_span_text(base), 256).alias("base_sha256"), _span_text(found).alias("spans"))
+        "doc_id", *map(count, strong), F.sha2(_span_text(base), 256).alias("base_sha256"), _span_text(found).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
