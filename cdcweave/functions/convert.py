@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 # Envelope time text: date, space, time with exactly six fraction digits.
 ENVELOPE_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-ENVELOPE_TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}$"
+ENVELOPE_TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}\z"
 # Business dates: eight digits, yyyyMMdd.
 DATE_FORMAT = "yyyyMMdd"
-DATE_SHAPE = r"^[0-9]{8}$"
+DATE_SHAPE = r"^[0-9]{8}\z"
 # Field timestamps: ten digits, yyMMddHHmm, years 2000-2099.
 FIELD_TS_FORMAT = "yyMMddHHmm"
-FIELD_TS_SHAPE = r"^[0-9]{10}$"
+FIELD_TS_SHAPE = r"^[0-9]{10}\z"
 # Decimal integer text (commit sequence numbers).
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 # Numeric text: optional sign, digits, optional decimal point.
-NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def _valid_in_utc(text: Column, fmt: str) -> Column:
@@ -84,6 +84,8 @@ def typed_cast(value: Column, target: str) -> Column:
         return value
     if is_numeric_type(target):
         text = value.cast("string")
-        return F.when(text.rlike(NUMBER_SHAPE), text.try_cast(target)).otherwise(
-            F.lit(None).cast(target))
+        number = text.try_cast(target)
+        # Only float types can overflow to infinity; the comparison is false for a null.
+        fits = F.abs(number.cast("double")) < F.lit(float("inf"))
+        return F.when(text.rlike(NUMBER_SHAPE) & fits, number).otherwise(F.lit(None).cast(target))
     return value.try_cast(target)

@@ -1,11 +1,8 @@
 """Close-of-business calendar join and the banking date of each change.
 
-The calendar has one row per company, so it is broadcast to the changes
-instead of shuffling the changes by company: one company may hold close to
-half of all changes, and a shuffle on that key would put them in one task.
-The broadcast happens only after the calendar's row count has been checked;
-a larger calendar falls back to a shuffled join that adaptive execution can
-split when a key is skewed.
+The calendar has one row per company, so Spark broadcasts it to the changes by
+its size.  A calendar too large for that is joined by a shuffle, which adaptive
+execution splits where one company holds a large share of all changes.
 """
 
 from __future__ import annotations
@@ -15,46 +12,33 @@ from pyspark.sql import functions as F
 
 from cdcweave.functions.convert import parse_date
 
-# Largest calendar broadcast to the executors, in rows.
-MAX_BROADCAST_CALENDAR_ROWS = 1_000_000
-
 CALENDAR_COLUMNS = ("IS_COB_COMPLETED", "CAL_COMMIT_SCN", "TODAY", "LAST_WORKING_DAY")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def calendar_side(calendar: DataFrame, key: str = "RECID",
-                  max_rows: int = MAX_BROADCAST_CALENDAR_ROWS) -> DataFrame:
-    side = calendar.select(F.col(key).alias("__cal_key"),
+def calendar_side(calendar: DataFrame, key: str = "RECID") -> DataFrame:
+    return calendar.select(F.col(key).alias("__cal_key"),
                            F.col("IS_COB_COMPLETED"),
                            F.col("COMMIT_SCN").cast("bigint").alias("CAL_COMMIT_SCN"),
                            F.col("TODAY"), F.col("LAST_WORKING_DAY"))
-    return bounded_broadcast(side, max_rows)
 
 
 def calendar_join(changes: DataFrame, calendar: DataFrame, key: str = "RECID",
-                  lookup: str = "LOOKUP_KEY", how: str = "inner",
-                  max_rows: int = MAX_BROADCAST_CALENDAR_ROWS) -> DataFrame:
+                  lookup: str = "LOOKUP_KEY", how: str = "inner") -> DataFrame:
     """Join each change to its company's calendar row on the exact lookup key.
 
     Inner by default: changes whose key is null or matches no calendar row are
     dropped (see ``unmatched_changes`` for the rows this drops).  Adds
     IS_COB_COMPLETED, CAL_COMMIT_SCN, TODAY and LAST_WORKING_DAY.
     """
-    side = calendar_side(calendar, key, max_rows)
+    side = calendar_side(calendar, key)
     joined = changes.join(side, F.col(lookup) == F.col("__cal_key"), how)
     return joined.drop("__cal_key")
 
 
 def unmatched_changes(changes: DataFrame, calendar: DataFrame, key: str = "RECID",
-                      lookup: str = "LOOKUP_KEY",
-                      max_rows: int = MAX_BROADCAST_CALENDAR_ROWS) -> DataFrame:
+                      lookup: str = "LOOKUP_KEY") -> DataFrame:
     """Changes the inner calendar join drops: null or unknown lookup keys."""
-    side = calendar_side(calendar, key, max_rows).select("__cal_key")
+    side = calendar_side(calendar, key).select("__cal_key")
     return changes.join(side, F.col(lookup) == F.col("__cal_key"), "left_anti")
 
 

@@ -41,6 +41,8 @@ XML_ROW_TAG = "row"
 XML_POSITION_ATTR = "m"
 XML_SUBVALUE_ATTR = "s"
 _CORRUPT = "_corrupt_record"
+# Stands before blank text while it is parsed; a private-use character.
+_BLANK = "\ue000"
 
 # Blob layout: separator bytes for fields, values and sub-values.
 FIELD_SEPARATOR = "FE"
@@ -93,7 +95,7 @@ def _xml_cells(elements: Column, position_attr: str, subvalue_attr: str) -> Colu
     cells = F.transform(present, lambda e: F.struct(
         F.coalesce(e["_" + position_attr].try_cast("int"), F.lit(1)).alias("m"),
         F.coalesce(e["_" + subvalue_attr].try_cast("int"), F.lit(1)).alias("s"),
-        e["_VALUE"].alias("v")))
+        F.ltrim(e["_VALUE"], F.lit(_BLANK)).alias("v")))
     return F.coalesce(F.sort_array(cells), empty_cells())
 
 
@@ -118,8 +120,13 @@ def decode_xml_record(df: DataFrame, dictionary: Dictionary, payload: str = "XML
     schema = _xml_schema(dictionary, position_attr, subvalue_attr)
     tmp = "__xml"
     text = F.col(payload)
-    parsed = F.when(text.isNotNull() & (F.length(text) > 0),
-                    F.from_xml(text, schema, options))
+    # The parser drops blank text, so a mark keeps it; it also stops after the
+    # first root, so what follows is checked here.
+    marked = F.regexp_replace(text, r"(<[^<>/!?][^<>]*)>(\s+)</", f"$1>{_BLANK}$2</")
+    one_root = text.rlike(rf"(?s)(?:</{row_tag}\s*>|/>)(?:\s|<!--.*?-->)*\z") & (
+        F.regexp_count(text, F.lit(rf"</{row_tag}\s*>")) <= 1)
+    parsed = F.when(text.isNotNull() & (F.length(text) > 0) & one_root,
+                    F.from_xml(marked, schema, options))
     staged = df.withColumn(tmp, parsed)
     ok = F.col(tmp).isNotNull() & F.col(tmp)[_CORRUPT].isNull()
     record = F.when(ok, F.struct(*[

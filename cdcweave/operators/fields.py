@@ -34,6 +34,19 @@ BUILTIN_FUNCTIONS: dict[str, Callable[[Column], Column]] = {
     "substring": convert.first_chars,
     "field_part": lambda c: tokens.delimited_part(c, "_", 2),
 }
+# The same transforms with arguments of their own, as Spark expressions over the input {0}.
+WITH_ARGUMENTS = {
+    "parse_date": "CAST(try_to_timestamp({0}, {1}) AS DATE)",
+    "parse_timestamp": "try_to_timestamp({0}, {1})",
+    "substring": "substring({0}, {1})",
+    "field_part": "nullif(split_part({0}, {1}), '')",
+}
+
+
+def _builtin(name: str, arguments: str | None, column: str) -> Column:
+    if arguments:
+        return F.expr(WITH_ARGUMENTS[name].format(f"`{column}`", arguments))
+    return BUILTIN_FUNCTIONS[name](F.col(column))
 
 
 @dataclass(frozen=True)
@@ -97,10 +110,12 @@ def transform_column(spec: FieldSpec, i: int) -> Column:
     if t.kind == "builtin":
         return BUILTIN_FUNCTIONS[t.builtin](F.col(_in(i)))
     if t.kind == "function":
+        if t.builtin:
+            return _builtin(t.builtin, t.arguments, _in(i))
         return F.expr(t.template.replace("$", f"`{_in(i)}`", 1))
     if t.kind == "function_on_nth":
         if t.builtin:
-            return BUILTIN_FUNCTIONS[t.builtin](F.col(_in(i)))
+            return _builtin(t.builtin, t.arguments, _in(i))
         args = f", {t.arguments}" if t.arguments else ""
         return F.expr(f"{t.function}(`{_in(i)}`{args})")
     raise ValueError(f"unknown transform kind {t.kind}")

@@ -6,12 +6,11 @@ change of a record in one task, and one internal account can hold a large
 share of all changes.  Here a hot key's rows are cut into ranges of its
 leading order value (the commit sequence number) at approximate quantiles,
 the window runs per (key, range), and the few values that cross range
-boundaries come from a small per-range summary joined back by broadcast.
+boundaries come from a small per-range summary that is joined back.
 
-Everything is lazy DataFrame work.  The hot-key list is capped
-(``max_hot_keys``), and so are the cut table and each summary (hot keys x
-``max_ranges``), which is what makes the broadcasts safe.  Keys below
-``min_hot_rows`` use one range.
+Every key of ``min_hot_rows`` rows or more is split, into ranges of about
+``rows_per_range`` rows however many that takes.  Where no key is that large,
+the window runs alone.
 """
 
 from __future__ import annotations
@@ -25,21 +24,15 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class HotKeySplit:
-    """How hot keys are detected and split.
-
-    A key with at least ``min_hot_rows`` rows is hot; at most ``max_hot_keys``
-    of the largest are split.  A hot key gets about one range per
-    ``rows_per_range`` rows, rounded up to a power of two and capped at
-    ``max_ranges`` (itself a power of two), so even a key holding a third of
-    all rows is spread over thousands of tasks.  The cut table broadcast to
-    the scan holds at most ``max_hot_keys * max_ranges`` values.
+    """From how many rows a key is split, and how many rows a range gets, about.
+
+    A key gets a power of two of ranges, so that the largest key's quantiles
+    serve all others.
     """
 
     min_hot_rows: int = 1_000_000
-    max_hot_keys: int = 256
     rows_per_range: int = 1_000_000
-    max_ranges: int = 4096
-    accuracy: int = 10_000    # of the approximate quantiles; rank error 1 / accuracy
+    accuracy: int = 10_000    # least accuracy of the approximate quantiles
 
 
 DEFAULT_SPLIT = HotKeySplit()
@@ -53,30 +46,33 @@ def _order_columns(order: Sequence[Column | str]) -> list[Column]:
 def _ranges_for(count: Column, split: HotKeySplit) -> Column:
     """Power-of-two number of ranges for a key of ``count`` rows."""
     wanted = F.greatest(F.ceil(count / F.lit(split.rows_per_range)), F.lit(1))
-    power = F.pow(F.lit(2), F.ceil(F.log2(wanted))).cast("int")
-    return F.least(power, F.lit(split.max_ranges))
+    return F.pow(F.lit(2), F.ceil(F.log2(wanted))).cast("int")
 
 
 def assign_ranges(df: DataFrame, key: Sequence[str], lead_value: str,
-                  split: HotKeySplit = DEFAULT_SPLIT) -> tuple[DataFrame, DataFrame]:
+                  split: HotKeySplit = DEFAULT_SPLIT) -> tuple[DataFrame, DataFrame | None]:
     """Add ``__range``: 0 for ordinary keys, the quantile range of
-    ``lead_value`` for hot keys.  Returns the frame and the hot-key table.
+    ``lead_value`` for hot keys.  Returns the frame and the hot-key table,
+    which is None when no key is hot.
 
     Rows with equal ``lead_value`` always share a range, and ranges grow with
     ``lead_value``, so a row's earlier rows lie in its range or lower ones.
     """
     counts = df.groupBy(*key).count()
-    hot = (counts.filter(F.col("count") >= split.min_hot_rows)
-                 .orderBy(F.col("count").desc()).limit(split.max_hot_keys))
-    fractions = [i / split.max_ranges for i in range(1, split.max_ranges)]
-    quantiles = (df.join(F.broadcast(hot.select(*key)), list(key), "left_semi")
+    hot = counts.filter(F.col("count") >= split.min_hot_rows)
+    most = hot.agg(F.max(_ranges_for(F.col("count"), split))).first()[0]
+    if most is None:
+        return df.withColumn(BUCKET, F.lit(0)), None
+    fractions = [i / most for i in range(1, most)] or [1.0]
+    quantiles = (df.join(hot.select(*key), list(key), "left_semi")
                    .groupBy(*key)
-                   .agg(F.percentile_approx(F.col(lead_value), fractions, split.accuracy).alias("__q")))
+                   .agg(F.percentile_approx(F.col(lead_value), fractions,
+                                            max(split.accuracy, 10 * most)).alias("__q")))
     # Keep every step-th quantile, so a key gets its own number of ranges.
-    step = F.lit(split.max_ranges) / _ranges_for(F.col("count"), split)
-    cuts = quantiles.join(F.broadcast(hot), list(key)).select(
+    step = F.lit(most) / _ranges_for(F.col("count"), split)
+    cuts = quantiles.join(hot, list(key)).select(
         *key, F.filter(F.col("__q"), lambda q, i: (i + 1) % step.cast("int") == 0).alias("__cuts"))
-    ranged = df.join(F.broadcast(cuts), list(key), "left")
+    ranged = df.join(cuts, list(key), "left")
     bucket = F.coalesce(F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(lead_value))), F.lit(0))
     ranged = ranged.withColumn(BUCKET, F.when(F.col("__cuts").isNull(), F.lit(0)).otherwise(bucket))
     return ranged.drop("__cuts"), cuts.select(*key)
@@ -98,10 +94,18 @@ def with_neighbours(df: DataFrame, key: Sequence[str], order: Sequence[Column |
         local = local.withColumn(f"__lprev_{v}", F.lag(F.col(v)).over(w)) \
                      .withColumn(f"__lnext_{v}", F.lead(F.col(v)).over(w))
 
+    if hot_keys is None:
+        alone = (local.withColumn("__seq", F.col("__lrn"))
+                      .withColumn("__has_prev", F.col("__lrn") > 1)
+                      .withColumn("__has_next", F.col("__lrn") < F.col("__lcount")))
+        for v in values:
+            alone = alone.withColumnsRenamed({f"__lprev_{v}": f"__prev_{v}", f"__lnext_{v}": f"__next_{v}"})
+        return alone.drop("__lrn", "__lcount", BUCKET)
+
     # Per-range summary of hot keys only: size, first and last row values.
     packed = F.struct(*[F.col(v).alias(v) for v in values]) if values else F.struct(F.lit(1).alias("_"))
     ordering = F.struct(*order_cols)
-    summary = (ranged.join(F.broadcast(hot_keys), list(key), "left_semi")
+    summary = (ranged.join(hot_keys, list(key), "left_semi")
                      .groupBy(*key, BUCKET)
                      .agg(F.count(F.lit(1)).alias("__n"),
                           F.min_by(packed, ordering).alias("__first"),
@@ -113,7 +117,7 @@ def with_neighbours(df: DataFrame, key: Sequence[str], order: Sequence[Column |
          .alias("__offset"),
         F.lag("__last").over(ws).alias("__prev_range_last"),
         F.lead("__first").over(ws).alias("__next_range_first"))
-    joined = local.join(F.broadcast(summary), list(key) + [BUCKET], "left")
+    joined = local.join(summary, list(key) + [BUCKET], "left")
     first_in_range = F.col("__lrn") == 1
     last_in_range = F.col("__lrn") == F.col("__lcount")
     out = joined.withColumn("__seq", F.col("__lrn") + F.coalesce(F.col("__offset"), F.lit(0))) \
@@ -138,11 +142,13 @@ def with_min_of_greater(df: DataFrame, key: Sequence[str], lead_value: str, valu
     w = (Window.partitionBy(*key, BUCKET).orderBy(F.col(lead_value).desc())
                .rangeBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("__local_min", F.min(F.col(value)).over(w))
-    summary = (ranged.join(F.broadcast(hot_keys), list(key), "left_semi")
+    if hot_keys is None:
+        return local.withColumnRenamed("__local_min", out).drop(BUCKET)
+    summary = (ranged.join(hot_keys, list(key), "left_semi")
                      .groupBy(*key, BUCKET).agg(F.min(F.col(value)).alias("__range_min")))
     ws = Window.partitionBy(*key).orderBy(F.col(BUCKET).desc()) \
                .rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*key, BUCKET, F.min("__range_min").over(ws).alias("__higher_min"))
-    joined = local.join(F.broadcast(summary), list(key) + [BUCKET], "left")
+    joined = local.join(summary, list(key) + [BUCKET], "left")
     best = F.least(F.col("__local_min"), F.col("__higher_min"))
     return joined.withColumn(out, best).drop("__local_min", "__higher_min", BUCKET)

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from cdcweave.operators.calendar import bounded_broadcast
 from cdcweave.operators.envelope import clock_ntz
 from cdcweave.sources.sinks import overwrite_partitions
 
@@ -34,8 +33,6 @@ MULTI_AUDIT_TAIL = ("COMMIT_SCN", "COMMIT_ACTION", "FLAG_STATUS", "COMMIT_TS", "
 # Log position of the winning change, stored beside the table's columns so
 # that later merges can apply the same tie-break.
 POSITION = "LOAD_POS"
-# Largest number of distinct banking dates a merge broadcasts.
-MAX_TOUCHED_DATES = 100_000
 # A fixed instant after any replication time, for the earliest-replication tie-break.
 _LATEST = "9999-12-31 00:00:00"
 # Column length limits of the warehouse table.
@@ -110,6 +107,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def completed(spark: SparkSession, path: str) -> bool:
+    """Whether a whole write to ``path`` ended and left its success marker."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a warehouse table back with its own column order."""
     df = spark.read.schema(schema).parquet(path)
@@ -134,14 +137,17 @@ def merge_into_table(rows: DataFrame, path: str, staging: str, key: Sequence[str
     if not table_exists(spark, path):
         overwrite_partitions(keyed_upsert(rows, key), path, partition)
         return read_table(spark, path, schema)
-    # Winners already staged by an interrupted attempt of this merge are
-    # complete; the rerun only finishes rewriting the table from them.
-    if not table_exists(spark, staging):
-        touched = bounded_broadcast(rows.select(partition).distinct(), MAX_TOUCHED_DATES)
-        existing = read_table(spark, path, schema).alias("e").join(
-            touched.alias("t"), F.col(f"e.{partition}").eqNullSafe(F.col(f"t.{partition}")), "left_semi")
-        winners = keyed_upsert(existing.unionByName(rows), key)
-        overwrite_partitions(winners, staging, partition)
+    # Winners that an interrupted attempt of this merge staged completely are
+    # used again; the rerun only finishes rewriting the table from them.
+    if not completed(spark, staging):
+        # A batch touches few dates; named in the filter, they prune the table's partitions.
+        dates = [r[0] for r in rows.select(partition).distinct().collect()]
+        touched = F.col(partition).isin([d for d in dates if d is not None])
+        if None in dates:
+            touched = touched | F.col(partition).isNull()
+        existing = read_table(spark, path, schema).filter(touched)
+        keyed_upsert(existing.unionByName(rows), key).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy(partition).parquet(staging)
     staged = read_table(spark, staging, schema)
     overwrite_partitions(staged, path, partition)
     return read_table(spark, path, schema)

@@ -60,7 +60,7 @@ def exploded_inputs() -> FieldInputs:
     return FieldInputs(lambda n: F.col(cell_column(n)), lambda n: F.col(marker_column(n)))
 
 
-def _blob_separator(request: Request | None) -> str:
+def blob_separator(request: Request | None) -> str:
     if request is not None and request.blob_delim:
         return request.blob_delim
     return dec.FIELD_SEPARATOR
@@ -87,7 +87,7 @@ def single_sink(changes: DataFrame, calendar: DataFrame, request: Request, dicti
     """Single-value flow: one typed, dated row per calendar-matched change."""
     dictionary = request_dictionary(request, dictionary)
     base = sink_base(changes, calendar, clock)
-    decoded = decode_record(base, dictionary, request.is_binary, field_sep=_blob_separator(request))
+    decoded = decode_record(base, dictionary, request.is_binary, field_sep=blob_separator(request))
     return apply_fields(decoded, request.selected(), record_inputs(dictionary),
                         keep=list(SINK_ENVELOPE), tail=["BANKING_DATE"])
 
@@ -121,7 +121,7 @@ def multivalue_sink(changes: DataFrame, calendar: DataFrame, request: Request, d
     """
     dictionary = request_dictionary(request, dictionary)
     base = sink_base(changes, calendar, clock)
-    decoded = decode_record(base, dictionary, request.is_binary, field_sep=_blob_separator(request))
+    decoded = decode_record(base, dictionary, request.is_binary, field_sep=blob_separator(request))
     envelope = list(SINK_ENVELOPE)
     sv_names = [output_column_name(s) for s in request.sv_fields]
     with_sv = _sv_with_record(decoded, request, dictionary, envelope + ["BANKING_DATE"])
@@ -166,7 +166,7 @@ def run_flow(changes: DataFrame, calendar: DataFrame, request: Request, dictiona
              clock: dt.datetime | Column | None = None) -> DataFrame:
     """Pick the flow a request needs."""
     if request.proc_type.upper() == "BLOB_SPLIT":
-        return split_sink(changes, calendar, clock, _blob_separator(request))
+        return split_sink(changes, calendar, clock, blob_separator(request))
     if request.is_multivalue:
         return multivalue_sink(changes, calendar, request, dictionary, clock)
     return single_sink(changes, calendar, request, dictionary, clock)

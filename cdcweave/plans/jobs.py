@@ -28,7 +28,7 @@ from cdcweave.operators.history import with_order_columns
 from cdcweave.operators.ordered import DEFAULT_SPLIT, HotKeySplit
 from cdcweave.operators.tombstones import tombstone_positions, with_positions
 from cdcweave.operators import warehouse as wh
-from cdcweave.plans.flows import (REC, decode_record, exploded_field_names, multivalue_sink,
+from cdcweave.plans.flows import (blob_separator, REC, decode_record, exploded_field_names, multivalue_sink,
                                   record_inputs, single_sink, split_sink)
 from cdcweave.plans.tables import Tables
 from cdcweave.session import work_dir
@@ -319,7 +319,7 @@ def request_tombstones(t: Tables, req: Request, split: HotKeySplit = DEFAULT_SPL
     vm, vs = exploded_field_names(req, dictionary)
     dictionary = dictionary.restrict(vm + vs)
     changes = with_order_columns(first_deliveries(t.changes(req.source_table)))
-    decoded = decode_record(changes, dictionary, t.is_binary(req.source_table))
+    decoded = decode_record(changes, dictionary, t.is_binary(req.source_table), field_sep=blob_separator(req))
     return tombstone_positions(with_positions(decoded, REC, vm, vs), split=split)
 
 

@@ -2,7 +2,7 @@
 
 The dictionary and the requests are configuration: a few rows that decide the
 shape of the plan (which tags to decode, which columns to emit).  They are
-read on the driver, behind a size check, before any change data is touched.
+read on the driver before any change data is touched.
 The calendar stays a DataFrame and is joined on the executors.
 """
 
@@ -17,10 +17,6 @@ from pyspark.sql import types as T
 from cdcweave.sources.changes import table_path
 from cdcweave.spec import Request, request_from_row
 
-# Upper bounds for configuration read on the driver.
-MAX_DICTIONARY_ENTRIES = 100_000
-MAX_REQUESTS = 10_000
-
 CALENDAR_SCHEMA = T.StructType([
     T.StructField("RECID", T.StringType()),
     T.StructField("ROWKEY", T.StringType()),
@@ -75,19 +71,14 @@ def load_dictionary(spark: SparkSession, base_dir: str, schema_name: str) -> Dic
     df = (spark.read.parquet(table_path(base_dir, "schema_fields"))
           .filter(F.col("schema_name") == schema_name)
           .select("position", "tag", "field_name").distinct())
-    rows = df.limit(MAX_DICTIONARY_ENTRIES + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ENTRIES:
-        raise ValueError(f"dictionary {schema_name} is larger than {MAX_DICTIONARY_ENTRIES} entries")
+    rows = df.collect()
     if not rows:
         raise ValueError(f"dictionary {schema_name} has no entries")
     return dictionary_from_rows(schema_name, [(r.position, r.tag, r.field_name) for r in rows])
 
 
 def load_requests(spark: SparkSession, base_dir: str) -> list[Request]:
-    rows = (spark.read.parquet(table_path(base_dir, "proc_requests"))
-            .limit(MAX_REQUESTS + 1).collect())
-    if len(rows) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} requests")
+    rows = spark.read.parquet(table_path(base_dir, "proc_requests")).collect()
     return [request_from_row(r.asDict(recursive=True)) for r in rows]
 
 
@@ -101,7 +92,3 @@ def load_request(spark: SparkSession, base_dir: str, proc_name: str) -> Request:
 
 def read_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(CALENDAR_SCHEMA).parquet(table_path(base_dir, "cob_calendar"))
-
-
-def read_proc_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, "proc_requests"))

@@ -51,15 +51,14 @@ def stream_changes(spark: SparkSession, path: str, binary: bool = False,
     return reader.parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the
-    cluster's parallelism) before CPU-heavy decoding.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal out the rows of an input that Spark reads as one split.
 
-    A scan of many files already has enough partitions and is left alone;
-    a single large row group would otherwise be decoded by one task.
+    A file with one row group would be decoded by a single task.  No more than
+    that one split is shuffled; every larger input keeps its partitions.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() == 1 else df
 
 
 def read_source(spark: SparkSession, base_dir: str, table: str, binary: bool = False) -> DataFrame:

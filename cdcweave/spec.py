@@ -20,8 +20,6 @@ from typing import Iterable
 # Spellings of the four built-in transforms that take no argument besides the
 # field, and may also be applied to the n-th token of a multi-value.
 BUILTIN_TRANSFORMS = ("parse_date", "parse_timestamp", "substring", "field_part")
-# Older name of ``field_part`` that requests may still use.
-TRANSFORM_SYNONYMS = {"seab_field": "field_part"}
 # Field name whose spec builds the inputter history from the INPUTTER field.
 INPUTTER_HISTORY = "INPUTTER_HIS"
 INPUTTER_FIELD = "INPUTTER"
@@ -36,6 +34,7 @@ _NTH_RE = re.compile(r"^\[\s*(\d+)\s*\]$")
 _CALL_ALIAS_RE = re.compile(r"^(.*\))\s+(" + _IDENT + r")\s*$", re.S)
 _CALL_RE = re.compile(r"^(" + _IDENT + r")\s*\((.*)\)$", re.S)
 _NTH_CALL_RE = re.compile(r"^(" + _IDENT + r")\s*\(\s*\[\s*(\d+)\s*\]\s*(?:,(.*))?\)$", re.S)
+_FIELD_CALL_RE = re.compile(r"^(" + _IDENT + r")\s*\(\s*\$\s*(?:,(.*))?\)$", re.S)
 _QUOTED_RE = re.compile(r"^'((?:[^']|'')*)'$", re.S)
 
 
@@ -156,9 +155,8 @@ def classify(name: str, transformation: str | None) -> Transform:
         inner = m.group(1)
         delimiter = " " if inner is None else _unquote(inner)
         return Transform("join", delimiter=delimiter, alias=m.group(2))
-    lowered = TRANSFORM_SYNONYMS.get(text, text)
-    if lowered in BUILTIN_TRANSFORMS:
-        return Transform("builtin", builtin=lowered)
+    if text.lower() in BUILTIN_TRANSFORMS:
+        return Transform("builtin", builtin=text.lower())
     m = _NTH_RE.match(text)
     if m:
         return Transform("nth", n=int(m.group(1)))
@@ -169,12 +167,15 @@ def classify(name: str, transformation: str | None) -> Transform:
         body, alias = m.group(1).strip(), m.group(2)
     m = _NTH_CALL_RE.match(body)
     if m:
-        fn = TRANSFORM_SYNONYMS.get(m.group(1), m.group(1))
+        fn = m.group(1)
         args = (m.group(3) or "").strip() or None
-        if fn in BUILTIN_TRANSFORMS and args is None:
-            return Transform("function_on_nth", builtin=fn, n=int(m.group(2)), alias=alias)
-        return Transform("function_on_nth", function=fn, n=int(m.group(2)),
-                         arguments=args, alias=alias)
+        builtin = fn.lower() if fn.lower() in BUILTIN_TRANSFORMS else None
+        return Transform("function_on_nth", builtin=builtin, function=None if builtin else fn,
+                         n=int(m.group(2)), arguments=args, alias=alias)
+    m = _FIELD_CALL_RE.match(body)
+    if m and m.group(1).lower() in BUILTIN_TRANSFORMS:
+        args = (m.group(2) or "").strip() or None
+        return Transform("function", builtin=m.group(1).lower(), arguments=args, alias=alias)
     if _CALL_RE.match(body) and "$" in body:
         return Transform("function", template=body, alias=alias)
     return Transform("raw", expression=text)

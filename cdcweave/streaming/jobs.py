@@ -26,7 +26,7 @@ from cdcweave.operators.ordered import DEFAULT_SPLIT, with_neighbours
 from cdcweave.operators.tombstones import POSITIONS, with_positions
 from cdcweave.operators import warehouse as wh
 from cdcweave.plans import jobs
-from cdcweave.plans.flows import REC, decode_record, exploded_field_names
+from cdcweave.plans.flows import blob_separator, REC, decode_record, exploded_field_names
 from cdcweave.plans.tables import CHANGE_TABLES, Tables
 from cdcweave.session import work_dir
 from cdcweave.sources.catalog import CALENDAR_SCHEMA, read_calendar
@@ -273,7 +273,7 @@ def _stateful_tombstones(spark: SparkSession, t: Tables, req, batch: DataFrame,
     vm, vs = exploded_field_names(req, dictionary)
     dictionary = dictionary.restrict(vm + vs)
     changes = with_order_columns(dedupe_deliveries(batch))
-    decoded = decode_record(changes, dictionary, t.is_binary(req.source_table))
+    decoded = decode_record(changes, dictionary, t.is_binary(req.source_table), field_sep=blob_separator(req))
     current = with_positions(decoded, REC, vm, vs).select(
         "RECID", "POS", "COMMIT_SCN", "COMMIT_TS", POSITIONS, F.lit(False).alias("__stored"))
     combined = current

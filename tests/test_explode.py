@@ -75,7 +75,7 @@ def test_explode_subvalues_matches_brute_force(spark, sf001):
 
 
 def _hot_split():
-    return HotKeySplit(min_hot_rows=5, max_hot_keys=10, rows_per_range=40, max_ranges=8)
+    return HotKeySplit(min_hot_rows=5, rows_per_range=40)
 
 
 def test_neighbours_with_hot_key_split_equal_plain_window(spark):
