@@ -68,8 +68,11 @@ def dedupe_deliveries_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _latest_live(t: Tables, table: str) -> DataFrame:
-    """Per record, the latest change (deduplicated), left out when it is a delete."""
-    changes = with_order_columns(dedupe_deliveries(t.changes(table)))
+    """Per record, the latest change, left out when it is a delete.
+
+    Copies of a change are equal in order and content, so any of them will do.
+    """
+    changes = with_order_columns(t.changes(table))
     latest = latest_per_key(changes, ["RECID"])
     return latest.filter(F.col("OP_TYPE") != F.lit("D"))
 
@@ -109,7 +112,7 @@ def deleted_records_last_image(spark: SparkSession, base_dir: str) -> DataFrame:
     """For accounts whose latest change is a delete, the last live image."""
     t = Tables(spark, base_dir)
     dictionary = t.table_dictionary(ACCOUNT)
-    changes = with_order_columns(dedupe_deliveries(t.changes(ACCOUNT)))
+    changes = with_order_columns(t.changes(ACCOUNT))
     decoded = decode_record(changes, dictionary, False)
     typed = apply_fields(decoded, [
         FieldSpec("CUSTOMER", sv=True), FieldSpec("CURRENCY", sv=True),
@@ -366,21 +369,23 @@ def inputter_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 def account_scd2_history(spark: SparkSession, base_dir: str, split: HotKeySplit = DEFAULT_SPLIT) -> DataFrame:
     """Slowly changing history of accounts: one row per version with its
     validity range in commit time and SCN, and the typed fields of request
-    ACCOUNT as of that version.  A version is valid from its own commit until
-    the next version's commit; the last version is open (null end)."""
+    ACCOUNT as of that version.  A version is valid from its own commit (from
+    its send time where the commit time is unreadable) until the next version
+    starts; the last version is open (null end)."""
     t = Tables(spark, base_dir)
     req = t.request("ACCOUNT")
     dictionary = t.table_dictionary(ACCOUNT)
-    changes = with_order_columns(dedupe_deliveries(t.changes(ACCOUNT)))
+    changes = with_order_columns(dedupe_deliveries(t.changes(ACCOUNT))).withColumn(
+        "VALID_FROM", F.coalesce("COMMIT_TS", envelope_time(F.col("CURRENT_TS"))))
     decoded = decode_record(changes, dictionary.restrict(s.source_field for s in req.fields), False)
-    typed = apply_fields(decoded, [s for s in req.selected() if s.name != "RECID"],
-                         record_inputs(dictionary), keep=["RECID", "POS", "COMMIT_SCN", "COMMIT_TS", "OP_TYPE"])
+    typed = apply_fields(decoded, [s for s in req.selected() if output_column_name(s) != "RECID"],
+                         record_inputs(dictionary), keep=["RECID", "POS", "COMMIT_SCN", "COMMIT_TS", "OP_TYPE", "VALID_FROM"])
     scanned = with_neighbours(typed, ["RECID"], ["COMMIT_SCN", "COMMIT_TS", "POS"], "COMMIT_SCN",
-                              ["COMMIT_SCN", "COMMIT_TS"], split)
-    fields = [output_column_name(s) for s in req.selected() if s.name != "RECID"]
+                              ["COMMIT_SCN", "VALID_FROM"], split)
+    fields = [output_column_name(s) for s in req.selected() if output_column_name(s) != "RECID"]
     return scanned.select(
         "RECID", F.col("__seq").cast("int").alias("VERSION"), "POS",
-        F.col("COMMIT_TS").alias("VALID_FROM"), F.col("__next_COMMIT_TS").alias("VALID_TO"),
+        "VALID_FROM", F.col("__next_VALID_FROM").alias("VALID_TO"),
         F.col("COMMIT_SCN").alias("VALID_FROM_SCN"), F.col("__next_COMMIT_SCN").alias("VALID_TO_SCN"),
         (~F.col("__has_next")).alias("IS_CURRENT"), (F.col("OP_TYPE") == F.lit("D")).alias("IS_DELETED"),
         *fields)

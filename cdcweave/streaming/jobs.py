@@ -14,16 +14,17 @@ back; the ``start_*`` functions take explicit folders and options.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cdcweave.functions.convert import commit_scn
 from cdcweave.operators.calendar import with_banking_date
-from cdcweave.operators.history import dedupe_deliveries, latest_per_key, with_order_columns
-from cdcweave.operators.ordered import DEFAULT_SPLIT, with_neighbours
-from cdcweave.operators.tombstones import POSITIONS, with_positions
+from cdcweave.operators.history import dedupe_deliveries, with_order_columns
+from cdcweave.operators.tombstones import POSITIONS, tombstone_positions, with_positions
 from cdcweave.operators import warehouse as wh
 from cdcweave.plans import jobs
 from cdcweave.plans.flows import blob_separator, REC, decode_record, exploded_field_names
@@ -32,6 +33,7 @@ from cdcweave.session import work_dir
 from cdcweave.sources.catalog import CALENDAR_SCHEMA, read_calendar
 from cdcweave.sources.changes import envelope_schema, spread, stream_changes
 from cdcweave.sources.sinks import overwrite_partitions
+from cdcweave.spec import Request
 
 BATCH = "batch_id"
 
@@ -58,9 +60,6 @@ class StreamFolders:
     def calendars(self) -> str:
         return f"{self.root}/calendars"
 
-    def staging(self, batch_id: int) -> str:
-        return f"{self.root}/staging/{BATCH}={batch_id}"
-
 
 def _run(writer, checkpoint: str, available_now: bool = True):
     query = writer.option("checkpointLocation", checkpoint)
@@ -189,8 +188,11 @@ def stream_dedupe_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 def start_count_stream(spark: SparkSession, base_dir: str, folders: StreamFolders,
                        sources: dict[str, str] | None = None, max_files_per_trigger: int | None = None,
                        available_now: bool = True):
-    """Running row counts per table, banking date and action, kept in the
-    state store and written in full after every micro-batch."""
+    """Count each micro-batch's rows per table, banking date and action.
+
+    Rows are dated by the calendar of their own micro-batch. The counts are
+    stored under the batch id, so a replayed batch replaces its own.
+    """
     t = Tables(spark, base_dir)
     sources = sources or {name: t.path(name) for name in CHANGE_TABLES}
     streams = []
@@ -201,31 +203,29 @@ def start_count_stream(spark: SparkSession, base_dir: str, folders: StreamFolder
     for s in streams[1:]:
         changes = changes.unionByName(s)
     changes = changes.withColumn("COMMIT_SCN", commit_scn(F.col("SCN")))
-    dated = with_banking_date(changes, read_calendar(spark, base_dir))
-    counts = (dated.groupBy(F.col("TABLE").alias("TABLE_NAME"), "BANKING_DATE",
-                            F.col("OP_TYPE").alias("COMMIT_ACTION"))
-                   .agg(F.count(F.lit(1)).alias("ROW_COUNT")))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folders.output}/{BATCH}={batch_id}")
+        dated = with_banking_date(batch, calendar_snapshot(spark, base_dir, folders, batch_id))
+        counts = (dated.groupBy(F.col("TABLE").alias("TABLE_NAME"), "BANKING_DATE",
+                                F.col("OP_TYPE").alias("COMMIT_ACTION"))
+                       .agg(F.count(F.lit(1)).alias("ROW_COUNT")))
+        overwrite_partitions(counts.withColumn(BATCH, F.lit(batch_id)), folders.output, BATCH)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(per_batch)
-    return _run(writer, folders.checkpoint, available_now)
+    return _run(changes.writeStream.foreachBatch(per_batch), folders.checkpoint, available_now)
 
 
-def latest_counts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The counts written by the most recent micro-batch."""
-    df = spark.read.parquet(folders.output)
-    last = df.agg(F.max(BATCH).alias("m"))
-    return df.join(F.broadcast(last), F.col(BATCH) == F.col("m")).select(
-        "TABLE_NAME", "BANKING_DATE", "COMMIT_ACTION", F.col("ROW_COUNT").cast("bigint"))
+def running_counts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The counts of all micro-batches so far, added up."""
+    schema = "TABLE_NAME string, BANKING_DATE date, COMMIT_ACTION string, ROW_COUNT bigint"
+    return (spark.read.schema(schema).parquet(folders.output)
+            .groupBy("TABLE_NAME", "BANKING_DATE", "COMMIT_ACTION").agg(F.sum("ROW_COUNT").alias("ROW_COUNT")))
 
 
 def stream_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running counts of delivered changes per table, banking date and action, from the streams."""
     folders = StreamFolders(work_dir(spark, "stream-counts"))
     start_count_stream(spark, base_dir, folders)
-    return latest_counts(spark, folders)
+    return running_counts(spark, folders)
 
 
 # ---------------------------------------------------------------- warehouse upserts
@@ -234,12 +234,13 @@ def start_warehouse_stream(spark: SparkSession, base_dir: str, proc_name: str, t
                            folders: StreamFolders, source: str | None = None,
                            max_files_per_trigger: int | None = None, available_now: bool = True,
                            tombstones: bool = False):
-    """Upsert every micro-batch into a request's warehouse table.
+    """Bring a request's warehouse table up to date with every micro-batch.
 
-    With ``tombstones``, each record's last version (order key and positions)
-    is kept as state, versioned by batch id, so the first change of a record
-    in a batch is compared with the version stored by earlier batches.  A
-    change older than the stored version produces no tombstones against it.
+    A micro-batch adds files under its own batch id and rewrites none of the
+    others; ``read_stream_table`` picks the rows that hold. Without tombstones
+    it adds the winning row of each key it touches. With them it adds all
+    rows of each record it touches, worked out anew from the record's whole
+    history, so that late changes correct the tombstones after them.
     """
     t = Tables(spark, base_dir)
     req = t.request(proc_name)
@@ -250,66 +251,71 @@ def start_warehouse_stream(spark: SparkSession, base_dir: str, proc_name: str, t
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         calendar = calendar_snapshot(spark, base_dir, folders, batch_id)
         batch = spread(batch)
-        tomb = None
+        rows = jobs.warehouse_rows_on(t, proc_name, batch, calendar)
         if tombstones:
-            tomb = _stateful_tombstones(spark, t, req, batch, folders, batch_id)
-        rows = jobs.warehouse_rows_on(t, proc_name, batch, calendar, tombstones=tomb)
-        wh.merge_into_table(rows, table_path, folders.staging(batch_id), key)
+            rows = _rebuilt_records(t, req, batch, rows, folders, batch_id)
+        winners = wh.keyed_upsert(rows, key).withColumn(BATCH, F.lit(batch_id))
+        overwrite_partitions(winners, table_path, "BANKING_DATE", BATCH)
 
     return _run(stream.writeStream.foreachBatch(per_batch), folders.checkpoint, available_now)
 
 
-def _stateful_tombstones(spark: SparkSession, t: Tables, req, batch: DataFrame,
-                         folders: StreamFolders, batch_id: int) -> DataFrame:
-    """Tombstones of one micro-batch against each record's stored last version.
+def read_stream_table(spark: SparkSession, path: str, schema: StructType, key: Sequence[str],
+                      tombstones: bool = False) -> DataFrame:
+    """The current rows of a table that ``start_warehouse_stream`` keeps.
+
+    With tombstones, a record's rows are those of the last micro-batch that
+    touched it; otherwise each key has its winning row among all micro-batches.
+    """
+    rows = spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType())])).parquet(path)
+    if tombstones:
+        last = rows.groupBy("RECID").agg(F.max(BATCH).alias(BATCH))
+        return rows.join(last, ["RECID", BATCH], "left_semi").select(*schema.fieldNames())
+    return wh.keyed_upsert(rows.select(*schema.fieldNames()), key)
+
+
+def _rebuilt_records(t: Tables, req: Request, batch: DataFrame, rows: DataFrame, folders: StreamFolders,
+                     batch_id: int) -> DataFrame:
+    """All rows, tombstones included, of the records that a micro-batch touches.
 
-    The state is a log partitioned by batch id: every batch appends the new
-    last version of the records it touched.  A batch reads, for its touched
-    records only, the newest entry written by earlier batches, so a replayed
-    batch sees the same state and per-batch writes stay proportional to the
-    batch.
+    The state holds the live rows and the positions of every change, under the
+    batch id of its delivery. A replayed batch writes its own part again and
+    reads no later one. Live rows keep the banking date of their own batch.
     """
     dictionary = t.dictionary(req.schema_name)
     vm, vs = exploded_field_names(req, dictionary)
-    dictionary = dictionary.restrict(vm + vs)
-    changes = with_order_columns(dedupe_deliveries(batch))
-    decoded = decode_record(changes, dictionary, t.is_binary(req.source_table), field_sep=blob_separator(req))
-    current = with_positions(decoded, REC, vm, vs).select(
-        "RECID", "POS", "COMMIT_SCN", "COMMIT_TS", POSITIONS, F.lit(False).alias("__stored"))
-    combined = current
-    if wh.table_exists(spark, folders.state):
-        touched = current.select("RECID").distinct()
-        log = (spark.read.parquet(folders.state).filter(F.col(BATCH) < batch_id)
-                    .join(touched, "RECID", "left_semi"))
-        stored = latest_per_key(log, ["RECID"], order=F.col(BATCH)).select(
-            "RECID", "POS", "COMMIT_SCN", "COMMIT_TS", POSITIONS, F.lit(True).alias("__stored"))
-        combined = current.unionByName(stored)
-    scanned = with_neighbours(combined, ["RECID"], ["COMMIT_SCN", "COMMIT_TS", "POS"], "COMMIT_SCN",
-                              [POSITIONS, "__stored"], DEFAULT_SPLIT)
-    # A change before the stored version keeps no tombstones against it.
-    eligible = scanned.filter(~F.col("__stored") & F.col("__has_prev"))
-    tomb = eligible.select("RECID", "POS", "COMMIT_SCN",
-                           F.inline(F.array_except(F.col(f"__prev_{POSITIONS}"), F.col(POSITIONS))))
-    latest = latest_per_key(combined.drop("__stored"), ["RECID"])
-    overwrite_partitions(latest.withColumn(BATCH, F.lit(batch_id)), folders.state, BATCH)
-    return tomb
+    decoded = decode_record(with_order_columns(batch), dictionary.restrict(vm + vs), t.is_binary(req.source_table),
+                            field_sep=blob_separator(req))
+    versions = with_positions(decoded, REC, vm, vs).select(
+        "RECID", "POS", "CURRENT_TS", "COMMIT_SCN", "COMMIT_TS", POSITIONS)
+    touched = batch.select("RECID").distinct()
+
+    def remembered(part: DataFrame, name: str) -> DataFrame:
+        path = f"{folders.state}/{name}"
+        overwrite_partitions(part.withColumn(BATCH, F.lit(batch_id)), path, BATCH)
+        schema = StructType([*part.schema.fields, StructField(BATCH, LongType())])
+        log = t.spark.read.schema(schema).parquet(path).filter(F.col(BATCH) <= batch_id)
+        return log.drop(BATCH).join(touched, "RECID", "left_semi")
+
+    live = remembered(rows, "rows")
+    dropped = tombstone_positions(dedupe_deliveries(remembered(versions, "versions")))
+    return live.unionByName(jobs.retraction_rows(live, dropped, req))
+
+
+def _stream_warehouse(spark: SparkSession, base_dir: str, proc_name: str, tombstones: bool) -> DataFrame:
+    folders = StreamFolders(work_dir(spark, f"stream-warehouse-{proc_name.lower()}"))
+    table = f"{folders.root}/table"
+    start_warehouse_stream(spark, base_dir, proc_name, table, folders, tombstones=tombstones)
+    t = Tables(spark, base_dir)
+    schema = jobs.warehouse_rows(t, proc_name).schema
+    return read_stream_table(spark, table, schema, jobs.warehouse_key(t, proc_name), tombstones).drop(wh.POSITION)
 
 
 def account_stream_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Account warehouse table kept current from the change stream."""
-    folders = StreamFolders(work_dir(spark, "stream-warehouse-account"))
-    table = f"{folders.root}/table"
-    start_warehouse_stream(spark, base_dir, "ACCOUNT", table, folders)
-    return wh.read_table(spark, table, _table_schema(spark, base_dir, "ACCOUNT")).drop(wh.POSITION)
+    return _stream_warehouse(spark, base_dir, "ACCOUNT", tombstones=False)
 
 
 def credit_interest_stream_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Credit-interest warehouse table from the stream, tombstones across batches."""
-    folders = StreamFolders(work_dir(spark, "stream-warehouse-credit"))
-    table = f"{folders.root}/table"
-    start_warehouse_stream(spark, base_dir, "ACCOUNT_CREDIT_INT", table, folders, tombstones=True)
-    return wh.read_table(spark, table, _table_schema(spark, base_dir, "ACCOUNT_CREDIT_INT")).drop(wh.POSITION)
-
-
-def _table_schema(spark: SparkSession, base_dir: str, proc_name: str):
-    return jobs.warehouse_rows(Tables(spark, base_dir), proc_name).schema
+    return _stream_warehouse(spark, base_dir, "ACCOUNT_CREDIT_INT", tombstones=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -59,7 +60,7 @@ def test_stream_counts_equal_batch(spark, sf001, scratch):
         _cut(os.path.join(sf001, f"{name}.parquet"), sources[name], 3)
     folders = streams.StreamFolders(f"{scratch}/job")
     streams.start_count_stream(spark, sf001, folders, sources=sources, max_files_per_trigger=1)
-    got = streams.latest_counts(spark, folders)
+    got = streams.running_counts(spark, folders)
     t = jobs.Tables(spark, sf001)
     want = (reports._dated_changes(t, deduped=False)
             .groupBy(F.col("TABLE").alias("TABLE_NAME"), "BANKING_DATE", F.col("OP_TYPE").alias("COMMIT_ACTION"))
@@ -82,16 +83,17 @@ def test_stream_warehouse_equals_batch_load(spark, sf001, scratch, proc_name, to
     streams.start_warehouse_stream(spark, sf001, proc_name, path, folders, source=src,
                                    max_files_per_trigger=1, tombstones=tombstones)
     schema = jobs.warehouse_rows(t, proc_name).schema
-    got = wh.read_table(spark, path, schema).drop(wh.POSITION)
-    want = jobs.load_request(spark, sf001, proc_name, tombstones=tombstones)
-    if tombstones:
-        # A change that arrives after a newer version of its record was
-        # already processed cannot retract the tombstones that version
-        # emitted; such records are compared apart from the rest.
-        late = reports.late_changes(spark, sf001).select("RECID").distinct()
-        got, want = (df.join(late, "RECID", "left_anti") for df in (got, want))
-        assert got.count() > 0
-    assert _rows(got) == _rows(want)
+    key = jobs.warehouse_key(t, proc_name)
+    got = streams.read_stream_table(spark, path, schema, key, tombstones).drop(wh.POSITION)
+    want = _rows(jobs.load_request(spark, sf001, proc_name, tombstones=tombstones))
+    assert _rows(got) == want
+
+    # The first file arrives once more: redeliveries change nothing.
+    shutil.copy(f"{src}/part-000.parquet", f"{src}/part-900.parquet")
+    streams.start_warehouse_stream(spark, sf001, proc_name, path, folders, source=src,
+                                   max_files_per_trigger=1, tombstones=tombstones)
+    again = streams.read_stream_table(spark, path, schema, key, tombstones).drop(wh.POSITION)
+    assert _rows(again) == want
 
 
 @pytest.mark.parametrize("table,binary", [("account_changes", False), ("collateral_changes", True)])
@@ -116,8 +118,9 @@ def test_calendar_is_reread_per_micro_batch(spark, sf001, scratch):
     src = f"{scratch}/src"
     table = os.path.join(sf001, "account_changes.parquet")
     _cut(table, src, 2, first=1)
-    folders = streams.StreamFolders(f"{scratch}/job")
+    folders, counted = streams.StreamFolders(f"{scratch}/job"), streams.StreamFolders(f"{scratch}/counts")
     streams.start_sink_stream(spark, base, src, "ACCOUNT", folders, max_files_per_trigger=1)
+    streams.start_count_stream(spark, base, counted, sources={"account_changes": src}, max_files_per_trigger=1)
     # Move every company's business day forward before the second micro-batch.
     cal = pq.read_table(os.path.join(base, "cob_calendar.parquet")).to_pydict()
     cal["TODAY"] = ["20261107"] * len(cal["TODAY"])
@@ -126,12 +129,16 @@ def test_calendar_is_reread_per_micro_batch(spark, sf001, scratch):
                    os.path.join(base, "cob_calendar.parquet"))
     _cut(table, src, 2)
     streams.start_sink_stream(spark, base, src, "ACCOUNT", folders, max_files_per_trigger=1)
+    streams.start_count_stream(spark, base, counted, sources={"account_changes": src}, max_files_per_trigger=1)
     out = spark.read.parquet(folders.output)
     dates = {(r.batch_id, str(r.BANKING_DATE)) for r in out.select("batch_id", "BANKING_DATE").distinct().collect()}
     first = {d for b, d in dates if b == 0}
     second = {d for b, d in dates if b == 1}
     assert first <= {"2026-11-05", "2026-11-06", "2026-11-04"}
     assert second and second <= {"2026-11-06", "2026-11-07"}
+    counts = streams.running_counts(spark, counted)
+    by_date = out.groupBy("BANKING_DATE", "COMMIT_ACTION").count()
+    assert _rows(counts.drop("TABLE_NAME")) == _rows(by_date)
 
 
 def test_stage_is_readable_as_a_stream_by_a_later_job(spark, sf001, scratch):
