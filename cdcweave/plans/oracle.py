@@ -129,3 +129,24 @@ PROCESSING_TIME = """
 SELECT POS, RECID, CURRENT_TS AS REP_TS, '2026-11-07 00:00:00.000000' AS CURRENT_TS,
        TIMESTAMP '2026-11-07 00:00:00' AS STREAM_TS
 FROM account_changes"""
+
+WAREHOUSE_RECONCILIATION = f"""
+SELECT coalesce(w.RECID, f.RECID), coalesce(w.BANKING_DATE, f.BANKING_DATE),
+       CASE WHEN w.RECID IS NULL THEN 'MISSING' WHEN f.RECID IS NULL THEN 'EXTRA' ELSE 'DIFFERENT' END,
+       w.COMMIT_SCN, w.COMMIT_TS, w.COMMIT_ACTION, f.COMMIT_SCN, f.COMMIT_TS, f.COMMIT_ACTION
+FROM account_warehouse w FULL JOIN ({KEYED_UPSERT}) f
+  ON w.RECID = f.RECID AND coalesce(w.BANKING_DATE, DATE '0001-01-01') = coalesce(f.BANKING_DATE, DATE '0001-01-01')
+WHERE w.RECID IS NULL OR f.RECID IS NULL
+   OR (w.COMMIT_SCN, w.COMMIT_TS, w.COMMIT_ACTION) IS DISTINCT FROM (f.COMMIT_SCN, f.COMMIT_TS, f.COMMIT_ACTION)"""
+
+CALENDAR_ROLLOVER_IMPACT = f"""
+WITH replayed AS (
+    SELECT c.*, {_BANKING_DATE} AS REPLAY_DATE FROM ({_ALL_FIRST}) c JOIN cob_calendar k ON c.LOOKUP_KEY = k.RECID),
+arrived AS (
+    SELECT c.*, {_BANKING_DATE} AS ARRIVAL_DATE
+    FROM replayed c JOIN cob_calendar_history k ON c.LOOKUP_KEY = k.RECID AND k.EFFECTIVE_TS = (
+        SELECT max(h.EFFECTIVE_TS) FROM cob_calendar_history h
+        WHERE h.RECID = c.LOOKUP_KEY AND h.EFFECTIVE_TS <= {_ts('c.CURRENT_TS')}))
+SELECT LOOKUP_KEY, ARRIVAL_DATE, REPLAY_DATE, count(*), count(DISTINCT ("TABLE", RECID)),
+       min({_scn('SCN')}), max({_scn('SCN')})
+FROM arrived WHERE ARRIVAL_DATE IS DISTINCT FROM REPLAY_DATE GROUP BY 1, 2, 3"""

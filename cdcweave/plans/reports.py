@@ -9,7 +9,7 @@ table in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdcweave.functions.convert import commit_scn, envelope_time, typed_cast
@@ -52,7 +52,8 @@ def _all_changes(t: Tables) -> DataFrame:
     return out
 
 
-def _deduped_all(t: Tables) -> DataFrame:
+def first_deliveries(t: Tables) -> DataFrame:
+    """Envelope columns of every change of the three tables, once each."""
     frames = [_envelope(dedupe_deliveries(_envelope(t.changes(name)))) for name in CHANGE_TABLES]
     out = frames[0]
     for f in frames[1:]:
@@ -136,7 +137,7 @@ def deleted_records_last_image(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_changes(spark: SparkSession, base_dir: str, split: HotKeySplit = DEFAULT_SPLIT) -> DataFrame:
     """Changes that arrived after a newer change (greater SCN) of the same record."""
     t = Tables(spark, base_dir)
-    changes = _deduped_all(t).select(
+    changes = first_deliveries(t).select(
         F.col("TABLE").alias("TABLE_NAME"), "POS", "RECID", "CURRENT_TS", "OP_TS",
         commit_scn(F.col("SCN")).alias("COMMIT_SCN"),
         envelope_time(F.col("CURRENT_TS")).alias("__sent"))
@@ -241,7 +242,7 @@ def replication_lag_percentiles(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def _dated_changes(t: Tables, deduped: bool) -> DataFrame:
-    changes = _deduped_all(t) if deduped else _all_changes(t)
+    changes = first_deliveries(t) if deduped else _all_changes(t)
     changes = changes.withColumn("COMMIT_SCN", commit_scn(F.col("SCN")))
     return with_banking_date(changes, t.calendar())
 
@@ -268,7 +269,7 @@ def hot_records_top_k(spark: SparkSession, base_dir: str, k: int = TOP_K) -> Dat
     Counts are combined map-side; each of ``TOP_K_BUCKETS`` hash buckets per
     table keeps only its own top k before the per-table ranking.
     """
-    counts = (_deduped_all(Tables(spark, base_dir))
+    counts = (first_deliveries(Tables(spark, base_dir))
               .groupBy(F.col("TABLE").alias("TABLE_NAME"), "RECID")
               .agg(F.count(F.lit(1)).alias("CHANGES")))
     rank_order = [F.col("CHANGES").desc(), F.col("RECID").asc()]
@@ -285,7 +286,7 @@ def hot_records_top_k(spark: SparkSession, base_dir: str, k: int = TOP_K) -> Dat
 
 def transaction_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size, records, deletes and time range of each source transaction."""
-    changes = _deduped_all(Tables(spark, base_dir))
+    changes = first_deliveries(Tables(spark, base_dir))
     return (changes.groupBy(F.col("TABLE").alias("TABLE_NAME"), "XID")
                    .agg(F.min(commit_scn(F.col("SCN"))).alias("COMMIT_SCN"),
                         F.count(F.lit(1)).alias("CHANGES"),
@@ -347,6 +348,11 @@ def collateral_value_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.sum(F.col("EXECUTION_VALUE").cast("double")).alias("TOTAL_EXECUTION")))
 
 
+def inputter_user(record: Column) -> Column:
+    """The user named by a decoded record's first INPUTTER value."""
+    return F.try_element_at(F.split(dec.first_cell(record["INPUTTER"]), "_"), F.lit(2))
+
+
 def inputter_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changes entered per user in account and credit-interest records."""
     t = Tables(spark, base_dir)
@@ -354,12 +360,11 @@ def inputter_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     for table in (ACCOUNT, CREDIT):
         dictionary = t.table_dictionary(table)
         decoded = decode_record(dedupe_deliveries(t.changes(table)), dictionary, False)
-        user = F.try_element_at(F.split(dec.first_cell(F.col(REC)["INPUTTER"]), "_"), F.lit(2))
         # Changes without a user yield no row; exploding the non-null users,
         # rather than filtering on them, keeps the payload parsed once.
         frames.append(decoded.select(F.col("TABLE").alias("TABLE_NAME"), "RECID",
                                      commit_scn(F.col("SCN")).alias("COMMIT_SCN"),
-                                     F.explode(F.array_compact(F.array(user))).alias("INPUTTER_USER")))
+                                     F.explode(F.array_compact(F.array(inputter_user(F.col(REC))))).alias("INPUTTER_USER")))
     rows = frames[0].unionByName(frames[1])
     return (rows.groupBy("TABLE_NAME", "INPUTTER_USER")
                 .agg(F.count(F.lit(1)).alias("CHANGES"), F.countDistinct("RECID").alias("RECORDS"),

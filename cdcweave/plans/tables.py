@@ -40,8 +40,9 @@ class Tables:
         return catalog.read_calendar(self.spark, self.base_dir)
 
     def dictionary(self, schema_name: str) -> catalog.Dictionary:
-        return self._dictionaries.setdefault(
-            schema_name, catalog.load_dictionary(self.spark, self.base_dir, schema_name))
+        if schema_name not in self._dictionaries:
+            self._dictionaries[schema_name] = catalog.load_dictionary(self.spark, self.base_dir, schema_name)
+        return self._dictionaries[schema_name]
 
     def table_dictionary(self, table: str) -> catalog.Dictionary:
         return self.dictionary(CHANGE_TABLES[table][0])
