@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cdcweave.plans import jobs, reports
+from cdcweave.plans import audits, jobs, reports
 
 
 def _plan(df) -> str:
@@ -39,6 +39,6 @@ def test_latest_version_is_an_aggregation_not_a_window(spark, sf001):
 
 @pytest.mark.parametrize("job,tables", [(reports.field_fill_rates, 1), (reports.inputter_activity, 2),
                                         (reports.unknown_payload_fields, 2),
-                                        (reports.current_account_state, 1)])
+                                        (reports.current_account_state, 1), (audits.record_field_changes, 2)])
 def test_reports_parse_each_payload_once(spark, sf001, job, tables):
     assert _plan(job(spark, sf001)).count("from_xml(") == tables
