@@ -1,7 +1,7 @@
 """Benchmark items that leaked into documents, with other numbers, names or units too.
 
 Texts become templates: numbers, units and names turn into typed placeholders.
-Windows of template words are joined by their hash. Where they match, the
+Windows of words and of template words are joined by their hash. Where templates match, the
 values behind the placeholders must correspond one to one, so a question with
 new numbers is found, and text that merely has the same shape is not.
 """
@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcweave.llm.batches import column_chunks, read_table
@@ -33,15 +33,18 @@ UNITS = frozenset("mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s sec min
 WORD, CAPITAL, NUMBER, STOP = range(4)
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = (np.uint64(xxhash.xxh64_intdigest(kind)) for kind in ("number", "unit", "name"))
 STEP = np.uint64(0x9E3779B97F4A7C15)
+EXACT, TEMPLATE = range(2)          # how a window was read
+PLACE_MASK = np.uint64((1 << 26) - 1)   # part of a hash that is its place among the wanted bits
 
-WINDOWS = "id long, size int, windows array<struct<hash:long,place:int,slots:array<long>>>"
+WINDOWS = "id long, size int, windows array<struct<hash:long,place:int,level:byte,plain:boolean,slots:array<long>>>"
 
 
 class TemplateReader:
-    """Turns texts into windows of template words."""
+    """Turns texts into windows of template words; with ``wanted`` bits, only windows whose bit is set."""
 
-    def __init__(self, sizes: list[int]) -> None:
+    def __init__(self, sizes: list[int], wanted: np.ndarray | None = None) -> None:
         self._sizes = sizes
+        self._wanted = wanted
         self._at: dict[str, int] = {}
         self._codes = np.zeros(KEPT_WORDS, np.uint64)
         self._kinds = np.zeros(KEPT_WORDS, np.int8)
@@ -76,41 +79,67 @@ class TemplateReader:
         places = np.fromiter(map(at.__getitem__, tokens), np.int64, len(tokens))
         return self._codes[places], self._kinds[places], self._units[places]
 
-    def windows(self, text: str) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """By size: hashes, places, and the slot values with the number of them in each window."""
+    def windows(self, text: str) -> list[tuple[int, np.ndarray, ...]]:
+        """By size: hashes, places, levels, whether mostly plain, and the slot values with their number in each window.
+
+        Each window stands once with its exact words. One with placeholders,
+        at most half of its words, also stands as a template.
+        """
         template, codes, slots = self.template(text)
         found = []
         for size in self._sizes:
-            count = len(template) - size + 1
+            count = len(codes) - size + 1
             if count < 1:
                 continue
-            hashes = np.full(count, size, np.uint64)
-            for k in range(size):
-                hashes = (hashes ^ template[k:k + count]) * STEP
-                hashes ^= hashes >> np.uint64(31)
-            before = np.concatenate([[0], np.cumsum(slots)])
-            filled = before[size:] - before[:count]
-            places = np.flatnonzero(filled <= size * (1 - MIN_PLAIN))
-            filled, first = filled[places], before[places]
-            values = codes[slots]
-            ends = np.cumsum(filled)
-            inside = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - filled, filled)
-            found.append((size, hashes[places], places, values[np.repeat(first, filled) + inside], filled))
+            most = size * (1 - MIN_PLAIN)
+            plain = _inside(slots, size) <= most
+            rows = [self._read(codes, np.zeros(len(codes), bool), size, np.arange(count), EXACT)]
+            filled = _inside(slots, size)
+            rows.append(self._read(template, slots, size, np.flatnonzero((filled > 0) & (filled <= most)), TEMPLATE, codes))
+            hashes, places, levels, values, filled = map(np.concatenate, zip(*rows))
+            if len(places):
+                found.append((size, hashes, places, levels, plain[places], values, filled))
         return found
 
-
-def _windows_task(sizes: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def _read(self, template: np.ndarray, slots: np.ndarray, size: int, places: np.ndarray, level: int,
+              codes: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """Hashes, places, levels, slot values and their numbers of the windows at these places."""
+        hashes = np.full(len(places), size, np.uint64)
+        for k in range(size):
+            hashes = (hashes ^ template[places + k]) * STEP
+            hashes ^= hashes >> np.uint64(31)
+        if self._wanted is not None:
+            kept = (self._wanted[(hashes & PLACE_MASK) >> np.uint64(6)] >> (hashes & np.uint64(63))) & np.uint64(1) > 0
+            hashes, places = hashes[kept], places[kept]
+        levels = np.full(len(places), level, np.int8)
+        if level == EXACT:
+            return hashes, places, levels, np.empty(0, np.uint64), np.zeros(len(places), np.int64)
+        before = np.concatenate([[0], np.cumsum(slots)])
+        first, filled = before[places], before[places + size] - before[places]
+        ends = np.cumsum(filled)
+        inside = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - filled, filled)
+        return hashes, places, levels, codes[slots][np.repeat(first, filled) + inside], filled
+
+
+def _inside(marks: np.ndarray, size: int) -> np.ndarray:
+    """How many words of each window are marked."""
+    before = np.concatenate([[0], np.cumsum(marks)])
+    return before[size:] - before[:-size]
+
+
+def _windows_task(sizes: list[int], wanted: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = TemplateReader(sizes)
+        reader = TemplateReader(sizes, wanted)
         for ids, texts in column_chunks(batches):
             rows = [(i, *found) for i, text in zip(ids, texts) for found in reader.windows(text)]
             if not rows:
                 continue
-            row_ids, row_sizes, hashes, places, values, filled = zip(*rows)
+            row_ids, row_sizes, hashes, places, levels, plain, values, filled = zip(*rows)
             slots = pa.ListArray.from_arrays(_offsets(np.concatenate(filled)), pa.array(np.concatenate(values).view(np.int64)))
             windows = pa.StructArray.from_arrays(
-                [pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(places).astype(np.int32)), slots],
-                ["hash", "place", "slots"])
+                [pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(places).astype(np.int32)),
+                 pa.array(np.concatenate(levels)), pa.array(np.concatenate(plain)), slots],
+                ["hash", "place", "level", "plain", "slots"])
             yield pa.record_batch({
                 "id": pa.array(row_ids, pa.int64()), "size": pa.array(row_sizes, pa.int32()),
                 "windows": pa.ListArray.from_arrays(_offsets([len(h) for h in hashes]), windows)})
@@ -121,21 +150,38 @@ def _offsets(lengths: np.ndarray | list[int]) -> pa.Array:
     return pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
 
 
-def _exploded(texts: DataFrame, key: str, sizes: list[int]) -> DataFrame:
-    """One row per window: ``<key>, size, hash, place, slots``."""
+def _exploded(texts: DataFrame, key: str, sizes: list[int], wanted: np.ndarray | None = None) -> DataFrame:
+    """One row per window and reading: ``<key>, size, hash, place, level, plain, slots``."""
     rows = texts.select(F.col(key).cast("long"), "text").where(F.col(key).isNotNull() & F.col("text").isNotNull())
-    return (rows.mapInArrow(_windows_task(sizes), WINDOWS)
+    return (rows.mapInArrow(_windows_task(sizes, wanted), WINDOWS)
             .select(F.col("id").alias(key), "size", F.inline("windows")))
 
 
+def _hash_bits(windows: DataFrame) -> np.ndarray:
+    """A bit for each hash, in 8 MB however many there are; windows without one cannot match."""
+    place = F.col("hash").bitwiseAND(F.lit(int(PLACE_MASK)))
+    rows = (windows.groupBy(F.shiftright(place, 6).alias("at"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow())
+    bits = np.zeros((int(PLACE_MASK) + 1) // 64, np.int64)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def _one_to_one(pairs: Column) -> Column:
+    return ((F.size(pairs) == F.size(F.array_distinct(pairs["item_slots"])))
+            & (F.size(pairs) == F.size(F.array_distinct(pairs["slots"]))))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
                min_share: float = MIN_SHARE) -> DataFrame:
     """``doc_id, item_id, share``: documents that hold at least that share of an item's windows.
 
-    An item of fewer words than a window is one window. Matches count where a
-    stretch of the document and the item correspond word by word and their
-    numbers, names and units do so one to one. Null texts and ids, and items
-    without plain words, match nothing.
+    An item of fewer words than a window is one window. Windows with the same
+    words always match. Others match where a stretch of the document and the
+    item correspond word by word and their numbers, names and units do so one
+    to one; windows that are mostly placeholders match by their exact words
+    only, and the share is also taken without them, whichever is higher. Null
+    texts and ids match nothing.
     """
     items = benchmark.select("item_id", "text").distinct()
     words = F.size(F.regexp_extract_all("text", F.lit(r"\p{L}+|\p{N}+(?:[.,]\p{N}+)*"), F.lit(0)))
@@ -144,18 +190,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     item_size = F.least(words, F.lit(window_words))
     wanted = (_exploded(items, "item_id", sizes)
               .join(items.select("item_id", item_size.alias("size")).distinct(), ["item_id", "size"])
-              .withColumnsRenamed({"place": "item_place", "slots": "item_slots"}))
-    totals = wanted.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
-    hits = _exploded(docs, "doc_id", sizes).join(wanted, ["size", "hash"])
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
+              .withColumnsRenamed({"place": "item_place", "level": "item_level", "slots": "item_slots"}))
+    totals = wanted.groupBy("item_id").agg(
+        F.countDistinct("item_place").alias("windows"),
+        F.countDistinct(F.when(F.col("plain"), F.col("item_place"))).alias("plain_windows"))
+    hits = _exploded(docs, "doc_id", sizes, _hash_bits(wanted)).drop("plain").join(wanted, ["size", "hash"])
+    level = F.greatest("level", "item_level")
+    window = F.struct("item_place", "plain")
+    pairs = F.when(level > EXACT, F.arrays_zip("item_slots", "slots"))
     stretches = (hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-                 .agg(F.collect_set("item_place").alias("places"), pairs.alias("pairs"))
-                 .where((F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
-                        & (F.size("pairs") == F.size(F.array_distinct("pairs.slots")))))
-    found = stretches.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"))
-    share = F.col("found") / F.col("windows")
-    return found.join(totals, "item_id").select("doc_id", "item_id", share.alias("share")).where(share >= min_share)
+                 .agg(F.collect_set(F.when(level == EXACT, window)).alias("exact"), F.collect_set(window).alias("all"),
+                      F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+                 .withColumn("places", F.when(_one_to_one(F.col("pairs")), F.col("all")).otherwise(F.col("exact"))))
+    found = (stretches.groupBy("doc_id", "item_id")
+             .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("found")))
+    plain_share = F.size(F.filter("found", lambda w: w["plain"])) / F.greatest("plain_windows", F.lit(1))
+    share = F.greatest(F.size("found") / F.col("windows"), plain_share)
+    return found.join(totals, "item_id").select("doc_id", "item_id", share.alias("share")).where(F.col("share") >= min_share)
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

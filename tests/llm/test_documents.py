@@ -168,6 +168,14 @@ def test_leaks_with_other_numbers_but_not_with_mixed_up_ones(spark):
     assert found == {(0, 1), (1, 1), (5, 3)}
 
 
+def test_verbatim_leaks_of_mostly_numbers_and_names(spark):
+    texts = ["What is 12 + 35 - 7?", "Solve 3x + 5 = 20.", "Who won the 1998 FIFA World Cup?",
+             "Add 12, 15, 18, 21, 24, 27, 30, 33, 36 and 39."]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = frame(spark, [f"It goes on. {text} Then it ends." for text in texts] + ["What is 13 + 36 - 8?"])
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(i, i) for i in range(4)}
+
+
 def test_token_totals_follow_signed_changes(spark, tmp_path):
     def counted(*rows):
         return spark.createDataFrame([(s, "en", "t", n) for s, n in rows], "source string, lang string, tokenizer string, n_tokens long")
