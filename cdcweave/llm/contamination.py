@@ -32,8 +32,12 @@ UNITS = frozenset("mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s sec min
                   "seconds metres meters kilometres kilometers miles feet inches litres liters grams kilograms".split())
 WORD, CAPITAL, NUMBER, STOP = range(4)
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = (np.uint64(xxhash.xxh64_intdigest(kind)) for kind in ("number", "unit", "name"))
+# Words that often begin a sentence and are no names, for benchmarks too small to have them in lower case.
+OPENERS = frozenset("a an the this that these those what who whom whose which when where why how is are was were do does "
+                    "did can could will would should has have had if in on at for from with of to and or but it he she "
+                    "they we you there find solve calculate compute name list give explain describe".split())
 STEP = np.uint64(0x9E3779B97F4A7C15)
-EXACT, TEMPLATE = range(2)          # how a window was read
+EXACT, TEMPLATE, NAMED = range(3)       # how a window was read: NAMED takes possible names for names
 PLACE_MASK = np.uint64((1 << 26) - 1)   # part of a hash that is its place among the wanted bits
 
 WINDOWS = "id long, size int, windows array<struct<hash:long,place:int,level:byte,plain:boolean,slots:array<long>>>"
@@ -42,30 +46,41 @@ WINDOWS = "id long, size int, windows array<struct<hash:long,place:int,level:byt
 class TemplateReader:
     """Turns texts into windows of template words; with ``wanted`` bits, only windows whose bit is set."""
 
-    def __init__(self, sizes: list[int], wanted: np.ndarray | None = None) -> None:
+    def __init__(self, sizes: list[int], common_words: frozenset[str], wanted: np.ndarray | None = None) -> None:
         self._sizes = sizes
+        self._common_words = common_words
         self._wanted = wanted
         self._at: dict[str, int] = {}
         self._codes = np.zeros(KEPT_WORDS, np.uint64)
         self._kinds = np.zeros(KEPT_WORDS, np.int8)
         self._units = np.zeros(KEPT_WORDS, bool)
+        self._common = np.zeros(KEPT_WORDS, bool)
 
-    def template(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word its template code, its own code, and whether it fills a slot."""
+    def read(self, text: str) -> tuple[np.ndarray, ...]:
+        """For each word its template code, its own code, whether it fills a slot, and two marks of possible names.
+
+        A capital letter at a possible sentence start may be a name's or not,
+        and so may that of a word known in lower case, as in a quotation. The
+        first mark is for words not known in lower case, the second for others.
+        """
         tokens = TOKENS.findall(text)
         parts = [self._look_up(tokens[i:i + 50_000]) for i in range(0, len(tokens), 50_000)]
         if not parts:
-            return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, bool)
-        codes, kinds, units = map(np.concatenate, zip(*parts))
+            return np.empty(0, np.uint64), np.empty(0, np.uint64), *(np.empty(0, bool) for _ in range(3))
+        codes, kinds, units, common = map(np.concatenate, zip(*parts))
         before = np.concatenate([[STOP], kinds[:-1]])
         number = kinds == NUMBER
         unit = units & (before == NUMBER)
-        name = (kinds == CAPITAL) & (before != STOP) & ~unit
+        capital = (kinds == CAPITAL) & ~unit
+        start, inner = capital & (before == STOP), capital & (before != STOP)
+        name = inner & ~common
+        # "What" or "The" at a start is no name, unless the text has it with a capital inside a sentence too.
+        either = (inner | (start & np.isin(codes, codes[inner]))) & common
         template = np.select([number, unit, name], [NUMBER_SLOT, UNIT_SLOT, NAME_SLOT], codes)
         words = kinds != STOP
-        return template[words], codes[words], (number | unit | name)[words]
+        return template[words], codes[words], (number | unit | name)[words], (start & ~common)[words], either[words]
 
-    def _look_up(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _look_up(self, tokens: list[str]) -> tuple[np.ndarray, ...]:
         at = self._at
         if len(at) + len(tokens) > KEPT_WORDS:
             at.clear()
@@ -75,34 +90,41 @@ class TemplateReader:
             self._kinds[place] = (NUMBER if token[0].isdigit() else STOP if not token[0].isalpha()
                                   else CAPITAL if token[0].isupper() else WORD)
             self._units[place] = low in UNITS
+            self._common[place] = low in self._common_words
             at[token] = place
         places = np.fromiter(map(at.__getitem__, tokens), np.int64, len(tokens))
-        return self._codes[places], self._kinds[places], self._units[places]
+        return self._codes[places], self._kinds[places], self._units[places], self._common[places]
 
     def windows(self, text: str) -> list[tuple[int, np.ndarray, ...]]:
         """By size: hashes, places, levels, whether mostly plain, and the slot values with their number in each window.
 
         Each window stands once with its exact words. One with placeholders,
-        at most half of its words, also stands as a template.
+        at most half of its words, also stands as a template, and again with
+        each mark's words, and those of both, read as names.
         """
-        template, codes, slots = self.template(text)
+        template, codes, slots, rare, common = self.read(text)
         found = []
         for size in self._sizes:
             count = len(codes) - size + 1
             if count < 1:
                 continue
             most = size * (1 - MIN_PLAIN)
-            plain = _inside(slots, size) <= most
-            rows = [self._read(codes, np.zeros(len(codes), bool), size, np.arange(count), EXACT)]
-            filled = _inside(slots, size)
-            rows.append(self._read(template, slots, size, np.flatnonzero((filled > 0) & (filled <= most)), TEMPLATE, codes))
+            filled, rares, commons = (_inside(marks, size) for marks in (slots, rare, common))
+            plain = filled <= most
+            rows = [self._read(codes, slots, size, np.arange(count), EXACT, codes),
+                    self._read(template, slots, size, np.flatnonzero((filled > 0) & plain), TEMPLATE, codes)]
+            for names, more, here in ((rare, rares, rares > 0), (common, commons, commons > 0),
+                                      (rare | common, rares + commons, (rares > 0) & (commons > 0))):
+                at = np.flatnonzero(here & (filled + more <= most))
+                if len(at):
+                    rows.append(self._read(np.where(names, NAME_SLOT, template), slots | names, size, at, NAMED, codes))
             hashes, places, levels, values, filled = map(np.concatenate, zip(*rows))
             if len(places):
                 found.append((size, hashes, places, levels, plain[places], values, filled))
         return found
 
     def _read(self, template: np.ndarray, slots: np.ndarray, size: int, places: np.ndarray, level: int,
-              codes: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+              codes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Hashes, places, levels, slot values and their numbers of the windows at these places."""
         hashes = np.full(len(places), size, np.uint64)
         for k in range(size):
@@ -127,9 +149,10 @@ def _inside(marks: np.ndarray, size: int) -> np.ndarray:
     return before[size:] - before[:-size]
 
 
-def _windows_task(sizes: list[int], wanted: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _windows_task(sizes: list[int], common_words: frozenset[str],
+                  wanted: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = TemplateReader(sizes, wanted)
+        reader = TemplateReader(sizes, common_words, wanted)
         for ids, texts in column_chunks(batches):
             rows = [(i, *found) for i, text in zip(ids, texts) for found in reader.windows(text)]
             if not rows:
@@ -150,13 +173,23 @@ def _offsets(lengths: np.ndarray | list[int]) -> pa.Array:
     return pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
 
 
-def _exploded(texts: DataFrame, key: str, sizes: list[int], wanted: np.ndarray | None = None) -> DataFrame:
+def _exploded(texts: DataFrame, key: str, sizes: list[int], common_words: frozenset[str],
+              wanted: np.ndarray | None = None) -> DataFrame:
     """One row per window and reading: ``<key>, size, hash, place, level, plain, slots``."""
     rows = texts.select(F.col(key).cast("long"), "text").where(F.col(key).isNotNull() & F.col("text").isNotNull())
-    return (rows.mapInArrow(_windows_task(sizes, wanted), WINDOWS)
+    return (rows.mapInArrow(_windows_task(sizes, common_words, wanted), WINDOWS)
             .select(F.col("id").alias(key), "size", F.inline("windows")))
 
 
+def _common_words(items: DataFrame) -> frozenset[str]:
+    """Words that the items have both with a capital letter and without, and the usual openers."""
+    word = F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}+"), F.lit(0)))
+    small = F.col("word") == F.lower("word")
+    both = (items.select(word.alias("word")).groupBy(F.lower("word").alias("low"))
+            .agg(F.bool_or(small).alias("small"), F.bool_or(~small).alias("capital")).where("small and capital"))
+    return OPENERS.union(row.low for row in both.select("low").collect())
+
+
 def _hash_bits(windows: DataFrame) -> np.ndarray:
     """A bit for each hash, in 8 MB however many there are; windows without one cannot match."""
     place = F.col("hash").bitwiseAND(F.lit(int(PLACE_MASK)))
@@ -179,7 +212,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     An item of fewer words than a window is one window. Windows with the same
     words always match. Others match where a stretch of the document and the
     item correspond word by word and their numbers, names and units do so one
-    to one; windows that are mostly placeholders match by their exact words
+    to one. A capital letter that may but need not be a name's is read both
+    ways. Windows that are mostly placeholders match by their exact words
     only, and the share is also taken without them, whichever is higher. Null
     texts and ids match nothing.
     """
@@ -188,20 +222,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     short = items.select(words.alias("n")).where(F.col("n").between(1, window_words - 1)).distinct().collect()
     sizes = sorted({window_words, *(row.n for row in short)})
     item_size = F.least(words, F.lit(window_words))
-    wanted = (_exploded(items, "item_id", sizes)
+    common_words = _common_words(items)
+    wanted = (_exploded(items, "item_id", sizes, common_words)
               .join(items.select("item_id", item_size.alias("size")).distinct(), ["item_id", "size"])
               .withColumnsRenamed({"place": "item_place", "level": "item_level", "slots": "item_slots"}))
     totals = wanted.groupBy("item_id").agg(
         F.countDistinct("item_place").alias("windows"),
         F.countDistinct(F.when(F.col("plain"), F.col("item_place"))).alias("plain_windows"))
-    hits = _exploded(docs, "doc_id", sizes, _hash_bits(wanted)).drop("plain").join(wanted, ["size", "hash"])
+    hits = _exploded(docs, "doc_id", sizes, common_words, _hash_bits(wanted)).drop("plain").join(wanted, ["size", "hash"])
     level = F.greatest("level", "item_level")
     window = F.struct("item_place", "plain")
-    pairs = F.when(level > EXACT, F.arrays_zip("item_slots", "slots"))
+    pairs = F.arrays_zip("item_slots", "slots")
+
+    def up_to(highest: int) -> list[Column]:
+        return [F.collect_set(F.when(level <= highest, window)).alias(f"places_{highest}"),
+                F.array_distinct(F.flatten(F.collect_set(F.when(level <= highest, pairs)))).alias(f"pairs_{highest}")]
+
     stretches = (hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-                 .agg(F.collect_set(F.when(level == EXACT, window)).alias("exact"), F.collect_set(window).alias("all"),
-                      F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-                 .withColumn("places", F.when(_one_to_one(F.col("pairs")), F.col("all")).otherwise(F.col("exact"))))
+                 .agg(*up_to(NAMED), *up_to(TEMPLATE), *up_to(EXACT))
+                 .withColumn("places", F.when(_one_to_one(F.col(f"pairs_{NAMED}")), F.col(f"places_{NAMED}"))
+                             .when(_one_to_one(F.col(f"pairs_{TEMPLATE}")), F.col(f"places_{TEMPLATE}"))
+                             .otherwise(F.col(f"places_{EXACT}"))))
     found = (stretches.groupBy("doc_id", "item_id")
              .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("found")))
     plain_share = F.size(F.filter("found", lambda w: w["plain"])) / F.greatest("plain_windows", F.lit(1))

@@ -176,6 +176,15 @@ def test_verbatim_leaks_of_mostly_numbers_and_names(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(i, i) for i in range(4)}
 
 
+def test_leaks_with_names_at_sentence_starts(spark):
+    problem = ("Tom has 5 apples and buys 7 more. Tom then gives 4 apples to Anna. "
+               "How many apples does Tom have left?")
+    question = "What is the boiling point of water?"
+    items = spark.createDataFrame([(1, problem), (2, question), (3, "What is the capital of France?")], "item_id long, text string")
+    docs = frame(spark, [problem.replace("Tom", "Ben"), f'He asked, "{question}"', "Paris is the capital of Italy."])
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(0, 1), (1, 2)}
+
+
 def test_token_totals_follow_signed_changes(spark, tmp_path):
     def counted(*rows):
         return spark.createDataFrame([(s, "en", "t", n) for s, n in rows], "source string, lang string, tokenizer string, n_tokens long")
