@@ -21,6 +21,7 @@ from cdcweave.llm.batches import column_chunks, read_table
 
 WINDOW_WORDS = 8
 MIN_SHARE = 0.5         # of an item's windows that a document must have
+MIN_RUN = 50            # matching words in a row that are enough, however long the item is
 MIN_PLAIN = 0.5         # of a window's words that are no placeholders
 KEPT_WORDS = 400_000    # words whose codes a task remembers before it starts afresh
 
@@ -205,10 +206,24 @@ def _one_to_one(pairs: Column) -> Column:
             & (F.size(pairs) == F.size(F.array_distinct(pairs["slots"]))))
 
 
+def _longest_run(places: Column) -> Column:
+    """How many windows of an item follow each other without a gap."""
+    def step(state: Column, place: Column) -> Column:
+        run = F.when(place == state["last"] + 1, state["run"] + 1).otherwise(F.lit(1))
+        return F.struct(place.alias("last"), run.alias("run"), F.greatest(state["best"], run).alias("best"))
+
+    return F.aggregate(F.array_sort(F.array_distinct(places)),
+                       F.struct(F.lit(-2).alias("last"), F.lit(0).alias("run"), F.lit(0).alias("best")),
+                       step, lambda state: state["best"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
-               min_share: float = MIN_SHARE) -> DataFrame:
+               min_share: float = MIN_SHARE, min_run: int = MIN_RUN) -> DataFrame:
     """``doc_id, item_id, share``: documents that hold at least that share of an item's windows.
 
+    Documents with ``min_run`` matching words in a row are returned too,
+    whatever share of the item that is.
+
     An item of fewer words than a window is one window. Windows with the same
     words always match. Others match where a stretch of the document and the
     item correspond word by word and their numbers, names and units do so one
@@ -244,10 +259,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
                              .when(_one_to_one(F.col(f"pairs_{TEMPLATE}")), F.col(f"places_{TEMPLATE}"))
                              .otherwise(F.col(f"places_{EXACT}"))))
     found = (stretches.groupBy("doc_id", "item_id")
-             .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("found")))
+             .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("found"),
+                  F.max(_longest_run(F.col("places.item_place"))).alias("run")))
     plain_share = F.size(F.filter("found", lambda w: w["plain"])) / F.greatest("plain_windows", F.lit(1))
     share = F.greatest(F.size("found") / F.col("windows"), plain_share)
-    return found.join(totals, "item_id").select("doc_id", "item_id", share.alias("share")).where(F.col("share") >= min_share)
+    return (found.join(totals, "item_id").where((share >= min_share) | (F.col("run") + window_words - 1 >= min_run))
+            .select("doc_id", "item_id", share.alias("share")))
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

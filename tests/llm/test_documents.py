@@ -185,6 +185,13 @@ def test_leaks_with_names_at_sentence_starts(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(0, 1), (1, 2)}
 
 
+def test_a_long_quotation_of_a_longer_item_is_a_leak(spark):
+    words = [f"{a}{b}" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = frame(spark, ["So: " + " ".join(words[100:250]), " ".join(words[100:130]) + " or " + " ".join(words[140:170])])
+    assert [(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()] == [(0, 1)]
+
+
 def test_token_totals_follow_signed_changes(spark, tmp_path):
     def counted(*rows):
         return spark.createDataFrame([(s, "en", "t", n) for s, n in rows], "source string, lang string, tokenizer string, n_tokens long")
