@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cdcweave.llm.batches import read_table
 
-SCOPE = 200  # code points around a part in which its complement counts
+SCOPE = 200  # code points between a part and its complement, at most
 
 
 @dataclass(frozen=True)
@@ -87,8 +87,8 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     Returns ``doc_id, found``, one row per input row, with ``found`` an array
     of (start, kind position in KINDS, end) in that order. A part's interval,
-    widened by ``scope``, is joined with the parts of the same text that start
-    in it; a weak part stays if one of them has another role. A null or empty
+    widened by ``scope``, is joined with the parts of the same text that it
+    touches; a weak part stays if one of them has another role. A null or empty
     text has an empty array. Repeated rows are scanned on their own.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -99,11 +99,18 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     def is_kind(positions: list[int]) -> Column:
         return F.col("part.kind").isin(positions)
 
-    near = Window.partitionBy("row").orderBy(F.col("part.start")).rangeBetween(-scope, scope)
-    has = {role: F.max(is_kind([i for i, k in enumerate(KINDS) if k.role == role])).over(near) for role in roles}
+    start, end = F.col("part.start"), F.col("part.end")
+    text_parts = Window.partitionBy("row")
+    # Both frames only grow from row to row, so a text of many parts is gone through once each way.
+    so_far = text_parts.orderBy(start).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    still_to_come = text_parts.orderBy(start.desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    of_role = {role: is_kind([i for i, k in enumerate(KINDS) if k.role == role]) for role in roles}
+    parts = parts.select("*", *[F.max(F.when(of_role[role], end)).over(so_far).alias(f"{role}_before") for role in roles],
+                         *[F.min(F.when(of_role[role], start)).over(still_to_come).alias(f"{role}_after") for role in roles])
+    has = {role: F.coalesce(F.col(f"{role}_before") >= start - scope, F.lit(False))
+           | F.coalesce(F.col(f"{role}_after") <= end + scope, F.lit(False)) for role in roles}
     linked = reduce(lambda a, b: a | b, (
-        is_kind([i for i, k in enumerate(KINDS) if k.role == role]) & has[other]
-        for role in roles for other in roles if role != other))
+        of_role[role] & has[other] for role in roles for other in roles if role != other))
     strong = is_kind([i for i, k in enumerate(KINDS) if k.strong])
     return (parts.select("doc_id", "row", F.when(strong | linked, F.col("part")).alias("part"))
             .groupBy("row").agg(F.first("doc_id").alias("doc_id"),

@@ -147,6 +147,15 @@ def test_strong_secrets_match_brute_force_and_weak_ones_need_a_partner(spark):
     assert clean[6] == "https://example.org/x [secret]"
 
 
+def test_long_parts_are_linked_to_what_follows_them(spark):
+    # Made-up credentials.
+    token, key = "Zk3" + "aB7x" * 75, "Qw9" + "eR5t" * 9 + "Z"
+    link = "https://example.org/x?sign=" + "~b" * 200
+    texts = [f"{token} https://example.org/x", f"{link} {key}", token + " " * 201 + "https://example.org/x"]
+    found = {r.doc_id: [KINDS[s.kind].name for s in r.found] for r in find_secrets(frame(spark, texts)).collect()}
+    assert found == {0: ["random", "endpoint"], 1: ["endpoint", "random"], 2: []}
+
+
 def test_sketches_of_edited_texts(spark):
     texts = [t for t in corpus()]
     rows = {r.doc_id: r for r in edit_comparison(frame(spark, texts)).withColumn(
