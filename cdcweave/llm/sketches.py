@@ -2,9 +2,10 @@
 
 A sketch keeps every shingle hash below a fixed share of the hash range, so it
 grows with the text, sketches of parts merge into that of the whole, and texts
-of very different length can be compared by containment. It also keeps the
-smallest hash, so a short text has a fingerprint too. Only Spark's own
-functions run over the texts.
+of very different length can be compared by containment. It keeps at least the
+64 smallest hashes, so short texts have full fingerprints. Sketches are compared
+up to the hash that both are complete to. Only Spark's own functions run over
+the texts.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from cdcweave.llm.neighbours import next_ids
 
 SHINGLE_WORDS = 5
 KEPT_SHARE = 8  # one hash in so many is kept
+LEAST_KEPT = 64  # smallest hashes that are kept in any case
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -26,10 +28,30 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _highest(kept_share: int) -> int:
+    """The last hash within the share."""
+    return (1 << 64) // kept_share - (1 << 63) - 1
+
+
 def _kept(hashes: Column, kept_share: int) -> Column:
-    limit = (1 << 63) // kept_share
-    return F.array_sort(F.array_distinct(F.concat(
-        F.filter(hashes, lambda h: (h >= -limit) & (h < limit)), F.array(F.array_min(hashes)))))
+    return _once(F.array_distinct(hashes), lambda each: _once(
+        F.filter(each, lambda h: h <= _highest(kept_share)), lambda low: F.when(
+            F.size(low) >= LEAST_KEPT, F.sort_array(low)).otherwise(F.slice(F.sort_array(each), 1, LEAST_KEPT))))
+
+
+def _complete_to(kept: Column, kept_share: int) -> Column:
+    """The hash up to which the sketch has all of its text's hashes."""
+    return F.when(F.size(kept) < LEAST_KEPT, F.lit((1 << 63) - 1)).otherwise(
+        F.greatest(F.array_max(kept), F.lit(_highest(kept_share))))
+
+
+def _comparable(left: Column, right: Column, kept_share: int, use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` of both sketches, each up to the hash that both are complete to."""
+    def cut(limit: Column) -> Column:
+        both = F.struct(F.filter(left, lambda h: h <= limit).alias("left"), F.filter(right, lambda h: h <= limit).alias("right"))
+        return _once(both, lambda b: use(b["left"], b["right"]))
+
+    return _once(F.least(_complete_to(left, kept_share), _complete_to(right, kept_share)), cut)
 
 
 def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, kept_share: int = KEPT_SHARE) -> Column:
@@ -51,20 +73,26 @@ def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, kept_share: int = K
 
 def merged(left: Column, right: Column, kept_share: int = KEPT_SHARE) -> Column:
     """Sketch of two texts' shingles taken together."""
-    return _once(F.array_union(left, right), lambda both: F.when(F.size(both) == 0, both).otherwise(
-        _kept(both, kept_share)))
+    return _comparable(left, right, kept_share, lambda a, b: _kept(F.array_union(a, b), kept_share))
+
 
+def likeness(left: Column, right: Column, kept_share: int = KEPT_SHARE) -> Column:
+    """Shared part of the hashes of either; 1 if both texts have no words."""
+    def shared(a: Column, b: Column) -> Column:
+        union = F.size(F.array_union(a, b))
+        return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.greatest(union, F.lit(1)))
 
-def likeness(left: Column, right: Column) -> Column:
-    """Shared part of all hashes kept by either; 1 if both texts have no words."""
-    union = F.size(F.array_union(left, right))
-    return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(left, right)) / F.greatest(union, F.lit(1)))
+    return _comparable(left, right, kept_share, shared)
 
 
-def containment(part: Column, whole: Column) -> Column:
-    """Share of the first text's hashes that the second has; 1 if the first has no words."""
-    return F.when(F.size(part) == 0, 1.0).otherwise(
-        F.size(F.array_intersect(part, whole)) / F.greatest(F.size(part), F.lit(1)))
+def containment(part: Column, whole: Column, kept_share: int = KEPT_SHARE) -> Column:
+    """Share of the first text's hashes that the second has; 1 if the first has no words.
+
+    Null if none of a short first text's hashes can be looked up in the sketch
+    of a long second one.
+    """
+    return F.when(F.size(part) == 0, 1.0).otherwise(_comparable(part, whole, kept_share, lambda a, b: F.when(
+        F.size(a) > 0, F.size(F.array_intersect(a, b)) / F.greatest(F.size(a), F.lit(1)))))
 
 
 def digits(kept: Column) -> Column:

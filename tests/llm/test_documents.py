@@ -20,7 +20,7 @@ from cdcweave.llm.passages import remove_repeated_passages
 from cdcweave.llm.phrases import remove_repeated_phrases
 from cdcweave.llm.secrets import KINDS, find_secrets, redact_secrets
 from cdcweave.llm.simhash import near_duplicates, simhash
-from cdcweave.llm.sketches import edit_comparison, likeness
+from cdcweave.llm.sketches import edit_comparison, likeness, sketch
 from cdcweave.llm.token_totals import TokenTotals, signed_changes
 from cdcweave.llm.toxicity import fit_examples, score_toxicity
 
@@ -168,6 +168,17 @@ def test_sketches_of_edited_texts(spark):
     assert rows[10].kept == rows[len(texts) - 4].kept and rows[0].kept == []
 
 
+def test_short_texts_have_their_true_likeness(spark):
+    pick = random.Random(5)
+    pairs = []
+    for i in range(60):
+        words = [f"w{pick.randrange(10**6)}" for _ in range(20 if i < 50 else 3000)]
+        pairs.append((" ".join(words), " ".join([*words[:len(words) // 2], "other", *words[len(words) // 2 + 1:]])))
+    table = spark.createDataFrame(pairs, "a string, b string").select(sketch(F.col("a")).alias("a"), sketch(F.col("b")).alias("b"))
+    found = [r.near for r in table.select(likeness(F.col("a"), F.col("b")).alias("near")).collect()]
+    assert all(abs(near - 11 / 21) < 1e-9 for near in found[:50]) and min(found[50:]) > 0.95
+
+
 def test_leaks_with_other_numbers_but_not_with_mixed_up_ones(spark):
     item = "A train leaves the station at 40 km per hour and another follows at 60 km per hour after 40 minutes have gone by"
     items = spark.createDataFrame([(1, item), (2, None), (3, "what is gravity"), (None, item)], "item_id long, text string")
