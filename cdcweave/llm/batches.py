@@ -30,3 +30,22 @@ def column_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = 4_000_000,
         step = max(1, min(max_rows, rows * max_bytes // max(1, batch.nbytes)))
         for start in range(0, rows, step):
             yield [column.to_pylist() for column in batch.slice(start, step).columns]
+
+
+def draw_by_value(rows: DataFrame, column: str, sample_rows: int, seed: int) -> DataFrame:
+    """About ``sample_rows`` of the rows, as evenly over the column's values as their numbers allow.
+
+    Rare values are taken whole, and the others share what is left. Rows are
+    picked by a hash of doc_id.
+    """
+    counts = sorted((row["count"], row[column]) for row in rows.groupBy(column).count().collect())
+    left, rates = sample_rows, []
+    for place, (count, value) in enumerate(counts):
+        taken = min(count, left / (len(counts) - place))
+        left -= taken
+        rates.append((value, taken / count))
+    if not rates:
+        return rows
+    wanted = rows.sparkSession.createDataFrame(rates, f"drawn_value {rows.schema[column].dataType.simpleString()}, rate double")
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    return rows.join(F.broadcast(wanted), (F.col(column) == F.col("drawn_value")) & (draw < F.col("rate")), "left_semi")

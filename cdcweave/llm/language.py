@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cdcweave.llm.batches import column_chunks, doc_texts, read_table
+from cdcweave.llm.batches import column_chunks, doc_texts, draw_by_value, read_table
 
 SAMPLE_ROWS = 6_000       # labelled texts that the model is fitted on, about
 WORDS_PER_LANGUAGE = 20_000
@@ -105,13 +105,11 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS,
     """Fit on about ``sample_rows`` of the rows that have ``text`` and ``lang``.
 
     Spark counts the words of the sample and returns the most frequent ones of
-    each language, so what the driver holds doesn't grow with the table. Rows
-    are picked by a hash of doc_id.
+    each language, so what the driver holds doesn't grow with the table. Rare
+    languages are taken whole, so they are learned from large tables too.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    rows = known.count()
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(max(1, rows)))
-    words = (known.where(draw < sample_rows)
+    words = (draw_by_value(known, "lang", sample_rows, seed=7)
              .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
              .groupBy("lang", "word").agg(F.count("*").alias("n")))
     top = Window.partitionBy("lang").orderBy(F.desc("n"), "word")

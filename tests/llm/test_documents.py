@@ -243,3 +243,12 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     scores = {r.doc_id: r for r in score_toxicity(table.union(odd.withColumn("lang", F.lit(None))), fit_examples(table, marks)).collect()}
     assert all((scores[i].score >= 0.5) == (i % 7 == 0) for i in range(200, 300))
     assert scores[900].score < 0.5 and len(scores[300 - 1].evidence) == 15
+
+
+def test_a_rare_language_is_learned_from_a_large_table(spark):
+    docs = [(i, "talo on suuri" if i % 500 == 0 else "the house is big" if i % 2 else "das haus ist gross",
+             "fi" if i % 500 == 0 else "en" if i % 2 else "de") for i in range(3000)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    model = fit_languages(table, sample_rows=60)
+    assert {r.lang_pred for r in predict_languages(table.where("lang = 'fi'"), model).collect()} == {"fi"}
+    assert model.languages == ["de", "en", "fi"]
