@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def column_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = 4_000_000,
             yield [column.to_pylist() for column in batch.slice(start, step).columns]
 
 
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of lists of equal length, as one row each."""
+    return pc.list_flatten(column).to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
 def draw_by_value(rows: DataFrame, column: str, sample_rows: int, seed: int) -> DataFrame:
     """About ``sample_rows`` of the rows, as evenly over the column's values as their numbers allow.
 
