@@ -23,10 +23,13 @@ WINDOW_WORDS = 8
 MIN_SHARE = 0.5         # of an item's windows that a document must have
 MIN_RUN = 50            # matching words in a row that are enough, however long the item is
 MIN_PLAIN = 0.5         # of a window's words that are no placeholders
+MIN_ITEM_WORDS = 3      # shorter items match only texts that hold nothing else
 KEPT_WORDS = 400_000    # words whose codes a task remembers before it starts afresh
 
 # Words, numbers, and the signs after which a capital letter is no sign of a name.
 TOKENS = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.!?:\n|]")
+# The same tokens, found in half the time, for texts of ASCII only.
+ASCII_TOKENS = re.compile(r"[A-Za-z]+|[0-9]+(?:[.,][0-9]+)*|[.!?:\n|]")
 # Units that may follow a number.
 UNITS = frozenset("mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s sec min h hr hrs ms kb mb gb tb w kw hz khz mhz "
                   "v a usd eur gbp dollars euros pounds cents percent degrees years months weeks days hours minutes "
@@ -44,6 +47,38 @@ PLACE_MASK = np.uint64((1 << 26) - 1)   # part of a hash that is its place among
 WINDOWS = "id long, size int, windows array<struct<hash:long,place:int,level:byte,plain:boolean,slots:array<long>>>"
 
 
+def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One hash for two in this order."""
+    both = (first ^ (second >> np.uint64(32)) ^ (second << np.uint64(32))) * STEP + second
+    return both ^ (both >> np.uint64(29))
+
+
+def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every window, from hashes of 1, 2, 4 and more words side by side."""
+    count, width, at = len(codes) - size + 1, 1, 0
+    found = np.full(count, size, np.uint64)
+    while True:
+        if size & width:
+            found = _mixed(found, codes[at:at + count])
+            at += width
+        if at == size:
+            return found
+        codes = _mixed(codes[:-width], codes[width:])
+        width *= 2
+
+
+class _Places(dict):
+    """Numbers words in the order in which they come up, and tells ``learn`` about each new one."""
+
+    def __init__(self, learn: Callable[[str, int], None]) -> None:
+        self._learn = learn
+
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        self._learn(word, place)
+        return place
+
+
 class TemplateReader:
     """Turns texts into windows of template words; with ``wanted`` bits, only windows whose bit is set."""
 
@@ -51,7 +86,7 @@ class TemplateReader:
         self._sizes = sizes
         self._common_words = common_words
         self._wanted = wanted
-        self._at: dict[str, int] = {}
+        self._at = _Places(self._learn)
         self._codes = np.zeros(KEPT_WORDS, np.uint64)
         self._kinds = np.zeros(KEPT_WORDS, np.int8)
         self._units = np.zeros(KEPT_WORDS, bool)
@@ -64,7 +99,7 @@ class TemplateReader:
         and so may that of a word known in lower case, as in a quotation. The
         first mark is for words not known in lower case, the second for others.
         """
-        tokens = TOKENS.findall(text)
+        tokens = (ASCII_TOKENS if text.isascii() else TOKENS).findall(text)
         parts = [self._look_up(tokens[i:i + 50_000]) for i in range(0, len(tokens), 50_000)]
         if not parts:
             return np.empty(0, np.uint64), np.empty(0, np.uint64), *(np.empty(0, bool) for _ in range(3))
@@ -81,19 +116,18 @@ class TemplateReader:
         words = kinds != STOP
         return template[words], codes[words], (number | unit | name)[words], (start & ~common)[words], either[words]
 
+    def _learn(self, token: str, place: int) -> None:
+        low = token.lower()
+        self._codes[place] = xxhash.xxh64_intdigest(low)
+        self._kinds[place] = (NUMBER if token[0].isdigit() else STOP if not token[0].isalpha()
+                              else CAPITAL if token[0].isupper() else WORD)
+        self._units[place] = low in UNITS
+        self._common[place] = low in self._common_words
+
     def _look_up(self, tokens: list[str]) -> tuple[np.ndarray, ...]:
-        at = self._at
-        if len(at) + len(tokens) > KEPT_WORDS:
-            at.clear()
-        for token in set(tokens).difference(at):
-            place, low = len(at), token.lower()
-            self._codes[place] = xxhash.xxh64_intdigest(low)
-            self._kinds[place] = (NUMBER if token[0].isdigit() else STOP if not token[0].isalpha()
-                                  else CAPITAL if token[0].isupper() else WORD)
-            self._units[place] = low in UNITS
-            self._common[place] = low in self._common_words
-            at[token] = place
-        places = np.fromiter(map(at.__getitem__, tokens), np.int64, len(tokens))
+        if len(self._at) + len(tokens) > KEPT_WORDS:
+            self._at.clear()
+        places = np.fromiter(map(self._at.__getitem__, tokens), np.int64, len(tokens))
         return self._codes[places], self._kinds[places], self._units[places], self._common[places]
 
     def windows(self, text: str) -> list[tuple[int, np.ndarray, ...]]:
@@ -107,7 +141,7 @@ class TemplateReader:
         found = []
         for size in self._sizes:
             count = len(codes) - size + 1
-            if count < 1:
+            if count < 1 or (size < MIN_ITEM_WORDS and count > 1):
                 continue
             most = size * (1 - MIN_PLAIN)
             filled, rares, commons = (_inside(marks, size) for marks in (slots, rare, common))
@@ -127,10 +161,7 @@ class TemplateReader:
     def _read(self, template: np.ndarray, slots: np.ndarray, size: int, places: np.ndarray, level: int,
               codes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Hashes, places, levels, slot values and their numbers of the windows at these places."""
-        hashes = np.full(len(places), size, np.uint64)
-        for k in range(size):
-            hashes = (hashes ^ template[places + k]) * STEP
-            hashes ^= hashes >> np.uint64(31)
+        hashes = window_hashes(template, size)[places] if len(places) else np.empty(0, np.uint64)
         if self._wanted is not None:
             kept = (self._wanted[(hashes & PLACE_MASK) >> np.uint64(6)] >> (hashes & np.uint64(63))) & np.uint64(1) > 0
             hashes, places = hashes[kept], places[kept]
@@ -224,7 +255,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     Documents with ``min_run`` matching words in a row are returned too,
     whatever share of the item that is.
 
-    An item of fewer words than a window is one window. Windows with the same
+    An item of fewer words than a window is one window; one of fewer than
+    ``MIN_ITEM_WORDS`` says so little that it only matches texts with no other
+    words. Windows with the same
     words always match. Others match where a stretch of the document and the
     item correspond word by word and their numbers, names and units do so one
     to one. A capital letter that may but need not be a name's is read both

@@ -21,7 +21,7 @@ from cdcweave.llm.phrases import remove_repeated_phrases
 from cdcweave.llm.secrets import KINDS, find_secrets, redact_secrets
 from cdcweave.llm.simhash import near_duplicates, simhash
 from cdcweave.llm.sketches import edit_comparison, likeness, sketch
-from cdcweave.llm.token_totals import TokenTotals, signed_changes
+from cdcweave.llm.token_totals import TokenTotals, count_tokens, signed_changes
 from cdcweave.llm.toxicity import fit_examples, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -252,3 +252,60 @@ def test_a_rare_language_is_learned_from_a_large_table(spark):
     model = fit_languages(table, sample_rows=60)
     assert {r.lang_pred for r in predict_languages(table.where("lang = 'fi'"), model).collect()} == {"fi"}
     assert model.languages == ["de", "en", "fi"]
+
+
+def test_ordinary_links_and_long_names_are_no_secrets(spark):
+    """Overlapping parts do not complement each other; parts side by side do. The credentials are made up."""
+    name = "Ab3dEf6hIj9kLmNoPqRsTuVwXyZ012345678"
+    texts = [f"see https://docs.example.org/document/{name}/edit now", f"client_id={name}",
+             f"user=bob {name}", f"{name}\n" + "x " * 150 + "user=bob"]
+    docs = spark.createDataFrame([(i, t, 1, 2.0) for i, t in enumerate(texts)], "doc_id long, text string, secret_spans int, rate double")
+    clean = {r.doc_id: r for r in redact_secrets(docs).collect()}
+    assert [clean[i].text for i in range(4)] == [texts[0], texts[1], "user=bob [secret]", texts[3]]
+    assert clean[0].secret_spans == 1 and redact_secrets(docs).columns == docs.columns
+
+
+def brute_links(text, scope=200):
+    """All spans that hold, by comparing each part with each other one."""
+    parts = []
+    for place, kind in enumerate(KINDS):
+        for m in re.finditer(kind.pattern, text):
+            if not kind.value_size or len(m.group(2)) >= kind.value_size:
+                parts.append((m.start(), place, m.end()))
+
+    def complements(a, b):
+        gap = b[0] - a[2] if b[0] >= a[2] else a[0] - b[2]
+        return KINDS[a[1]].role != KINDS[b[1]].role and 0 <= gap <= scope
+
+    return sorted(p for p in parts if KINDS[p[1]].strong or any(complements(p, other) for other in parts))
+
+
+def test_linked_spans_match_brute_force(spark):
+    pick = random.Random(8)
+    bits = ["user=bob ", "https://a.example/x ", "Zz9" * 12 + " ", "password=hunter22 ", "AKIA" + "Q" * 16 + " ", "word " * 30, "é " * 70, "ab12" * 8 + " "]
+    texts = ["".join(pick.choices(bits, k=pick.randrange(12))) for _ in range(80)]
+    found = {r.doc_id: [tuple(s) for s in r.found] for r in find_secrets(frame(spark, texts)).collect()}
+    assert all(found[i] == brute_links(text) for i, text in enumerate(texts))
+
+
+def test_token_counts_match_the_codec(spark):
+    """Texts with very long runs of blanks are counted too, and an empty table gives no counts."""
+    texts = [None, "", "two words", "a" + " " * 2_000_000 + "b", "é\n\n" * 50]
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    counted = {r.doc_id: r.n_tokens for r in count_tokens(frame(spark, texts), ranks).collect()}
+    ids = {r.doc_id: len(r.token_ids) for r in encode_documents(frame(spark, texts), VOCABULARY).collect()}
+    assert counted == ids
+    assert count_tokens(frame(spark, []), ranks).count() == 0
+
+
+def test_languages_of_documents_with_clashing_columns(spark):
+    docs = spark.createDataFrame([(i, "the house" if i % 2 else "das haus", "en" if i % 2 else "de", 1, 2) for i in range(40)],
+                                 "doc_id long, text string, lang string, rate int, drawn_value int")
+    model = fit_languages(docs, sample_rows=20)
+    assert {(r.doc_id % 2, r.lang_pred) for r in predict_languages(docs, model).collect()} == {(0, "de"), (1, "en")}
+
+
+def test_very_short_items_only_match_texts_without_other_words(spark):
+    docs = frame(spark, ["I said yes to that.", "Yes!", "yes yes"])
+    items = spark.createDataFrame([(1, "Yes.")], "item_id long, text string")
+    assert [r.doc_id for r in find_leaks(docs, items).collect()] == [1]
