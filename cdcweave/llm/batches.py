@@ -55,4 +55,4 @@ def draw_by_value(rows: DataFrame, column: str, sample_rows: int, seed: int) ->
         return rows
     wanted = rows.sparkSession.createDataFrame(rates, f"drawn_value {rows.schema[column].dataType.simpleString()}, rate double")
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    return rows.join(F.broadcast(wanted), (F.col(column) == F.col("drawn_value")) & (draw < F.col("rate")), "left_semi")
+    return rows.join(F.broadcast(wanted), (rows[column] == wanted["drawn_value"]) & (draw < wanted["rate"]), "left_semi")

@@ -13,13 +13,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcweave.llm.batches import column_chunks, doc_texts, draw_by_value, read_table
 
 SAMPLE_ROWS = 6_000       # labelled texts that the model is fitted on, about
-WORDS_PER_LANGUAGE = 20_000
 GROUP_SIZES = (5, 4, 3, 2, 1)
 STEP_DOWN = 0.4           # factor on the frequency for each shorter group size
 KEPT_WORDS = 400_000      # words whose scores a task remembers before it starts afresh
@@ -53,10 +52,14 @@ class BackoffModel:
 
     @staticmethod
     def _log_frequencies(tables: list[dict[str, int]]) -> dict[str, np.ndarray]:
-        """Add-half estimates: an entry that one language lacks still has some weight there."""
+        """Add-half estimates: an entry that a language lacks still has some weight, the same in all of them.
+
+        A floor by the language's own size would favour those with few words.
+        """
         entries = set().union(*tables) if tables else set()
         totals = np.array([sum(t.values()) + 0.5 * len(entries) for t in tables])
-        return {e: np.log((np.array([t.get(e, 0) for t in tables]) + 0.5) / totals).astype(np.float32)
+        floor = 0.5 / totals.max(initial=1)
+        return {e: np.log([(t[e] + 0.5) / total if e in t else floor for t, total in zip(tables, totals)]).astype(np.float32)
                 for e in entries}
 
     def word_scores(self, word: str) -> np.ndarray:
@@ -100,21 +103,19 @@ class Predictor:
         return self._scores[list(map(self._at.__getitem__, words))].sum(axis=0, dtype=np.float64)
 
 
-def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS,
-                  words_per_language: int = WORDS_PER_LANGUAGE) -> BackoffModel:
+def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> BackoffModel:
     """Fit on about ``sample_rows`` of the rows that have ``text`` and ``lang``.
 
-    Spark counts the words of the sample and returns the most frequent ones of
-    each language, so what the driver holds doesn't grow with the table. Rare
+    Spark counts the words of the sample, so what the driver holds doesn't grow
+    with the table. Rare
     languages are taken whole, so they are learned from large tables too.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     words = (draw_by_value(known, "lang", sample_rows, seed=7)
              .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
              .groupBy("lang", "word").agg(F.count("*").alias("n")))
-    top = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     counts: dict[str, Counter] = defaultdict(Counter)
-    for row in words.withColumn("place", F.row_number().over(top)).where(F.col("place") <= words_per_language).collect():
+    for row in words.collect():
         counts[row.lang][row.word] = row.n
     return BackoffModel(counts)
 

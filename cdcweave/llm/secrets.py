@@ -95,26 +95,24 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     parts = (docs.select(F.col("doc_id"), F.monotonically_increasing_id().alias("row"), text.alias("text"))
              .select("doc_id", "row", F.explode_outer(credential_parts(F.col("text"))).alias("part")))
     roles = sorted({kind.role for kind in KINDS})
-
-    def is_kind(positions: list[int]) -> Column:
-        return F.col("part.kind").isin(positions)
-
-    start, end = F.col("part.start"), F.col("part.end")
-    text_parts = Window.partitionBy("row")
-    # Both frames only grow from row to row, so a text of many parts is gone through once each way.
-    so_far = text_parts.orderBy(start).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    still_to_come = text_parts.orderBy(start.desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    of_role = {role: is_kind([i for i, k in enumerate(KINDS) if k.role == role]) for role in roles}
-    parts = parts.select("*", *[F.max(F.when(of_role[role], end)).over(so_far).alias(f"{role}_before") for role in roles],
-                         *[F.min(F.when(of_role[role], start)).over(still_to_come).alias(f"{role}_after") for role in roles])
-    has = {role: F.coalesce(F.col(f"{role}_before") >= start - scope, F.lit(False))
-           | F.coalesce(F.col(f"{role}_after") <= end + scope, F.lit(False)) for role in roles}
-    linked = reduce(lambda a, b: a | b, (
-        of_role[role] & has[other] for role in roles for other in roles if role != other))
-    strong = is_kind([i for i, k in enumerate(KINDS) if k.strong])
-    return (parts.select("doc_id", "row", F.when(strong | linked, F.col("part")).alias("part"))
+    kind = F.col("part.kind")
+    of_role = {role: kind.isin([i for i, k in enumerate(KINDS) if k.role == role]) for role in roles}
+    # Each part stands at its start and at its end. From a start one looks back at the last end
+    # before it, from an end ahead to the next start; both frames only grow from row to row.
+    ends = parts.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("is_end")).withColumn(
+        "at", F.when(F.col("is_end"), F.col("part.end")).otherwise(F.col("part.start")))
+    whole = Window.partitionBy("row")
+    back = whole.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = whole.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    near = ends.select("*", *[
+        F.coalesce(F.when(F.col("is_end"), F.min(F.when(~F.col("is_end") & of_role[role], F.col("at"))).over(ahead) - F.col("at"))
+                   .otherwise(F.col("at") - F.max(F.when(F.col("is_end") & of_role[role], F.col("at"))).over(back)) <= scope,
+                   F.lit(False)).alias(f"near_{role}") for role in roles])
+    linked = reduce(lambda a, b: a | b, (of_role[role] & F.col(f"near_{other}") for role in roles for other in roles if role != other))
+    strong = kind.isin([i for i, k in enumerate(KINDS) if k.strong])
+    return (near.select("doc_id", "row", F.when(strong | linked, F.col("part")).alias("part"))
             .groupBy("row").agg(F.first("doc_id").alias("doc_id"),
-                                F.array_sort(F.collect_list("part")).alias("found"))
+                                F.array_sort(F.collect_set("part")).alias("found"))
             .select("doc_id", "found"))
 
 
@@ -146,17 +144,19 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """
     secret = [i for i, kind in enumerate(KINDS) if kind.role == "secret" or kind.name == "access"]
     spans = F.filter("found", lambda s: s["kind"].isin(secret))
-    hits = (find_secrets(docs).select("doc_id", spans.alias("secret_spans"))
-            .where(F.size("secret_spans") > 0).groupBy("doc_id").agg(F.first("secret_spans").alias("secret_spans")))
-    text = F.col("text")
+    hits = (find_secrets(docs).select(F.col("doc_id").alias("id"), spans.alias("spans"))
+            .where(F.size("spans") > 0).groupBy("id").agg(F.first("spans").alias("spans")))
+    # Packed, so that no column of the documents can clash with those of the spans.
+    packed = docs.select(F.struct("*").alias("doc"))
+    text = F.col("doc.text")
 
     def step(state: Column, span: Column) -> Column:
         gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
         grown = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), grown.alias("out"))
 
-    clean = F.aggregate("secret_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+    clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
                         lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
-    return (docs.join(hits, "doc_id", "left")
-            .select(*[F.when(F.col("secret_spans").isNull(), text).otherwise(clean).alias("text")
-                      if name == "text" else F.col(name) for name in docs.columns]))
+    return (packed.join(hits, F.col("doc.doc_id") == F.col("id"), "left")
+            .select(*[F.when(F.col("spans").isNull(), text).otherwise(clean).alias("text")
+                      if name == "text" else F.col("doc")[name].alias(name) for name in docs.columns]))

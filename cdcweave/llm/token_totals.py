@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +24,24 @@ from cdcweave.llm.batches import column_chunks, read_table
 from cdcweave.llm.bpe import WORDS
 from cdcweave.session import checkpoint_root
 
+LONG_RUN = 100_000      # the tokenizer library cannot split texts with blank runs of some times this length
 KEYS = ("source", "lang", "tokenizer")
 COUNTED = "doc_id long, source string, lang string, tokenizer string, n_tokens long"
 
 
+def token_count(encoding: tiktoken.Encoding, text: str) -> int:
+    """Tokens of a whole text, whatever runs of blanks it has."""
+    if len(text) > LONG_RUN and re.search(r"\s{%d}" % LONG_RUN, text):
+        # Split here, so that the library only has to merge the pieces.
+        return sum(len(encoding._encode_single_piece(piece)) for piece in regex.findall(WORDS, text))
+    return len(encoding.encode_ordinary(text))
+
+
 def _counting_task(name: str, ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding(name, pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         for doc_ids, sources, langs, texts in column_chunks(batches):
-            counts = [len(encoding.encode_ordinary(text)) for text in texts]
+            counts = [token_count(encoding, text) for text in texts]
             yield pa.record_batch({
                 "doc_id": pa.array(doc_ids, pa.int64()), "source": pa.array(sources, pa.string()),
                 "lang": pa.array(langs, pa.string()), "tokenizer": pa.array([name] * len(counts), pa.string()),
