@@ -41,6 +41,8 @@ XML_ROW_TAG = "row"
 XML_POSITION_ATTR = "m"
 XML_SUBVALUE_ATTR = "s"
 _CORRUPT = "_corrupt_record"
+# Comments, CDATA sections and instructions, which may hold anything that looks like a tag.
+_NO_TAGS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
 # Stands before blank text while it is parsed; a private-use character.
 _BLANK = "\ue000"
 
@@ -90,12 +92,22 @@ def _xml_schema(dictionary: Dictionary, position_attr: str, subvalue_attr: str)
                         + [T.StructField(_CORRUPT, T.StringType())])
 
 
+def xml_tags_only(payload: Column) -> Column:
+    """The payload without comments, CDATA sections and instructions."""
+    return F.when(payload.contains("<!") | payload.contains("<?"), F.regexp_replace(payload, _NO_TAGS, "")).otherwise(payload)
+
+
+def _unmarked(value: Column) -> Column:
+    """Text as it was; only the mark before wholly blank text goes, never a character of the source."""
+    return F.when(value.startswith(_BLANK) & value.rlike(rf"^{_BLANK}\s+\z"), F.substring(value, 2, 2**31 - 1)).otherwise(value)
+
+
 def _xml_cells(elements: Column, position_attr: str, subvalue_attr: str) -> Column:
     present = F.filter(elements, lambda e: e["_VALUE"].isNotNull())
     cells = F.transform(present, lambda e: F.struct(
         F.coalesce(e["_" + position_attr].try_cast("int"), F.lit(1)).alias("m"),
         F.coalesce(e["_" + subvalue_attr].try_cast("int"), F.lit(1)).alias("s"),
-        F.ltrim(e["_VALUE"], F.lit(_BLANK)).alias("v")))
+        _unmarked(e["_VALUE"]).alias("v")))
     return F.coalesce(F.sort_array(cells), empty_cells())
 
 
@@ -121,10 +133,11 @@ def decode_xml_record(df: DataFrame, dictionary: Dictionary, payload: str = "XML
     tmp = "__xml"
     text = F.col(payload)
     # The parser drops blank text, so a mark keeps it; it also stops after the
-    # first root, so what follows is checked here.
+    # first root, so what follows is checked here, by patterns without nested
+    # repeats, which would recurse once per character.
     marked = F.regexp_replace(text, r"(<[^<>/!?][^<>]*)>(\s+)</", f"$1>{_BLANK}$2</")
-    one_root = text.rlike(rf"(?s)(?:</{row_tag}\s*>|/>)(?:\s|<!--.*?-->)*\z") & (
-        F.regexp_count(text, F.lit(rf"</{row_tag}\s*>")) <= 1)
+    tags = xml_tags_only(text)
+    one_root = tags.rlike(rf"(?:</{row_tag}\s*>|/>)\s*\z") & (F.regexp_count(tags, F.lit(rf"</{row_tag}\s*>")) <= 1)
     parsed = F.when(text.isNotNull() & (F.length(text) > 0) & one_root,
                     F.from_xml(marked, schema, options))
     staged = df.withColumn(tmp, parsed)

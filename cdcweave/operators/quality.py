@@ -26,7 +26,7 @@ def unknown_xml_tags(payload: Column, dictionary: Dictionary,
                      row_tag: str = dec.XML_ROW_TAG) -> Column:
     """Distinct element names of a payload that the dictionary does not know."""
     known = F.array(*[F.lit(t) for t in (row_tag, *dictionary.tags)])
-    return F.array_except(F.array_distinct(F.regexp_extract_all(payload, F.lit(XML_START_TAG), 1)), known)
+    return F.array_except(F.array_distinct(F.regexp_extract_all(dec.xml_tags_only(payload), F.lit(XML_START_TAG), 1)), known)
 
 
 def unknown_blob_fields(payload: Column, dictionary: Dictionary,

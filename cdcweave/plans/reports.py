@@ -167,9 +167,9 @@ def bad_payloads(t: Tables, table: str) -> DataFrame:
     dictionary = t.table_dictionary(table)
     decoded = decode_record(t.changes(table), dictionary, t.is_binary(table), error="__error")
     reason = payload_problem(F.col("XMLRECORD"), F.col("OP_TYPE"), F.col("__error"))
-    return (decoded.select(F.col("TABLE").alias("TABLE_NAME"), "POS", F.col("CURRENT_TS").alias("REP_TS"),
-                           "RECID", F.col("OP_TYPE").alias("COMMIT_ACTION"), reason.alias("REASON"))
-                   .filter(F.col("REASON").isNotNull()))
+    # Exploding the reasons there are, rather than filtering on them, keeps the payload parsed once.
+    return decoded.select(F.col("TABLE").alias("TABLE_NAME"), "POS", F.col("CURRENT_TS").alias("REP_TS"), "RECID",
+                          F.col("OP_TYPE").alias("COMMIT_ACTION"), F.explode(F.array_compact(F.array(reason))).alias("REASON"))
 
 
 def bad_payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 ENVELOPE_COLUMNS = ("ROWKEY", "LOOKUP_KEY", "RECID", "TABLE", "SCN", "OP_TYPE",
                     "OP_TS", "CURRENT_TS", "POS", "XID")
 PAYLOAD = "XMLRECORD"
+# Session setting, unset by default: over how many tasks to deal out the rows of a source.
+INPUT_PARTITIONS = "spark.cdcweave.inputPartitions"
 
 
 def envelope_schema(binary: bool = False) -> T.StructType:
@@ -52,13 +54,13 @@ def stream_changes(spark: SparkSession, path: str, binary: bool = False,
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal out the rows of an input that Spark reads as one split.
+    """Deal the rows out over as many tasks as ``INPUT_PARTITIONS`` says, if it is set.
 
-    A file with one row group would be decoded by a single task.  No more than
-    that one split is shuffled; every larger input keeps its partitions.
+    Files of one row group are decoded by one task each. That is no matter
+    where there are many files; with a few, dealing out the rows uses all cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() == 1 else df
+    tasks = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def read_source(spark: SparkSession, base_dir: str, table: str, binary: bool = False) -> DataFrame:

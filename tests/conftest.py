@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from cdcweave.session import build_session
+from cdcweave.sources.changes import INPUT_PARTITIONS
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="run-")
     session = build_session("local[4]", app_name="cdcweave-tests", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": scratch,
+                                   INPUT_PARTITIONS: "4",       # the test tables are one row group each
                                    "spark.sql.adaptive.enabled": "true"})
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cdcweave.plans import audits, jobs, reports
+from cdcweave.sources.changes import INPUT_PARTITIONS
 
 
 def _plan(df) -> str:
@@ -42,3 +43,19 @@ def test_latest_version_is_an_aggregation_not_a_window(spark, sf001):
                                         (reports.current_account_state, 1), (audits.record_field_changes, 2)])
 def test_reports_parse_each_payload_once(spark, sf001, job, tables):
     assert _plan(job(spark, sf001)).count("from_xml(") == tables
+
+
+def test_quarantined_payloads_are_parsed_once(spark, sf001):
+    t = jobs.Tables(spark, sf001)
+    assert _plan(reports.bad_payloads(t, jobs.ACCOUNT)).count("from_xml(") == 1
+
+
+def test_rows_are_dealt_out_only_on_request(spark, sf001):
+    before = spark.conf.get(INPUT_PARTITIONS)
+    try:
+        spark.conf.set(INPUT_PARTITIONS, "3")
+        assert "RoundRobinPartitioning(3)" in _plan(jobs.account_single_sink(spark, sf001))
+        spark.conf.unset(INPUT_PARTITIONS)
+        assert "RoundRobinPartitioning" not in _plan(jobs.account_single_sink(spark, sf001))
+    finally:
+        spark.conf.set(INPUT_PARTITIONS, before)
