@@ -9,6 +9,8 @@ table in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ def dedupe_deliveries_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedupe_deliveries(Tables(spark, base_dir).changes(ACCOUNT))
 
 
-def _latest_live(t: Tables, table: str) -> DataFrame:
+def latest_live(t: Tables, table: str) -> DataFrame:
     """Per record, the latest change, left out when it is a delete.
 
     Copies of a change are equal in order and content, so any of them will do.
@@ -82,7 +84,7 @@ def current_account_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every live account's latest change, decoded from its own payload."""
     t = Tables(spark, base_dir)
     dictionary = t.table_dictionary(ACCOUNT)
-    decoded = decode_record(_latest_live(t, ACCOUNT), dictionary, False)
+    decoded = decode_record(latest_live(t, ACCOUNT), dictionary, False)
     return apply_fields(decoded, [
         FieldSpec("CUSTOMER", sv=True), FieldSpec("CURRENCY", sv=True), FieldSpec("CO_CODE", sv=True),
         FieldSpec("WORKING_BALANCE", "", "decimal(18,2)", nested="coalesce($, '0')", sv=True),
@@ -296,20 +298,24 @@ def transaction_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.max(envelope_time(F.col("OP_TS"))).alias("LAST_OP_TS")))
 
 
-def balance_totals_by_company_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Working balance totals per company, currency and date of the account table."""
-    table = jobs.account_warehouse_load(spark, base_dir)
+def balance_totals(table: DataFrame) -> DataFrame:
+    """Working balance totals per company, currency and date of an account table's live rows."""
     return (table.filter(F.col("COMMIT_ACTION") != F.lit("D"))
                  .groupBy("CO_CODE", "CURRENCY", "BANKING_DATE")
                  .agg(F.count(F.lit(1)).alias("ACCOUNTS"),
                       F.sum("WORKING_BALANCE").cast("decimal(28,2)").alias("TOTAL_WORKING_BALANCE")))
 
 
+def balance_totals_by_company_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Working balance totals per company, currency and date of the account table."""
+    return balance_totals(jobs.account_warehouse_load(spark, base_dir))
+
+
 def joint_holder_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each live account's joint holders with their relation codes."""
     t = Tables(spark, base_dir)
     dictionary = t.table_dictionary(ACCOUNT)
-    decoded = decode_record(_latest_live(t, ACCOUNT), dictionary, False)
+    decoded = decode_record(latest_live(t, ACCOUNT), dictionary, False)
     exploded = explode_record(decoded, REC, ["JOINT_HOLDER"], [], keep=["RECID"],
                               extra_names=["RELATION_CODE"])
     return (exploded.filter(F.col("__cell_JOINT_HOLDER").isNotNull())
@@ -321,7 +327,7 @@ def credit_rate_tiers_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current rate tiers of every live credit-interest record."""
     t = Tables(spark, base_dir)
     dictionary = t.table_dictionary(CREDIT)
-    decoded = decode_record(_latest_live(t, CREDIT), dictionary, False)
+    decoded = decode_record(latest_live(t, CREDIT), dictionary, False)
     exploded = explode_record(decoded, REC, jobs.CREDIT_TIERS, [], keep=["RECID"],
                               extra_names=["CR_LIMIT_AMT"])
     return exploded.select(
@@ -333,15 +339,17 @@ def credit_rate_tiers_current(spark: SparkSession, base_dir: str) -> DataFrame:
         typed_cast(F.col("__cell_CR_LIMIT_AMT"), "decimal(18,2)").alias("FIRST_LIMIT_AMT"))
 
 
+def typed_collateral(t: Tables, columns: Sequence[str], keep: Sequence[str] = ("RECID",)) -> DataFrame:
+    """Columns of request COLLATERAL for every live record, from its latest change."""
+    dictionary = t.table_dictionary(COLLATERAL)
+    decoded = decode_record(latest_live(t, COLLATERAL), dictionary, True)
+    specs = [s for s in t.request("COLLATERAL").selected() if output_column_name(s) in columns]
+    return apply_fields(decoded, specs, record_inputs(dictionary), keep=list(keep))
+
+
 def collateral_value_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total value of live collateral per type and currency."""
-    t = Tables(spark, base_dir)
-    req = t.request("COLLATERAL")
-    dictionary = t.table_dictionary(COLLATERAL)
-    decoded = decode_record(_latest_live(t, COLLATERAL), dictionary, True)
-    specs = [s for s in req.selected()
-             if output_column_name(s) in ("COLLATERAL_TYPE", "CURRENCY", "NOMINAL_VALUE", "EXECUTION_VALUE")]
-    typed = apply_fields(decoded, specs, record_inputs(dictionary), keep=["RECID"])
+    typed = typed_collateral(Tables(spark, base_dir), ("COLLATERAL_TYPE", "CURRENCY", "NOMINAL_VALUE", "EXECUTION_VALUE"))
     return (typed.groupBy("COLLATERAL_TYPE", "CURRENCY")
                  .agg(F.count(F.lit(1)).alias("RECORDS"),
                       F.sum("NOMINAL_VALUE").cast("decimal(28,2)").alias("TOTAL_NOMINAL"),

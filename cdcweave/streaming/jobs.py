@@ -61,7 +61,7 @@ class StreamFolders:
         return f"{self.root}/calendars"
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
+def run_stream(writer, checkpoint: str, available_now: bool = True):
     query = writer.option("checkpointLocation", checkpoint)
     query = query.trigger(availableNow=True) if available_now else query
     handle = query.start()
@@ -73,7 +73,7 @@ def _run(writer, checkpoint: str, available_now: bool = True):
 def calendar_snapshot(spark: SparkSession, base_dir: str, folders: StreamFolders, batch_id: int) -> DataFrame:
     """The calendar used by one micro-batch, saved on first use and reused on replay."""
     path = f"{folders.calendars}/{BATCH}={batch_id}"
-    if not wh.table_exists(spark, path):
+    if not wh.completed(spark, path):
         read_calendar(spark, base_dir).write.mode("overwrite").parquet(path)
     return spark.read.schema(CALENDAR_SCHEMA).parquet(path)
 
@@ -96,7 +96,7 @@ def start_source_stream(spark: SparkSession, source: str, folders: StreamFolders
     """
     stream = stream_changes(spark, source, binary, max_files_per_trigger)
     writer = stream.writeStream.format("parquet").option("path", folders.output).outputMode("append")
-    return _run(writer, folders.checkpoint, available_now)
+    return run_stream(writer, folders.checkpoint, available_now)
 
 
 def start_sink_stream(spark: SparkSession, base_dir: str, source: str, proc_name: str,
@@ -112,7 +112,7 @@ def start_sink_stream(spark: SparkSession, base_dir: str, source: str, proc_name
         rows = jobs.request_sink_on(t, proc_name, spread(batch), calendar)
         overwrite_partitions(rows.withColumn(BATCH, F.lit(batch_id)), folders.output, BATCH)
 
-    return _run(stream.writeStream.foreachBatch(per_batch), folders.checkpoint, available_now)
+    return run_stream(stream.writeStream.foreachBatch(per_batch), folders.checkpoint, available_now)
 
 
 def continuous_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def start_stage_stream(spark: SparkSession, base_dir: str, source: str, folders:
     stream = stream_changes(spark, source, False, max_files_per_trigger)
     staged = jobs.mapped_stage(stream, dictionary, False)
     writer = staged.writeStream.format("parquet").option("path", folders.output).outputMode("append")
-    return _run(writer, folders.checkpoint, available_now)
+    return run_stream(writer, folders.checkpoint, available_now)
 
 
 def stage_sink(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,29 +158,31 @@ def start_dedupe_stream(spark: SparkSession, source: str, folders: StreamFolders
                         max_files_per_trigger: int | None = None, available_now: bool = True):
     """Keep the first delivery of each change across micro-batches.
 
-    Within a batch the earliest send time wins; positions delivered by
-    earlier batches are kept as a table partitioned by batch id and removed
-    with an anti-join.  A replayed batch reads only the earlier batches.
+    Spark's state store remembers the earliest delivery of every position, so a
+    micro-batch never reads what earlier ones wrote. It adds the deliveries of
+    the positions it touches; ``read_first_deliveries`` picks the earliest. For
+    a long history let the session keep its state in RocksDB
+    (``spark.sql.streaming.stateStore.providerClass``).
     """
     stream = stream_changes(spark, source, False, max_files_per_trigger)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        first = dedupe_deliveries(spread(batch))
-        if wh.table_exists(spark, folders.state):
-            seen = spark.read.parquet(folders.state).filter(F.col(BATCH) < batch_id).select("POS")
-            first = first.join(seen, "POS", "left_anti")
-        overwrite_partitions(first.withColumn(BATCH, F.lit(batch_id)), folders.output, BATCH)
-        written = spark.read.parquet(folders.output).filter(F.col(BATCH) == batch_id)
-        overwrite_partitions(written.select("POS", BATCH), folders.state, BATCH)
+        overwrite_partitions(batch.withColumn(BATCH, F.lit(batch_id)), folders.output, BATCH)
+
+    return run_stream(dedupe_deliveries(stream).writeStream.outputMode("update").foreachBatch(per_batch),
+                folders.checkpoint, available_now)
+
 
-    return _run(stream.writeStream.foreachBatch(per_batch), folders.checkpoint, available_now)
+def read_first_deliveries(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """One row per change that ``start_dedupe_stream`` has seen: its earliest delivery, unchanged."""
+    return dedupe_deliveries(_read_batches(spark, folders.output, envelope_schema(False)))
 
 
 def stream_dedupe_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """First delivery of every account change, kept from the change stream."""
     folders = StreamFolders(work_dir(spark, "stream-dedupe"))
     start_dedupe_stream(spark, Tables(spark, base_dir).path(jobs.ACCOUNT), folders)
-    return _read_batches(spark, folders.output, envelope_schema(False))
+    return read_first_deliveries(spark, folders)
 
 
 # ---------------------------------------------------------------- running counts
@@ -211,7 +213,7 @@ def start_count_stream(spark: SparkSession, base_dir: str, folders: StreamFolder
                        .agg(F.count(F.lit(1)).alias("ROW_COUNT")))
         overwrite_partitions(counts.withColumn(BATCH, F.lit(batch_id)), folders.output, BATCH)
 
-    return _run(changes.writeStream.foreachBatch(per_batch), folders.checkpoint, available_now)
+    return run_stream(changes.writeStream.foreachBatch(per_batch), folders.checkpoint, available_now)
 
 
 def running_counts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -257,7 +259,7 @@ def start_warehouse_stream(spark: SparkSession, base_dir: str, proc_name: str, t
         winners = wh.keyed_upsert(rows, key).withColumn(BATCH, F.lit(batch_id))
         overwrite_partitions(winners, table_path, "BANKING_DATE", BATCH)
 
-    return _run(stream.writeStream.foreachBatch(per_batch), folders.checkpoint, available_now)
+    return run_stream(stream.writeStream.foreachBatch(per_batch), folders.checkpoint, available_now)
 
 
 def read_stream_table(spark: SparkSession, path: str, schema: StructType, key: Sequence[str],

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cdcweave.plans import jobs, reports
+from cdcweave.streaming import balances
 from cdcweave.streaming import jobs as streams
 from cdcweave.operators import warehouse as wh
 
@@ -44,13 +45,40 @@ def test_continuous_query_equals_batch_across_restart(spark, sf001, scratch):
     assert _rows(stream) == _rows(batch)
 
 
-def test_stream_dedupe_equals_batch(spark, sf001, scratch):
-    src = f"{scratch}/src"
-    _cut(os.path.join(sf001, "account_changes.parquet"), src, 4)
-    folders = streams.StreamFolders(f"{scratch}/job")
-    streams.start_dedupe_stream(spark, src, folders, max_files_per_trigger=1)
-    got = streams._read_batches(spark, folders.output, jobs.Tables(spark, sf001).changes(jobs.ACCOUNT).schema)
-    assert _rows(got, ()) == _rows(reports.dedupe_deliveries_job(spark, sf001), ())
+def _reversed_cut(source: str, folder: str, pieces: int) -> None:
+    """Cut a table so that its last rows are read first."""
+    table = pq.read_table(source)
+    size = -(-table.num_rows // pieces)
+    os.makedirs(folder, exist_ok=True)
+    for i in range(pieces):
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice((pieces - 1 - i) * size, size), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_stream_dedupe_equals_batch_for_any_order_of_files(spark, sf001, scratch):
+    source = os.path.join(sf001, "account_changes.parquet")
+    want = _rows(reports.dedupe_deliveries_job(spark, sf001), ())
+    for name, cut in (("forward", _cut), ("backward", _reversed_cut)):
+        cut(source, f"{scratch}/{name}/src", 3)
+        folders = streams.StreamFolders(f"{scratch}/{name}/job")
+        streams.start_dedupe_stream(spark, f"{scratch}/{name}/src", folders, max_files_per_trigger=1)
+        assert _rows(streams.read_first_deliveries(spark, folders), ()) == want
+
+
+def test_balance_totals_follow_the_stream(spark, sf001, scratch):
+    """After each part of the stream, across restarts, the totals are those of the rows read so far."""
+    src, folders = f"{scratch}/src", streams.StreamFolders(f"{scratch}/job")
+    t = jobs.Tables(spark, sf001)
+    table = os.path.join(sf001, "account_changes.parquet")
+    _reversed_cut(table, f"{scratch}/all", 3)
+    os.makedirs(src)
+    for part in sorted(os.listdir(f"{scratch}/all")):
+        shutil.copy2(f"{scratch}/all/{part}", src)
+        balances.start_balance_stream(spark, sf001, folders, src, max_files_per_trigger=1)
+        rows = jobs.warehouse_rows_on(t, "ACCOUNT", spark.read.schema(t.changes(jobs.ACCOUNT).schema).parquet(src), t.calendar())
+        want = reports.balance_totals(wh.keyed_upsert(rows, wh.SINGLE_KEY))
+        assert _rows(balances.balance_totals(spark, folders)) == _rows(want)
 
 
 def test_stream_counts_equal_batch(spark, sf001, scratch):
