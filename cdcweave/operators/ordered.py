@@ -152,3 +152,24 @@ def with_min_of_greater(df: DataFrame, key: Sequence[str], lead_value: str, valu
     joined = local.join(summary, list(key) + [BUCKET], "left")
     best = F.least(F.col("__local_min"), F.col("__higher_min"))
     return joined.withColumn(out, best).drop("__local_min", "__higher_min", BUCKET)
+
+
+def with_last_known(df: DataFrame, key: Sequence[str], order: Sequence[Column | str], lead_value: str, value: str,
+                    out: str, split: HotKeySplit = DEFAULT_SPLIT) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` of the key, up to and with the row, in key order.
+
+    ``order`` starts with ``lead_value``. Rows without one come first.
+    """
+    ranged, hot_keys = assign_ranges(df, key, lead_value, split)
+    order_cols = _order_columns(order)
+    w = Window.partitionBy(*key, BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn(out, F.last(value, ignorenulls=True).over(w))
+    if hot_keys is None:
+        return local.drop(BUCKET)
+    ordering = F.when(F.col(value).isNotNull(), F.struct(*order_cols))
+    summary = (ranged.join(hot_keys, list(key), "left_semi").groupBy(*key, BUCKET)
+                     .agg(F.max_by(F.col(value), ordering).alias("__range_last")))
+    ws = Window.partitionBy(*key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*key, BUCKET, F.last("__range_last", ignorenulls=True).over(ws).alias("__earlier"))
+    return (local.join(summary, list(key) + [BUCKET], "left").withColumn(out, F.coalesce(out, "__earlier"))
+                 .drop("__earlier", BUCKET))

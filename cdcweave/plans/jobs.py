@@ -26,7 +26,7 @@ from cdcweave.operators.fields import apply_fields, output_column_name
 from cdcweave.operators.history import dedupe_deliveries as first_deliveries
 from cdcweave.operators.history import with_order_columns
 from cdcweave.operators.ordered import DEFAULT_SPLIT, HotKeySplit
-from cdcweave.operators.tombstones import tombstone_positions, with_positions
+from cdcweave.operators.tombstones import POSITIONS, tombstone_positions, with_positions
 from cdcweave.operators import warehouse as wh
 from cdcweave.plans.flows import (blob_separator, REC, decode_record, exploded_field_names, multivalue_sink,
                                   record_inputs, single_sink, split_sink)
@@ -318,9 +318,10 @@ def request_tombstones(t: Tables, req: Request, split: HotKeySplit = DEFAULT_SPL
     dictionary = t.dictionary(req.schema_name)
     vm, vs = exploded_field_names(req, dictionary)
     dictionary = dictionary.restrict(vm + vs)
-    changes = with_order_columns(first_deliveries(t.changes(req.source_table)))
+    changes = with_order_columns(t.changes(req.source_table))
     decoded = decode_record(changes, dictionary, t.is_binary(req.source_table), field_sep=blob_separator(req))
-    return tombstone_positions(with_positions(decoded, REC, vm, vs), split=split)
+    versions = with_positions(decoded, REC, vm, vs).select("RECID", "POS", "CURRENT_TS", "COMMIT_SCN", "COMMIT_TS", POSITIONS)
+    return tombstone_positions(first_deliveries(versions), split=split)
 
 
 def tombstone_rows(spark: SparkSession, base_dir: str, split: HotKeySplit = DEFAULT_SPLIT) -> DataFrame:

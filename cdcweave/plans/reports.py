@@ -97,12 +97,12 @@ def account_history_versions(spark: SparkSession, base_dir: str,
     """Every account change numbered in commit order, with its successor's SCN."""
     t = Tables(spark, base_dir)
     dictionary = t.table_dictionary(ACCOUNT)
-    changes = with_order_columns(dedupe_deliveries(t.changes(ACCOUNT)))
-    decoded = decode_record(changes, dictionary, False)
-    typed = apply_fields(decoded, [
+    decoded = decode_record(with_order_columns(t.changes(ACCOUNT)), dictionary, False)
+    # Copies go after decoding, so that no payload is shuffled.
+    typed = dedupe_deliveries(apply_fields(decoded, [
         FieldSpec("WORKING_BALANCE", "", "decimal(18,2)", nested="coalesce($, '0')", sv=True),
         FieldSpec("CURR_NO", "", "int", sv=True)],
-        record_inputs(dictionary), keep=["RECID", "POS", "COMMIT_SCN", "COMMIT_TS", "OP_TYPE"])
+        record_inputs(dictionary), keep=["RECID", "POS", "CURRENT_TS", "COMMIT_SCN", "COMMIT_TS", "OP_TYPE"]))
     scanned = with_neighbours(typed, ["RECID"], ["COMMIT_SCN", "COMMIT_TS", "POS"], "COMMIT_SCN",
                               ["COMMIT_SCN"], split)
     return scanned.select("RECID", F.col("__seq").cast("int").alias("VERSION"), "POS", "COMMIT_SCN",
@@ -367,12 +367,12 @@ def inputter_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     frames = []
     for table in (ACCOUNT, CREDIT):
         dictionary = t.table_dictionary(table)
-        decoded = decode_record(dedupe_deliveries(t.changes(table)), dictionary, False)
+        decoded = decode_record(t.changes(table), dictionary, False)
         # Changes without a user yield no row; exploding the non-null users,
         # rather than filtering on them, keeps the payload parsed once.
-        frames.append(decoded.select(F.col("TABLE").alias("TABLE_NAME"), "RECID",
-                                     commit_scn(F.col("SCN")).alias("COMMIT_SCN"),
-                                     F.explode(F.array_compact(F.array(inputter_user(F.col(REC))))).alias("INPUTTER_USER")))
+        frames.append(dedupe_deliveries(decoded.select(
+            F.col("TABLE").alias("TABLE_NAME"), "RECID", "POS", "CURRENT_TS", commit_scn(F.col("SCN")).alias("COMMIT_SCN"),
+            F.explode(F.array_compact(F.array(inputter_user(F.col(REC))))).alias("INPUTTER_USER"))))
     rows = frames[0].unionByName(frames[1])
     return (rows.groupBy("TABLE_NAME", "INPUTTER_USER")
                 .agg(F.count(F.lit(1)).alias("CHANGES"), F.countDistinct("RECID").alias("RECORDS"),
@@ -388,11 +388,12 @@ def account_scd2_history(spark: SparkSession, base_dir: str, split: HotKeySplit
     t = Tables(spark, base_dir)
     req = t.request("ACCOUNT")
     dictionary = t.table_dictionary(ACCOUNT)
-    changes = with_order_columns(dedupe_deliveries(t.changes(ACCOUNT))).withColumn(
+    changes = with_order_columns(t.changes(ACCOUNT)).withColumn(
         "VALID_FROM", F.coalesce("COMMIT_TS", envelope_time(F.col("CURRENT_TS"))))
     decoded = decode_record(changes, dictionary.restrict(s.source_field for s in req.fields), False)
-    typed = apply_fields(decoded, [s for s in req.selected() if output_column_name(s) != "RECID"],
-                         record_inputs(dictionary), keep=["RECID", "POS", "COMMIT_SCN", "COMMIT_TS", "OP_TYPE", "VALID_FROM"])
+    typed = dedupe_deliveries(apply_fields(
+        decoded, [s for s in req.selected() if output_column_name(s) != "RECID"], record_inputs(dictionary),
+        keep=["RECID", "POS", "CURRENT_TS", "COMMIT_SCN", "COMMIT_TS", "OP_TYPE", "VALID_FROM"]))
     scanned = with_neighbours(typed, ["RECID"], ["COMMIT_SCN", "COMMIT_TS", "POS"], "COMMIT_SCN",
                               ["COMMIT_SCN", "VALID_FROM"], split)
     fields = [output_column_name(s) for s in req.selected() if output_column_name(s) != "RECID"]

@@ -59,3 +59,12 @@ def test_rows_are_dealt_out_only_on_request(spark, sf001):
         assert "RoundRobinPartitioning" not in _plan(jobs.account_single_sink(spark, sf001))
     finally:
         spark.conf.set(INPUT_PARTITIONS, before)
+
+
+@pytest.mark.parametrize("job", [reports.account_history_versions, reports.account_scd2_history, reports.inputter_activity,
+                                 audits.record_field_changes, jobs.tombstone_rows])
+def test_payloads_are_not_shuffled_to_drop_copies(spark, sf001, job):
+    """Above the first aggregation only decoded columns are left."""
+    for line in _plan(job(spark, sf001)).splitlines():
+        if "min_by(" in line:
+            assert "XMLRECORD" not in line
