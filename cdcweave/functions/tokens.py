@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 # A marker at the start of the text: optional 's', digits, ':'.
 LEAD_MARKER = r"^s?[0-9]+:"
-# A separator with an optional following marker.
-SEPARATOR = r"#(s?[0-9]+:)?"
-# Either of the two; splitting on it yields tokens (and empty strings).
+# That, or a separator with an optional marker behind it; splitting on it yields tokens (and empty strings).
 TOKEN_SPLIT = r"(^s?[0-9]+:|#(s?[0-9]+:)?)"
 # Looser separator of the inputter history: the marker digits may be missing.
 LOOSE_SEPARATOR = r"#(s?[0-9]*:)?"

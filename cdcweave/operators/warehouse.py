@@ -113,6 +113,13 @@ def completed(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
+def completed_parts(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders below ``path`` that whole writes have left."""
+    markers = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "*/_SUCCESS")
+    found = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(markers)
+    return [file.getPath().getParent().getName() for file in found or []]
+
+
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a warehouse table back with its own column order."""
     df = spark.read.schema(schema).parquet(path)

@@ -36,7 +36,12 @@ REC = "REC"
 def decode_record(df: DataFrame, dictionary: Dictionary, binary: bool, payload: str = "XMLRECORD",
                   out: str = REC, error: str | None = None,
                   field_sep: str = dec.FIELD_SEPARATOR) -> DataFrame:
-    """Decode the payload into the record struct with the matching decoder."""
+    """Decode the payload into the record struct with the matching decoder.
+
+    Changes that have the record already, as those of a decoded source, stay as they are.
+    """
+    if out in df.columns and error is None:
+        return df
     if binary:
         return dec.decode_blob_record(df, dictionary, payload, out, error, field_sep=field_sep)
     return dec.decode_xml_record(df, dictionary, payload, out, error)
@@ -160,13 +165,3 @@ def split_sink(changes: DataFrame, calendar: DataFrame, clock: dt.datetime | Col
     segments = dec.split_blob(base, "XMLRECORD", field_sep)
     status = blob_position_status(segments)
     return status.select(*SINK_ENVELOPE, "VALUE", "V_M", "V_S", "FLAG_STATUS", "BANKING_DATE")
-
-
-def run_flow(changes: DataFrame, calendar: DataFrame, request: Request, dictionary: Dictionary | None,
-             clock: dt.datetime | Column | None = None) -> DataFrame:
-    """Pick the flow a request needs."""
-    if request.proc_type.upper() == "BLOB_SPLIT":
-        return split_sink(changes, calendar, clock, blob_separator(request))
-    if request.is_multivalue:
-        return multivalue_sink(changes, calendar, request, dictionary, clock)
-    return single_sink(changes, calendar, request, dictionary, clock)

@@ -313,12 +313,13 @@ def carry_single_values(spark: SparkSession, base_dir: str) -> DataFrame:
                       "DATE_TIME", "INPUTTER", "CO_CODE", "CURR_NO")
 
 
-def request_tombstones(t: Tables, req: Request, split: HotKeySplit = DEFAULT_SPLIT) -> DataFrame:
+def request_tombstones(t: Tables, req: Request, split: HotKeySplit = DEFAULT_SPLIT,
+                       source: DataFrame | None = None) -> DataFrame:
     """Tombstone positions of a multi-value request's source changes."""
     dictionary = t.dictionary(req.schema_name)
     vm, vs = exploded_field_names(req, dictionary)
     dictionary = dictionary.restrict(vm + vs)
-    changes = with_order_columns(t.changes(req.source_table))
+    changes = with_order_columns(source if source is not None else t.changes(req.source_table))
     decoded = decode_record(changes, dictionary, t.is_binary(req.source_table), field_sep=blob_separator(req))
     versions = with_positions(decoded, REC, vm, vs).select("RECID", "POS", "CURRENT_TS", "COMMIT_SCN", "COMMIT_TS", POSITIONS)
     return tombstone_positions(first_deliveries(versions), split=split)
@@ -468,23 +469,25 @@ def keyed_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_request(spark: SparkSession, base_dir: str, proc_name: str, table_path: str | None = None,
-                 tombstones: bool = False) -> DataFrame:
+                 tombstones: bool = False, source: DataFrame | None = None) -> DataFrame:
     """Upsert a request's rows into its warehouse table and report violations.
 
     The table is written partitioned by BANKING_DATE; constraint violations
-    are written beside it.  Returns the table (without LOAD_POS).
+    are written beside it.  Returns the table (without LOAD_POS). ``source``
+    replaces the request's change table, for example by its decoded changes.
     """
     t = Tables(spark, base_dir)
     req = t.request(proc_name)
     root = work_dir(spark, f"warehouse-{proc_name.lower()}")
     path = table_path or f"{root}/table"
-    shaped = warehouse_rows(t, proc_name)
+    changes = source if source is not None else t.changes(req.source_table)
+    shaped = warehouse_rows_on(t, proc_name, changes, t.calendar())
     # Written once to the shared work folder: tombstone rows, the violation
     # report and the merge all read it, so the payloads are decoded only once.
     shaped.write.mode("overwrite").parquet(f"{root}/rows")
     rows = spark.read.schema(shaped.schema).parquet(f"{root}/rows")
     if tombstones and req.is_multivalue:
-        retractions = retraction_rows(rows, request_tombstones(t, req), req)
+        retractions = retraction_rows(rows, request_tombstones(t, req, source=changes), req)
         retractions.write.mode("overwrite").parquet(f"{root}/retractions")
         rows = rows.unionByName(spark.read.schema(shaped.schema).parquet(f"{root}/retractions"))
     key = warehouse_key(t, proc_name)
@@ -547,20 +550,47 @@ def rekey(spark: SparkSession, base_dir: str, partitions: int = REKEY_PARTITIONS
     return spark.read.schema(sink.schema).parquet(out)
 
 
+def decoded_sources(t: Tables, requests: list[Request], folder: str) -> dict[str, DataFrame]:
+    """Per request, its changes with their decoded record, from one scan and decode for all requests alike.
+
+    Requests share a source where table, dictionary and separator are the same.
+    The record holds the fields that any of them reads, and each reads only its
+    own from the written files. The payload is kept for requests that split it.
+    """
+    shared: dict[tuple, list[Request]] = {}
+    for req in requests:
+        shared.setdefault((req.source_table, req.schema_name, blob_separator(req)), []).append(req)
+    sources = {}
+    for place, ((table, schema_name, separator), alike) in enumerate(shared.items()):
+        changes = t.changes(table)
+        reading = [req for req in alike if req.proc_type.upper() != "BLOB_SPLIT"]
+        if reading:
+            dictionary = t.dictionary(schema_name)
+            wanted = dictionary.restrict(s.source_field for req in reading for s in req.fields)
+            decoded = decode_record(changes, wanted if wanted.entries else dictionary, t.is_binary(table), field_sep=separator)
+            decoded = decoded if len(reading) < len(alike) else decoded.withColumn("XMLRECORD", F.lit(None).cast(changes.schema["XMLRECORD"].dataType))
+            decoded.write.parquet(f"{folder}/{place}")
+            changes = t.spark.read.schema(decoded.schema).parquet(f"{folder}/{place}")
+        sources.update({req.proc_name: changes for req in alike})
+    return sources
+
+
 def proc_request_runner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run every request through its flow into its own warehouse table.
 
-    Returns one row per request: name, flow, table folder and row count.
+    Each source table is scanned and decoded once for all its requests. Returns
+    one row per request: name, flow, table folder and row count.
     """
     t = Tables(spark, base_dir)
     root = work_dir(spark, "requests")
+    sources = decoded_sources(t, t.requests, f"{root}/decoded")
     summaries = []
     for req in t.requests:
         flow = ("BLOB_SPLIT" if req.proc_type.upper() == "BLOB_SPLIT"
                 else "MULTIVALUE" if req.is_multivalue else "SINGLE")
         path = f"{root}/{req.proc_name.lower()}"
         table = load_request(spark, base_dir, req.proc_name, table_path=path,
-                             tombstones=flow == "MULTIVALUE")
+                             tombstones=flow == "MULTIVALUE", source=sources[req.proc_name])
         summaries.append(table.agg(F.count(F.lit(1)).alias("ROWS")).select(
             F.lit(req.proc_name).alias("PROC_NAME"), F.lit(flow).alias("FLOW"),
             F.lit(path).alias("TABLE_PATH"), F.col("ROWS")))

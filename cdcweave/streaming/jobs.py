@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from cdcweave.functions.convert import commit_scn
 from cdcweave.operators.calendar import with_banking_date
@@ -36,6 +36,11 @@ from cdcweave.sources.sinks import overwrite_partitions
 from cdcweave.spec import Request
 
 BATCH = "batch_id"
+BUCKET = "bucket"
+# Buckets of records in the state of a stream with tombstones.
+STATE_BUCKETS = 16
+# Micro-batches after which a streamed table is compacted.
+COMPACT_EVERY = 50
 
 
 @dataclass(frozen=True)
@@ -235,14 +240,16 @@ def stream_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def start_warehouse_stream(spark: SparkSession, base_dir: str, proc_name: str, table_path: str,
                            folders: StreamFolders, source: str | None = None,
                            max_files_per_trigger: int | None = None, available_now: bool = True,
-                           tombstones: bool = False):
+                           tombstones: bool = False, compact_every: int = COMPACT_EVERY,
+                           state_buckets: int = STATE_BUCKETS):
     """Bring a request's warehouse table up to date with every micro-batch.
 
     A micro-batch adds files under its own batch id and rewrites none of the
     others; ``read_stream_table`` picks the rows that hold. Without tombstones
     it adds the winning row of each key it touches. With them it adds all
     rows of each record it touches, worked out anew from the record's whole
-    history, so that late changes correct the tombstones after them.
+    history, so that late changes correct the tombstones after them. After every
+    ``compact_every`` micro-batches the table is compacted.
     """
     t = Tables(spark, base_dir)
     req = t.request(proc_name)
@@ -255,13 +262,36 @@ def start_warehouse_stream(spark: SparkSession, base_dir: str, proc_name: str, t
         batch = spread(batch)
         rows = jobs.warehouse_rows_on(t, proc_name, batch, calendar)
         if tombstones:
-            rows = _rebuilt_records(t, req, batch, rows, folders, batch_id)
+            rows = _rebuilt_records(t, req, batch, rows, folders, batch_id, state_buckets)
         winners = wh.keyed_upsert(rows, key).withColumn(BATCH, F.lit(batch_id))
         overwrite_partitions(winners, table_path, "BANKING_DATE", BATCH)
+        if (batch_id + 1) % compact_every == 0:
+            compact_stream_table(spark, table_path, rows.schema, key, batch_id, tombstones)
 
     return run_stream(stream.writeStream.foreachBatch(per_batch), folders.checkpoint, available_now)
 
 
+def _valid_rows(spark: SparkSession, path: str, schema: StructType, key: Sequence[str], tombstones: bool,
+                last_batch: int | None = None) -> DataFrame:
+    """The rows that hold after ``last_batch``, with the micro-batch that each comes from.
+
+    They are those of the newest whole snapshot and of the micro-batches behind it.
+    """
+    stored = StructType([*schema.fields, StructField(BATCH, LongType())])
+    snapshots = [int(name) for name in wh.completed_parts(spark, f"{path}-snapshots")]
+    newest = max((s for s in snapshots if last_batch is None or s <= last_batch), default=None)
+    rows = spark.read.schema(stored).parquet(path)
+    if last_batch is not None:
+        rows = rows.filter(F.col(BATCH) <= last_batch)
+    if newest is not None:
+        whole = spark.read.schema(stored).parquet(f"{path}-snapshots/{newest}")
+        rows = rows.filter(F.col(BATCH) > newest).unionByName(whole)
+    if tombstones:
+        last = rows.groupBy("RECID").agg(F.max(BATCH).alias(BATCH))
+        return rows.join(last, ["RECID", BATCH], "left_semi").select(*stored.fieldNames())
+    return wh.keyed_upsert(rows, key)
+
+
 def read_stream_table(spark: SparkSession, path: str, schema: StructType, key: Sequence[str],
                       tombstones: bool = False) -> DataFrame:
     """The current rows of a table that ``start_warehouse_stream`` keeps.
@@ -269,21 +299,33 @@ def read_stream_table(spark: SparkSession, path: str, schema: StructType, key: S
     With tombstones, a record's rows are those of the last micro-batch that
     touched it; otherwise each key has its winning row among all micro-batches.
     """
-    rows = spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType())])).parquet(path)
-    if tombstones:
-        last = rows.groupBy("RECID").agg(F.max(BATCH).alias(BATCH))
-        return rows.join(last, ["RECID", BATCH], "left_semi").select(*schema.fieldNames())
-    return wh.keyed_upsert(rows.select(*schema.fieldNames()), key)
+    return _valid_rows(spark, path, schema, key, tombstones).select(*schema.fieldNames())
+
+
+def compact_stream_table(spark: SparkSession, path: str, schema: StructType, key: Sequence[str], last_batch: int,
+                         tombstones: bool = False) -> None:
+    """Write the rows that hold after a micro-batch as a snapshot, from which readers go on.
+
+    A snapshot counts once it is whole, and nothing else changes, so a crash at
+    any step leaves readers with the one before it. The files that it replaces
+    are no longer read and may be removed by whoever looks after the storage.
+    """
+    folder = f"{path}-snapshots/{last_batch}"
+    if not wh.completed(spark, folder):
+        rows = _valid_rows(spark, path, schema, key, tombstones, last_batch)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("BANKING_DATE").parquet(folder)
 
 
 def _rebuilt_records(t: Tables, req: Request, batch: DataFrame, rows: DataFrame, folders: StreamFolders,
-                     batch_id: int) -> DataFrame:
+                     batch_id: int, buckets: int) -> DataFrame:
     """All rows, tombstones included, of the records that a micro-batch touches.
 
-    The state holds the live rows and the positions of every change, under the
-    batch id of its delivery. A replayed batch writes its own part again and
-    reads no later one. Live rows keep the banking date of their own batch.
+    The state holds the live rows and the positions of every change, in buckets
+    of records and under the batch id of its delivery. A batch reads the buckets
+    of its own records only. A replayed one writes its own part again and reads
+    no later one. Live rows keep the banking date of their own batch.
     """
+    bucket = F.pmod(F.xxhash64("RECID"), F.lit(buckets)).cast("int")
     dictionary = t.dictionary(req.schema_name)
     vm, vs = exploded_field_names(req, dictionary)
     decoded = decode_record(with_order_columns(batch), dictionary.restrict(vm + vs), t.is_binary(req.source_table),
@@ -291,13 +333,14 @@ def _rebuilt_records(t: Tables, req: Request, batch: DataFrame, rows: DataFrame,
     versions = with_positions(decoded, REC, vm, vs).select(
         "RECID", "POS", "CURRENT_TS", "COMMIT_SCN", "COMMIT_TS", POSITIONS)
     touched = batch.select("RECID").distinct()
+    here = [row[0] for row in touched.select(bucket).distinct().collect()]
 
     def remembered(part: DataFrame, name: str) -> DataFrame:
         path = f"{folders.state}/{name}"
-        overwrite_partitions(part.withColumn(BATCH, F.lit(batch_id)), path, BATCH)
-        schema = StructType([*part.schema.fields, StructField(BATCH, LongType())])
-        log = t.spark.read.schema(schema).parquet(path).filter(F.col(BATCH) <= batch_id)
-        return log.drop(BATCH).join(touched, "RECID", "left_semi")
+        overwrite_partitions(part.withColumn(BUCKET, bucket).withColumn(BATCH, F.lit(batch_id)), path, BUCKET, BATCH)
+        schema = StructType([*part.schema.fields, StructField(BUCKET, IntegerType()), StructField(BATCH, LongType())])
+        log = t.spark.read.schema(schema).parquet(path).filter(F.col(BUCKET).isin(here) & (F.col(BATCH) <= batch_id))
+        return log.drop(BUCKET, BATCH).join(touched, "RECID", "left_semi")
 
     live = remembered(rows, "rows")
     dropped = tombstone_positions(dedupe_deliveries(remembered(versions, "versions")))

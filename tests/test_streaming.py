@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cdcweave.plans import jobs, reports
-from cdcweave.streaming import balances
+from cdcweave.streaming import balances, keyed
 from cdcweave.streaming import jobs as streams
 from cdcweave.operators import warehouse as wh
 
@@ -97,7 +97,7 @@ def test_stream_counts_equal_batch(spark, sf001, scratch):
 
 
 @pytest.mark.parametrize("proc_name,tombstones", [("ACCOUNT", False), ("ACCOUNT_CREDIT_INT", True)])
-def test_stream_warehouse_equals_batch_load(spark, sf001, scratch, proc_name, tombstones):
+def test_stream_warehouse_equals_batch_load_through_compactions(spark, sf001, scratch, proc_name, tombstones):
     t = jobs.Tables(spark, sf001)
     req = t.request(proc_name)
     src = f"{scratch}/src"
@@ -106,20 +106,26 @@ def test_stream_warehouse_equals_batch_load(spark, sf001, scratch, proc_name, to
     folders = streams.StreamFolders(f"{scratch}/job")
     path = f"{scratch}/table"
     streams.start_warehouse_stream(spark, sf001, proc_name, path, folders, source=src,
-                                   max_files_per_trigger=1, tombstones=tombstones)
+                                   max_files_per_trigger=1, tombstones=tombstones, compact_every=2)
     _cut(table_file, src, 4)
     streams.start_warehouse_stream(spark, sf001, proc_name, path, folders, source=src,
-                                   max_files_per_trigger=1, tombstones=tombstones)
+                                   max_files_per_trigger=1, tombstones=tombstones, compact_every=2)
     schema = jobs.warehouse_rows(t, proc_name).schema
     key = jobs.warehouse_key(t, proc_name)
     got = streams.read_stream_table(spark, path, schema, key, tombstones).drop(wh.POSITION)
     want = _rows(jobs.load_request(spark, sf001, proc_name, tombstones=tombstones))
     assert _rows(got) == want
+    # Both snapshots are whole; the newest one has one row per key and is all that is read.
+    assert sorted(wh.completed_parts(spark, f"{path}-snapshots")) == ["1", "3"]
+    snapshot = spark.read.parquet(f"{path}-snapshots/3")
+    assert snapshot.count() == snapshot.select(*key).distinct().count() == len(want)
+    # A snapshot that a crash left unfinished is not read.
+    shutil.copytree(f"{path}-snapshots/1", f"{path}-snapshots/9", ignore=shutil.ignore_patterns("_SUCCESS"))
 
     # The first file arrives once more: redeliveries change nothing.
     shutil.copy(f"{src}/part-000.parquet", f"{src}/part-900.parquet")
     streams.start_warehouse_stream(spark, sf001, proc_name, path, folders, source=src,
-                                   max_files_per_trigger=1, tombstones=tombstones)
+                                   max_files_per_trigger=1, tombstones=tombstones, compact_every=2)
     again = streams.read_stream_table(spark, path, schema, key, tombstones).drop(wh.POSITION)
     assert _rows(again) == want
 
@@ -183,3 +189,29 @@ def test_stage_is_readable_as_a_stream_by_a_later_job(spark, sf001, scratch):
     got = spark.read.parquet(reader.output)
     assert got.count() == stage.count() == jobs.Tables(spark, sf001).changes(jobs.ACCOUNT).count()
     assert got.select("POS", "REP_TS").distinct().count() == stage.select("POS", "REP_TS").distinct().count()
+
+
+def test_a_later_stream_reads_each_key_in_commit_order(spark, sf0001, scratch):
+    """Also after both streams were stopped and started again in between."""
+    src, folders = f"{scratch}/src", streams.StreamFolders(f"{scratch}/published")
+    later = streams.StreamFolders(f"{scratch}/later")
+    table = os.path.join(sf0001, "account_changes.parquet")
+    sink = jobs.account_single_sink(spark, sf0001)
+    for ready in (1, 3):
+        _cut(table, src, 3, first=ready)
+        keyed.start_keyed_stream(spark, sf0001, "ACCOUNT", folders, src, max_files_per_trigger=1)
+        copied = keyed.stream_published(spark, folders, sink.schema).writeStream.format("parquet").option("path", later.output)
+        streams.run_stream(copied, later.checkpoint)
+    rows = spark.read.parquet(later.output)
+    assert _rows(rows.drop(keyed.OFFSET)) == _rows(sink)
+    by_key = {}
+    for r in rows.orderBy("ROWKEY", keyed.OFFSET).collect():
+        by_key.setdefault(r.ROWKEY, []).append(r)
+    for found in by_key.values():
+        offsets = [r.KEY_OFFSET for r in found]
+        assert len(set(offsets)) == len(offsets)
+        for a, b in zip(found, found[1:]):
+            same_batch = a.KEY_OFFSET // keyed.BATCH_OFFSETS == b.KEY_OFFSET // keyed.BATCH_OFFSETS
+            assert not same_batch or a.COMMIT_SCN <= b.COMMIT_SCN
+    places = spark.read.parquet(folders.output).select("ROWKEY", keyed.PARTITION).distinct()
+    assert places.count() == len(by_key) and places.select(keyed.PARTITION).distinct().count() == keyed.PARTITIONS

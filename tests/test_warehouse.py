@@ -11,6 +11,7 @@ from cdcweave.operators import warehouse as wh
 from cdcweave.operators.calendar import with_banking_date
 from cdcweave.operators.history import with_order_columns
 from cdcweave.operators.tombstones import tombstone_positions, with_positions
+from cdcweave.plans import jobs
 from cdcweave.plans.flows import decode_record, multivalue_sink
 from cdcweave.sources.catalog import CALENDAR_SCHEMA, dictionary_from_rows
 from cdcweave.sources.changes import envelope_schema
@@ -135,7 +136,6 @@ def test_interrupted_merge_finishes_from_staging(spark, scratch):
 
 
 def test_retraction_rows_equal_tombstones_in_the_flow(spark, sf001):
-    from cdcweave.plans import jobs
     t = jobs.Tables(spark, sf001)
     req = t.request("ACCOUNT_CREDIT_INT")
     tomb = jobs.request_tombstones(t, req)
@@ -149,7 +149,6 @@ def test_retraction_rows_equal_tombstones_in_the_flow(spark, sf001):
 
 
 def test_incremental_merge_equals_one_load_and_rerun_changes_nothing(spark, sf001, scratch):
-    from cdcweave.plans import jobs
     clocks = ("STREAM_TS", "TIME_UPDATE")
     key = lambda r: tuple(str(x) for x in r)
     rows = lambda df: sorted((tuple(r) for r in df.drop(*clocks).collect()), key=key)
@@ -166,9 +165,21 @@ def test_incremental_merge_equals_one_load_and_rerun_changes_nothing(spark, sf00
 
 
 def test_request_runner_writes_one_table_per_request(spark, sf0001):
-    from cdcweave.plans import jobs
     summary = {r.PROC_NAME: r for r in jobs.proc_request_runner(spark, sf0001).collect()}
     assert set(summary) == {r.proc_name for r in jobs.Tables(spark, sf0001).requests}
     assert summary["ACCOUNT"].ROWS == jobs.account_warehouse_load(spark, sf0001).count()
     assert summary["COLLATERAL_SEGMENTS"].FLOW == "BLOB_SPLIT"
     assert summary["ACCOUNT_CREDIT_INT"].ROWS == jobs.credit_interest_warehouse_load(spark, sf0001).count()
+
+
+def test_requests_share_one_decode_and_load_the_same_tables(spark, sf0001, scratch):
+    t = jobs.Tables(spark, sf0001)
+    sources = jobs.decoded_sources(t, t.requests, f"{scratch}/decoded")
+    assert len(os.listdir(f"{scratch}/decoded")) == len({r.source_table for r in t.requests})
+    for req in t.requests:
+        multi = req.is_multivalue
+        shared = jobs.load_request(spark, sf0001, req.proc_name, tombstones=multi, source=sources[req.proc_name])
+        assert "from_xml" not in jobs.warehouse_rows_on(t, req.proc_name, sources[req.proc_name], t.calendar())._jdf.queryExecution().toString()
+        alone = jobs.load_request(spark, sf0001, req.proc_name, tombstones=multi)
+        clocks = ("STREAM_TS", "TIME_UPDATE")
+        assert sorted(map(str, shared.drop(*clocks).collect())) == sorted(map(str, alone.drop(*clocks).collect()))
