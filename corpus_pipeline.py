@@ -3,6 +3,11 @@
 Each stage takes the documents that its predecessor kept. ``run`` writes what a
 stage returns as Parquet and reads it again for the next one, so a lost
 executor never costs more than the current stage.
+
+Documents whose text is null, empty or without letters have no language and go
+in the first stage. Repeated rows of a document are treated alike in all stages.
+Further columns pass through all stages but the last, whatever their names. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
