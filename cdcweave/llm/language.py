@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +30,19 @@ PREDICTED = "doc_id long, lang_pred string, score double"
 
 
 class BackoffModel:
-    """Per-language log frequencies of words and letter groups."""
+    """Per-language log frequencies of words and letter groups.
+
+    Words are found by their hashes in one sorted array, so that a model of all
+    words of the training texts takes a few megabytes in each task.
+    """
 
     def __init__(self, counts: dict[str, dict[str, int]]) -> None:
         self.languages = sorted(counts)
-        self._words = self._log_frequencies([counts[lang] for lang in self.languages])
-        self._groups = {}
+        words, scores = self._log_frequencies([counts[lang] for lang in self.languages])
+        hashes = self._hashes(words)
+        order = np.argsort(hashes)
+        self._hashed, self._scores = hashes[order], scores[order]
+        self._groups = []
         for size in GROUP_SIZES:
             tables = []
             for lang in self.languages:
@@ -43,7 +51,12 @@ class BackoffModel:
                     for group in self._split(word, size):
                         table[group] += count
                 tables.append(table)
-            self._groups[size] = self._log_frequencies(tables)
+            groups, scores = self._log_frequencies(tables)
+            self._groups.append(({group: place for place, group in enumerate(groups)}, scores))
+
+    @staticmethod
+    def _hashes(words: list[str]) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
     @staticmethod
     def _split(word: str, size: int) -> list[str]:
@@ -51,27 +64,33 @@ class BackoffModel:
         return [marked[i:i + size] for i in range(len(marked) - size + 1)]
 
     @staticmethod
-    def _log_frequencies(tables: list[dict[str, int]]) -> dict[str, np.ndarray]:
+    def _log_frequencies(tables: list[dict[str, int]]) -> tuple[list[str], np.ndarray]:
         """Add-half estimates: an entry that a language lacks still has some weight, the same in all of them.
 
         A floor by the language's own size would favour those with few words.
         """
-        entries = set().union(*tables) if tables else set()
+        entries = list(set().union(*tables))
+        counts = np.array([[t.get(e, 0) for e in entries] for t in tables], np.float32).reshape(len(tables), -1).T
         totals = np.array([sum(t.values()) + 0.5 * len(entries) for t in tables])
-        floor = 0.5 / totals.max(initial=1)
-        return {e: np.log([(t[e] + 0.5) / total if e in t else floor for t, total in zip(tables, totals)]).astype(np.float32)
-                for e in entries}
-
-    def word_scores(self, word: str) -> np.ndarray:
-        known = self._words.get(word)
-        if known is not None:
-            return known
-        for step, size in enumerate(GROUP_SIZES, 1):
-            table = self._groups[size]
-            found = [table[group] for group in self._split(word, size) if group in table]
+        return entries, np.log(np.where(counts > 0, (counts + 0.5) / totals, 0.5 / totals.max(initial=1))).astype(np.float32)
+
+    def scores_of(self, words: list[str]) -> np.ndarray:
+        """A row for each word: its own scores if it is known, else those of its letter groups."""
+        hashes = self._hashes(words)
+        at = np.minimum(np.searchsorted(self._hashed, hashes), max(0, len(self._hashed) - 1))
+        known = self._hashed[at] == hashes if len(self._hashed) else np.zeros(len(words), bool)
+        scores = np.zeros((len(words), len(self.languages)), np.float32)
+        scores[known] = self._scores[at[known]]
+        for place in np.flatnonzero(~known).tolist():
+            scores[place] = self._back_off(words[place])
+        return scores
+
+    def _back_off(self, word: str) -> np.ndarray | float:
+        for step, (size, (places, scores)) in enumerate(zip(GROUP_SIZES, self._groups), 1):
+            found = [places[group] for group in self._split(word, size) if group in places]
             if found:
-                return np.mean(found, axis=0) + step * np.log(STEP_DOWN)
-        return np.zeros(len(self.languages), np.float32)
+                return scores[found].mean(axis=0) + step * np.log(STEP_DOWN)
+        return 0.0
 
 
 class Predictor:
@@ -97,9 +116,11 @@ class Predictor:
     def _sum(self, words: list[str]) -> np.ndarray:
         if len(self._at) + len(words) > KEPT_WORDS:
             self._at.clear()
-        for word in set(words).difference(self._at):
-            self._scores[len(self._at)] = self._model.word_scores(word)
-            self._at[word] = len(self._at)
+        new = list(set(words).difference(self._at))
+        if new:
+            start = len(self._at)
+            self._scores[start:start + len(new)] = self._model.scores_of(new)
+            self._at.update(zip(new, range(start, start + len(new))))
         return self._scores[list(map(self._at.__getitem__, words))].sum(axis=0, dtype=np.float64)
 
 
@@ -115,8 +136,8 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Backof
              .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
              .groupBy("lang", "word").agg(F.count("*").alias("n")))
     counts: dict[str, Counter] = defaultdict(Counter)
-    for row in words.collect():
-        counts[row.lang][row.word] = row.n
+    for lang, word, n in zip(*(column.to_pylist() for column in words.toArrow().columns)):
+        counts[lang][word] = n
     return BackoffModel(counts)
 
 
