@@ -39,13 +39,15 @@ WITH_ARGUMENTS = {
     "parse_date": "CAST(try_to_timestamp({0}, {1}) AS DATE)",
     "parse_timestamp": "try_to_timestamp({0}, {1})",
     "substring": "substring({0}, {1})",
-    "field_part": "nullif(split_part({0}, {1}), '')",
+    # Split at the literal delimiter {2}; part {3} may be empty, and is null only where there is none.
+    "field_part": r"try_element_at(split({0}, concat('\\Q', {2}, '\\E')), {3})",
 }
 
 
 def _builtin(name: str, arguments: str | None, column: str) -> Column:
     if arguments:
-        return F.expr(WITH_ARGUMENTS[name].format(f"`{column}`", arguments))
+        first, _, last = arguments.rpartition(",")
+        return F.expr(WITH_ARGUMENTS[name].format(f"`{column}`", arguments, first, last))
     return BUILTIN_FUNCTIONS[name](F.col(column))
 
 

@@ -48,6 +48,8 @@ def test_numbers_with_a_newline_or_beyond_the_type_are_null(spark):
     ("PARSE_DATE([1]) D", "20261105", dt.date(2026, 11, 5)),
     ("field_part([1], '-', 3) D", "a-b-c", "c"),
     ("field_part($, '-', 4) D", "a-b-c", None),
+    ("field_part($, '_', 2) D", "a__b", ""),
+    ("field_part($, '.', 2) D", "a.b", "b"),
 ])
 def test_named_transforms_take_arguments(spark, spelling, value, want):
     inputs = FieldInputs(scalar=F.col, marker=F.col)
