@@ -14,6 +14,7 @@ import pytest
 
 from cdcweave.operators.alignment import align
 from cdcweave.operators.ordered import HotKeySplit, with_last_known
+from cdcweave.operators.successors import with_followers
 from cdcweave.plans import audits, controls, jobs, positions, temporal
 
 FORCED = HotKeySplit(min_hot_rows=20, rows_per_range=10)
@@ -221,3 +222,52 @@ def test_restated_closing_balances(spark, sf0001):
 
 def test_positions_are_what_movements_take(spark, sf0001):
     assert positions.account_daily_positions(spark, sf0001).groupBy("POSITION_DATE", "RECID").count().where("count > 1").count() == 0
+
+
+def brute_followers(versions):
+    """``(name, follower, from, to)`` by looking at what is known at each moment of arrival."""
+    spans, moments = [], sorted({known for _, known in versions})
+    held = {}
+    for moment in [*moments, None]:
+        now = [name for name, known in versions if moment is not None and known <= moment]
+        pairs = dict(zip(now, [*now[1:], None]))
+        for name, (follower, since) in list(held.items()):
+            if moment is None or pairs[name] != follower:
+                spans.append((name, follower, since, moment))
+                del held[name]
+        for name, follower in pairs.items():
+            held.setdefault(name, (follower, moment))
+    return spans
+
+
+def test_followers_as_knowledge_grows(spark):
+    draw, day = random.Random(5), dt.datetime(2024, 1, 1)
+    rows = []
+    for key in range(40):
+        size = draw.choice([1, 2, 5, 60])
+        arrivals = {0: sorted, 1: lambda x: sorted(x, reverse=True), 2: list}[key % 3](
+            [draw.randrange(1, 2 * size + 1) for _ in range(size)])
+        rows += [(key, i // 2 if i > 1 else None, f"{key}-{i:03}", day + dt.timedelta(seconds=a)) for i, a in enumerate(arrivals)]
+    table = spark.createDataFrame(rows, "k int, a int, b string, known timestamp_ntz").repartition(4)
+    want = Counter()
+    for key in range(40):
+        want.update(brute_followers([(b, known) for k, _, b, known in rows if k == key]))
+    for split in (FORCED, HotKeySplit()):
+        got = with_followers(table, ["k"], ["a", "b"], "known", "b", split).collect()
+        assert Counter((r.b, r.follower, r.known_from, r.known_to) for r in got) == want
+    empty = with_followers(table.where("k < 0"), ["k"], ["a", "b"], "known", "b")
+    assert empty.count() == 0
+
+
+def test_account_history_on_two_axes(spark, sf0001):
+    records, images = defaultdict(list), {}
+    for r, cells in first_deliveries(spark, sf0001, jobs.ACCOUNT):
+        if sent(r.CURRENT_TS):
+            records[r.RECID].append(((r.POS, int(r.SCN)), sent(r.CURRENT_TS)))
+            images[r.POS] = r.RECID, r.OP_TYPE, first(cells, "CURRENCY"), balance(cells)
+    want = Counter((*name, *(follower or (None, None)), since, until)
+                   for versions in records.values() for name, follower, since, until in brute_followers(versions))
+    rows = temporal.account_bitemporal_history(spark, sf0001, FORCED).collect()
+    assert Counter((r.POS, r.COMMIT_SCN, r.NEXT_POS, r.NEXT_SCN, r.KNOWN_FROM, r.KNOWN_TO) for r in rows) == want
+    assert all((r.RECID, r.COMMIT_ACTION, r.CURRENCY, r.WORKING_BALANCE) == images[r.POS] for r in rows)
+    assert len(rows) > len(images)
