@@ -71,10 +71,14 @@ def blob_separator(request: Request | None) -> str:
     return dec.FIELD_SEPARATOR
 
 
-def sink_base(changes: DataFrame, calendar: DataFrame, clock: dt.datetime | Column | None = None) -> DataFrame:
-    """Envelope columns of a sink plus BANKING_DATE, calendar-matched rows only."""
+def sink_base(changes: DataFrame, calendar: DataFrame, clock: dt.datetime | Column | None = None,
+              calendar_key: str = "RECID") -> DataFrame:
+    """Envelope columns of a sink plus BANKING_DATE, calendar-matched rows only.
+
+    ``calendar_key`` names the calendar column that holds the changes' lookup keys.
+    """
     enveloped = with_sink_envelope(changes, clock_column(clock))
-    return with_banking_date(enveloped, calendar)
+    return with_banking_date(enveloped, calendar, key=calendar_key)
 
 
 def request_dictionary(request: Request, dictionary: Dictionary) -> Dictionary:
@@ -88,10 +92,10 @@ def request_dictionary(request: Request, dictionary: Dictionary) -> Dictionary:
 
 
 def single_sink(changes: DataFrame, calendar: DataFrame, request: Request, dictionary: Dictionary,
-                clock: dt.datetime | Column | None = None) -> DataFrame:
+                clock: dt.datetime | Column | None = None, calendar_key: str = "RECID") -> DataFrame:
     """Single-value flow: one typed, dated row per calendar-matched change."""
     dictionary = request_dictionary(request, dictionary)
-    base = sink_base(changes, calendar, clock)
+    base = sink_base(changes, calendar, clock, calendar_key)
     decoded = decode_record(base, dictionary, request.is_binary, field_sep=blob_separator(request))
     return apply_fields(decoded, request.selected(), record_inputs(dictionary),
                         keep=list(SINK_ENVELOPE), tail=["BANKING_DATE"])
@@ -117,7 +121,7 @@ def exploded_field_names(request: Request, dictionary: Dictionary) -> tuple[list
 
 def multivalue_sink(changes: DataFrame, calendar: DataFrame, request: Request, dictionary: Dictionary,
                     clock: dt.datetime | Column | None = None,
-                    tombstones: DataFrame | None = None) -> DataFrame:
+                    tombstones: DataFrame | None = None, calendar_key: str = "RECID") -> DataFrame:
     """Multi-value flow: one typed, dated row per change and position.
 
     ``tombstones`` (POS, V_M, V_S) adds, for each delivery of those changes,
@@ -125,7 +129,7 @@ def multivalue_sink(changes: DataFrame, calendar: DataFrame, request: Request, d
     change's envelope, single values and banking date.
     """
     dictionary = request_dictionary(request, dictionary)
-    base = sink_base(changes, calendar, clock)
+    base = sink_base(changes, calendar, clock, calendar_key)
     decoded = decode_record(base, dictionary, request.is_binary, field_sep=blob_separator(request))
     envelope = list(SINK_ENVELOPE)
     sv_names = [output_column_name(s) for s in request.sv_fields]
@@ -159,9 +163,9 @@ def _fill_missing_cells(df: DataFrame, specs: Sequence[FieldSpec], dictionary: D
 
 
 def split_sink(changes: DataFrame, calendar: DataFrame, clock: dt.datetime | Column | None = None,
-               field_sep: str = dec.FIELD_SEPARATOR) -> DataFrame:
+               field_sep: str = dec.FIELD_SEPARATOR, calendar_key: str = "RECID") -> DataFrame:
     """Blob-split flow: one dated row per payload segment, with status."""
-    base = sink_base(changes, calendar, clock)
+    base = sink_base(changes, calendar, clock, calendar_key)
     segments = dec.split_blob(base, "XMLRECORD", field_sep)
     status = blob_position_status(segments)
     return status.select(*SINK_ENVELOPE, "VALUE", "V_M", "V_S", "FLAG_STATUS", "BANKING_DATE")
