@@ -1,12 +1,15 @@
-"""The account sink against a plain-Python rebuild of every field, row by row."""
+"""Typed sinks and their warehouse tables against a plain-Python rebuild of every field, row by row."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
+from collections import Counter, defaultdict
 from decimal import Decimal, InvalidOperation
 
 import brute
+import pytest
 
 from cdcweave.plans import jobs
 
@@ -119,3 +122,146 @@ def test_account_sink_matches_python_rebuild(spark, sf001):
     got, want = sorted(got, key=key), sorted(want, key=key)
     bad = [(g, w) for g, w in zip(got, want) if g != w]
     assert not bad, bad[:2]
+
+
+def _cell(cells, name, m=1, s=1):
+    return next((v for vm, vs, v in (cells or {}).get(name, []) if (vm, vs) == (m, s)), None)
+
+
+def _joined(m, name, delimiter):
+    tokens = _tokens(m.get(name + "_multivalue"))
+    return None if tokens is None else delimiter.join(tokens)
+
+
+def _nth(m, name, n):
+    tokens = _tokens(m.get(name + "_multivalue"))
+    return tokens[n - 1] if tokens and len(tokens) >= n else None
+
+
+def _joint(m, cells):
+    return {"CUSTOMER": m.get("CUSTOMER"), "CO_CODE": m.get("CO_CODE"), "CURRENCY": m.get("CURRENCY")}, lambda v, s: {
+        "JOINT_HOLDER": _cell(cells, "JOINT_HOLDER", v), "RELATION_CODE": _int(_cell(cells, "RELATION_CODE", v)),
+        "ALT_ACCT_TYPE": _cell(cells, "ALT_ACCT_TYPE", v), "ALT_ACCT_ID": _cell(cells, "ALT_ACCT_ID", v, s)}
+
+
+def _credit(m, cells):
+    return {"CR_MINIMUM_BAL": _double(m.get("CR_MINIMUM_BAL")), "CR_OFFSET_ONLY": _double(m.get("CR_OFFSET_ONLY")),
+            "INPUTTER_HIS": _history(m.get("INPUTTER_multivalue")), "LAST_CHANGED": _stamp(_nth(m, "DATE_TIME", 1)),
+            "CO_CODE": m.get("CO_CODE"), "CURR_NO": _int(m.get("CURR_NO"))}, lambda v, s: {
+        "CR_BASIC_RATE": _cell(cells, "CR_BASIC_RATE", v), "CR_MARGIN_OPER": _cell(cells, "CR_MARGIN_OPER", v),
+        "CR_MARGIN_RATE": _double(_cell(cells, "CR_MARGIN_RATE", v)), "CR_MAX_RATE": _double(_cell(cells, "CR_MAX_RATE", v)),
+        "CR_MIN_RATE": _double(_cell(cells, "CR_MIN_RATE", v)), "CR_LIMIT_AMT": _dec(_cell(cells, "CR_LIMIT_AMT", v, s))}
+
+
+def _address(m, cells):
+    return {"COLLATERAL_TYPE": m.get("COLLATERAL_TYPE"), "COMPANY": m.get("COMPANY")}, lambda v, s: {
+        "APPLICATION_ID": _cell(cells, "APPLICATION_ID", v), "ADDRESS": _cell(cells, "ADDRESS", v, s)}
+
+
+def _collateral(m, cells):
+    plain = {name: m.get(name) for name in ("COLLATERAL_CODE", "COLLATERAL_TYPE", "CURRENCY", "COUNTRY", "CUSTOMER", "COMPANY")}
+    return plain | {
+        "NOMINAL_VALUE": _dec(m.get("NOMINAL_VALUE")), "EXECUTION_VALUE": _double(m.get("EXECUTION_VALUE")),
+        "VALUE_DATE": _date(m.get("VALUE_DATE")), "EXPIRY_DATE": _date(m.get("EXPIRY_DATE")),
+        "APPLICATION_ID": _joined(m, "APPLICATION_ID", " "), "DESCRIPTION": _joined(m, "DESCRIPTION", ""),
+        "ADDRESS": _nth(m, "ADDRESS", 1), "INPUTTER_HIS": _history(m.get("INPUTTER_multivalue")),
+        "LAST_CHANGED": _stamp(_nth(m, "DATE_TIME", 1)), "CURR_NO": _int(m.get("CURR_NO"))}, None
+
+
+# Per request: source table, fields by value and by sub-value position, and how to rebuild a change's fields.
+REQUESTS = {
+    "ACCOUNT_JOINT": (jobs.ACCOUNT, ["JOINT_HOLDER", "RELATION_CODE", "ALT_ACCT_TYPE"], ["ALT_ACCT_ID"], _joint),
+    "ACCOUNT_CREDIT_INT": (jobs.CREDIT, jobs.CREDIT_TIERS, ["CR_LIMIT_AMT"], _credit),
+    "COLLATERAL_ADDRESS": (jobs.COLLATERAL, ["APPLICATION_ID"], ["ADDRESS"], _address),
+    "COLLATERAL": (jobs.COLLATERAL, [], [], _collateral),
+    "COLLATERAL_SEGMENTS": (jobs.COLLATERAL, [], [], None),
+}
+
+
+def _segments(payload):
+    if not payload:
+        return [(0, None)]
+    return [(i, part.decode("utf-8", "replace")) for i, part in enumerate(bytes(payload).split(b"\xfe"), 1)]
+
+
+def _change_order(change):
+    scn = int(change.SCN) if re.fullmatch(r"[+-]?[0-9]+", change.SCN) else None
+    return (scn is not None, scn or 0), _ts(change.OP_TS) or dt.datetime.min, change.POS
+
+
+def _rebuilt(spark, base, proc):
+    """Sink rows of a request, and the rows that retract positions which a newer version lacks."""
+    t = jobs.Tables(spark, base)
+    table, vm, vs, fields = REQUESTS[proc]
+    dictionary, decode = t.table_dictionary(table), brute.blob_cells if t.is_binary(table) else brute.xml_cells
+    calendar = {r.RECID: r for r in t.calendar().collect()}
+    changes = [(c, decode(c.XMLRECORD, dictionary)) for c in t.changes(table).collect()]
+    records, dropped = defaultdict(dict), defaultdict(set)
+    for c, cells in changes:
+        records[c.RECID][c.POS] = _change_order(c), set(brute.positions(cells, vm, vs))
+    for versions in records.values():
+        ordered = sorted(versions.values(), key=lambda x: x[0])
+        for (_, before), (order, after) in zip(ordered, ordered[1:]):
+            dropped[order[-1]] = before - after
+    live, retracted = [], []
+    for c, cells in changes:
+        day = calendar.get(c.LOOKUP_KEY)
+        if day is None:
+            continue
+        (readable, scn), _, _ = _change_order(c)
+        after = day.IS_COB_COMPLETED is True and readable and scn > day.COMMIT_SCN
+        row = {"ROWKEY": c.ROWKEY, "LOOKUP_KEY": c.LOOKUP_KEY, "RECID": c.RECID, "OP_TS": c.OP_TS, "REP_TS": c.CURRENT_TS,
+               "COMMIT_TS": _ts(c.OP_TS), "REPLICAT_TS": _ts(c.CURRENT_TS), "TABLE_NAME": c.TABLE,
+               "COMMIT_SCN": scn if readable else None, "COMMIT_ACTION": c.OP_TYPE, "POS": c.POS,
+               "BANKING_DATE": _date(day.TODAY if after else day.LAST_WORKING_DAY)}
+        status = "D" if c.OP_TYPE == "D" else "LIVE"
+        if fields is None:
+            live += [row | {"VALUE": value, "V_M": i, "V_S": 1, "FLAG_STATUS": status if i else "D"}
+                     for i, value in _segments(c.XMLRECORD)]
+            continue
+        single, at = fields(brute.as_map(cells) or {}, cells)
+        if at is None:
+            live.append(row | single)
+            continue
+        live += [row | single | at(m, s) | {"V_M": m, "V_S": s, "FLAG_STATUS": status} for m, s in brute.positions(cells, vm, vs)]
+        retracted += [row | single | dict.fromkeys(at(1, 1)) | {"V_M": m, "V_S": s, "FLAG_STATUS": "D"} for m, s in dropped[c.POS]]
+    return live, retracted
+
+
+def _bag(rows, columns):
+    return Counter(tuple(r[c] for c in columns) for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("proc, job", [
+    ("ACCOUNT_JOINT", jobs.account_joint_multivalue_sink), ("ACCOUNT_CREDIT_INT", jobs.credit_interest_multivalue_sink),
+    ("COLLATERAL_ADDRESS", jobs.collateral_address_multivalue_sink), ("COLLATERAL", jobs.collateral_blob_sink),
+    ("COLLATERAL_SEGMENTS", jobs.collateral_split_sink)])
+def test_sink_matches_python_rebuild(spark, data_root, folder, proc, job):
+    base = os.path.join(data_root, folder)
+    want, _ = _rebuilt(spark, base, proc)
+    sink = job(spark, base).drop("CURRENT_TS", "STREAM_TS")
+    assert set(sink.columns) == set(want[0])
+    got = _bag(sink.collect(), sink.columns)
+    assert got == _bag(want, sink.columns), list((got - _bag(want, sink.columns)).items())[:2]
+
+
+@pytest.mark.parametrize("proc, job", [
+    ("ACCOUNT_JOINT", jobs.account_joint_warehouse_load), ("ACCOUNT_CREDIT_INT", jobs.credit_interest_warehouse_load),
+    ("COLLATERAL_ADDRESS", jobs.collateral_address_warehouse_load), ("COLLATERAL", jobs.collateral_warehouse_load),
+    ("COLLATERAL_SEGMENTS", jobs.collateral_split_warehouse_load)])
+def test_warehouse_table_holds_the_newest_rebuilt_rows(spark, sf0001, proc, job):
+    live, retracted = _rebuilt(spark, sf0001, proc)
+    key = ["RECID", "BANKING_DATE"] + (["V_M", "V_S"] if "V_M" in live[0] else [])
+    order = lambda r: ((r["COMMIT_SCN"] is not None, r["COMMIT_SCN"] or 0), r["COMMIT_TS"] or dt.datetime.min, r["POS"],
+                       -(r["REPLICAT_TS"] or dt.datetime.max).timestamp())
+    newest = {}
+    for r in live + retracted:
+        name = tuple(r[k] for k in key)
+        if name not in newest or order(r) > order(newest[name]):
+            newest[name] = r
+    table = job(spark, sf0001).drop("STREAM_TS", "TIME_UPDATE")
+    texts = {"ROWKEY", "LOOKUP_KEY", "OP_TS", "REP_TS", "TABLE_NAME", "POS"}
+    assert set(table.columns) == set(live[0]) - texts
+    got = _bag(table.collect(), table.columns)
+    assert got == _bag(newest.values(), table.columns)
