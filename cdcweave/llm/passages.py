@@ -79,8 +79,10 @@ class ByteBlock:
         # First and last string over each anchor, by where they start.
         self.low, self.high, chosen = low[valid], high[valid], chosen[valid]
         contexts = _joined(hashes[128][chosen - REACH], hashes[128][chosen - REACH + AROUND - 128])
-        order = np.lexsort((chosen, contexts, grams[chosen]))
-        anchors, contexts = grams[chosen][order], contexts[order]
+        # Anchors are least hashes, so their leading bits are alike; mixed again, they fill all buckets evenly.
+        anchors = _joined(grams[chosen], np.uint64(0))
+        order = np.lexsort((chosen, contexts, anchors))
+        anchors, contexts = anchors[order], contexts[order]
         fresh = np.ones(len(order), bool)
         fresh[1:] = (contexts[1:] != contexts[:-1]) | (anchors[1:] != anchors[:-1])
         self.anchors, self.contexts = anchors[fresh], contexts[fresh]

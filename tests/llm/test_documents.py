@@ -8,6 +8,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -66,6 +68,14 @@ def test_phrases_match_brute_force(spark, monkeypatch):
     assert len(found) == len(texts)
 
 
+def test_anchors_fill_buckets_evenly():
+    pick = random.Random(8)
+    texts = ["".join(pick.choices("abcdefgh ij", k=20_000)) for _ in range(40)]
+    anchors = passages.ByteBlock(pa.table({"doc_id": range(40), "text": texts})).anchors
+    filled = np.bincount((anchors >> np.uint64(58)).astype(int), minlength=64)
+    assert filled.max() < 2 * filled.mean() and filled.min() > 0
+
+
 def test_passages_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BUCKET_HASHES", 100)
     monkeypatch.setattr(passages, "BLOCK_BYTES", 2000)
