@@ -15,7 +15,7 @@ import pytest
 from cdcweave.operators.alignment import align
 from cdcweave.operators.ordered import HotKeySplit, with_last_known
 from cdcweave.operators.successors import with_followers
-from cdcweave.plans import audits, controls, jobs, positions, temporal
+from cdcweave.plans import audits, controls, jobs, positions, reports, temporal
 
 FORCED = HotKeySplit(min_hot_rows=20, rows_per_range=10)
 LOWEST = dt.datetime.min
@@ -271,3 +271,65 @@ def test_account_history_on_two_axes(spark, sf0001):
     assert Counter((r.POS, r.COMMIT_SCN, r.NEXT_POS, r.NEXT_SCN, r.KNOWN_FROM, r.KNOWN_TO) for r in rows) == want
     assert all((r.RECID, r.COMMIT_ACTION, r.CURRENCY, r.WORKING_BALANCE) == images[r.POS] for r in rows)
     assert len(rows) > len(images)
+
+
+def latest_live(spark, base, table):
+    """Each record's last change with its cells, unless that change deletes it."""
+    last = {r.RECID: (r, cells) for r, cells in first_deliveries(spark, base, table)}
+    return {recid: x for recid, x in last.items() if x[0].OP_TYPE != "D"}
+
+
+def whole(text):
+    return int(text) if text and text.lstrip("+-").isdigit() else None
+
+
+def test_current_accounts_and_their_holders(spark, sf0001):
+    live = latest_live(spark, sf0001, jobs.ACCOUNT)
+    rows = reports.current_account_state(spark, sf0001).collect()
+    assert len(rows) == len(live)
+    assert {r.RECID: (r.COMMIT_SCN, r.LOOKUP_KEY, r.CUSTOMER, r.CURRENCY, r.CO_CODE, r.WORKING_BALANCE, r.CURR_NO) for r in rows} == {
+        recid: (int(r.SCN), r.LOOKUP_KEY, first(c, "CUSTOMER"), first(c, "CURRENCY"), first(c, "CO_CODE"), balance(c), whole(first(c, "CURR_NO")))
+        for recid, (r, c) in live.items()}
+    want = Counter()
+    for recid, (_, cells) in live.items():
+        relations = {m: v for m, s, v in (cells or {}).get("RELATION_CODE", []) if s == 1}
+        want.update((recid, m, v, whole(relations.get(m))) for m, s, v in (cells or {}).get("JOINT_HOLDER", []) if s == 1)
+    assert Counter(map(tuple, reports.joint_holder_links(spark, sf0001).collect())) == want and want
+
+
+def test_last_images_of_deleted_accounts(spark, sf0001):
+    history = defaultdict(list)
+    for r, cells in first_deliveries(spark, sf0001, jobs.ACCOUNT):
+        history[r.RECID].append((r, cells))
+    want = {}
+    for recid, changes in history.items():
+        if changes[-1][0].OP_TYPE == "D":
+            images = [(int(r.SCN), first(c, "CUSTOMER"), first(c, "CURRENCY"), balance(c) if first(c, "WORKING_BALANCE") else None)
+                      for r, c in changes[:-1] if r.OP_TYPE in ("I", "U") and c is not None]
+            want[recid] = (changes[-1][0].POS, int(changes[-1][0].SCN), *(images[-1] if images else (None,) * 4))
+    rows = reports.deleted_records_last_image(spark, sf0001).collect()
+    assert {r.RECID: tuple(r)[1:] for r in rows} == want and len(rows) == len(want) > 0
+
+
+def test_activity_of_users(spark, sf0001):
+    found = defaultdict(list)
+    for table in (jobs.ACCOUNT, jobs.CREDIT):
+        for r, cells in first_deliveries(spark, sf0001, table):
+            parts = (first(cells, "INPUTTER") or "").split("_")
+            if len(parts) > 1:
+                found[r.TABLE, parts[1]].append((r.RECID, int(r.SCN)))
+    want = {name: (len(x), len({recid for recid, _ in x}), min(scn for _, scn in x), max(scn for _, scn in x)) for name, x in found.items()}
+    rows = reports.inputter_activity(spark, sf0001).collect()
+    assert {(r.TABLE_NAME, r.INPUTTER_USER): tuple(r)[2:] for r in rows} == want and len(rows) == len(want)
+
+
+def test_collateral_values(spark, sf0001):
+    want = defaultdict(lambda: [0, None])
+    for _, cells in latest_live(spark, sf0001, jobs.COLLATERAL).values():
+        total, text = want[first(cells, "COLLATERAL_TYPE"), first(cells, "CURRENCY")], first(cells, "NOMINAL_VALUE")
+        value = balance({"WORKING_BALANCE": [(1, 1, text)]}) if text is not None else None
+        total[0] += 1
+        if value is not None:
+            total[1] = (total[1] or 0) + value
+    rows = reports.collateral_value_by_type(spark, sf0001).collect()
+    assert {(r.COLLATERAL_TYPE, r.CURRENCY): [r.RECORDS, r.TOTAL_NOMINAL] for r in rows} == dict(want) and len(rows) == len(want)
