@@ -265,3 +265,45 @@ def test_warehouse_table_holds_the_newest_rebuilt_rows(spark, sf0001, proc, job)
     assert set(table.columns) == set(live[0]) - texts
     got = _bag(table.collect(), table.columns)
     assert got == _bag(newest.values(), table.columns)
+
+
+def test_selected_and_carried_fields(spark, sf0001):
+    t = jobs.Tables(spark, sf0001)
+    dictionary, names = t.table_dictionary(jobs.ACCOUNT), [
+        "CUSTOMER", "CO_CODE", "CURRENCY", "JOINT_HOLDER", "RELATION_CODE", "ALT_ACCT_TYPE", "ALT_ACCT_ID"]
+    want = Counter()
+    for c in t.changes(jobs.ACCOUNT).collect():
+        cells = brute.xml_cells(c.XMLRECORD, dictionary)
+        want[c.POS, c.RECID, c.CURRENT_TS, *[_cell(cells, n) for n in names]] += 1
+    selected = jobs.select_fields(spark, sf0001)
+    assert selected.columns == ["POS", "RECID", "REP_TS", *names]
+    assert Counter(map(tuple, selected.collect())) == want
+
+    dictionary, want = t.table_dictionary(jobs.CREDIT), Counter()
+    for c in t.changes(jobs.CREDIT).collect():
+        cells = brute.xml_cells(c.XMLRECORD, dictionary)
+        m = brute.as_map(cells) or {}
+        for v, s in brute.positions(cells, jobs.CREDIT_TIERS, ["CR_LIMIT_AMT"]):
+            want[c.POS, c.RECID, c.CURRENT_TS, v, s, m.get("CR_MINIMUM_BAL"), m.get("CR_OFFSET_ONLY"), m.get("DATE_TIME_multivalue"),
+                 m.get("INPUTTER_multivalue"), m.get("CO_CODE"), m.get("CURR_NO")] += 1
+    assert Counter(map(tuple, jobs.carry_single_values(spark, sf0001).collect())) == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_segment_positions(spark, data_root, folder):
+    base, want = os.path.join(data_root, folder), Counter()
+    for c in jobs.Tables(spark, base).changes(jobs.COLLATERAL).collect():
+        for i, _ in _segments(c.XMLRECORD):
+            want[c.POS, c.RECID, c.CURRENT_TS, str(i), i, 1, "D" if i == 0 or c.OP_TYPE == "D" else "LIVE"] += 1
+    assert Counter(map(tuple, jobs.blob_position_status(spark, base).collect())) == want
+
+
+def test_output_names_are_those_of_the_sinks(spark, sf0001):
+    names = defaultdict(set)
+    for r in jobs.output_naming(spark, sf0001).collect():
+        names[r.proc_name].add(r.OUTPUT_NAME)
+    for proc, job in (("ACCOUNT", jobs.account_single_sink), ("ACCOUNT_CREDIT_INT", jobs.credit_interest_multivalue_sink),
+                      ("COLLATERAL", jobs.collateral_blob_sink)):
+        columns = job(spark, sf0001).columns
+        fields = set(columns[columns.index("POS") + 1:]) - {"V_M", "V_S", "FLAG_STATUS", "BANKING_DATE"}
+        assert fields <= names[proc]
