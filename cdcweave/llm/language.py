@@ -70,7 +70,7 @@ class BackoffModel:
         A floor by the language's own size would favour those with few words.
         """
         entries = list(set().union(*tables))
-        counts = np.array([[t.get(e, 0) for e in entries] for t in tables], np.float32).reshape(len(tables), -1).T
+        counts = np.array([[t.get(e, 0) for e in entries] for t in tables], np.float32).reshape(len(tables), len(entries)).T
         totals = np.array([sum(t.values()) + 0.5 * len(entries) for t in tables])
         return entries, np.log(np.where(counts > 0, (counts + 0.5) / totals, 0.5 / totals.max(initial=1))).astype(np.float32)
 
