@@ -68,3 +68,8 @@ def test_payloads_are_not_shuffled_to_drop_copies(spark, sf001, job):
     for line in _plan(job(spark, sf001)).splitlines():
         if "min_by(" in line:
             assert "XMLRECORD" not in line
+
+
+@pytest.mark.parametrize("job", [jobs.delimited_part, jobs.mv_tokens, jobs.typed_cast, reports.account_history_versions])
+def test_only_fields_that_are_read_are_parsed(spark, sf001, job):
+    assert "StructField(c1," not in _plan(job(spark, sf001))
