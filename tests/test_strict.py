@@ -77,3 +77,21 @@ def test_every_hot_record_is_split(spark):
     plain = with_neighbours(rows, ["k"], ["scn"], "scn", ["scn"])
     columns = sorted(plain.columns)
     assert split.select(columns).exceptAll(plain.select(columns)).count() == 0 and split.count() == 7200
+
+
+def test_rows_that_take_long_to_compute_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_and_return(value):
+        computed.add(1)
+        return value
+
+    slow = F.udf(count_and_return, "long").asNondeterministic()
+    source = spark.range(400).select((F.col("id") % 4).alias("k"), F.col("id").alias("scn"))
+    for least in (1_000, 10):
+        computed.value = 0
+        rows = source.withColumn("v", slow("scn")).where("v >= 0")
+        found = with_neighbours(rows, ["k"], ["scn"], "scn", ["v"], HotKeySplit(min_hot_rows=least, rows_per_range=20), source)
+        assert sorted((r.scn, r["__prev_v"], r["__seq"]) for r in found.collect()) == [
+            (i, i - 4 if i > 3 else None, i // 4 + 1) for i in range(400)]
+        assert computed.value == 400
