@@ -27,15 +27,15 @@ def with_positions(decoded: DataFrame, record: str, vm_names: Sequence[str],
 
 
 def tombstone_positions(changes: DataFrame, key: str = "RECID",
-                        split: HotKeySplit = DEFAULT_SPLIT) -> DataFrame:
+                        split: HotKeySplit = DEFAULT_SPLIT, counted: DataFrame | None = None) -> DataFrame:
     """RECID, POS, COMMIT_SCN of the newer change and each retracted V_M, V_S.
 
     ``changes`` holds one row per change with RECID, POS, COMMIT_SCN,
-    COMMIT_TS and POSITIONS.
+    COMMIT_TS and POSITIONS.  ``counted`` is as in ``assign_ranges``.
     """
     base = changes.select(key, "POS", "COMMIT_SCN", "COMMIT_TS", POSITIONS)
     scanned = with_neighbours(base, [key], list(CHANGE_ORDER_COLUMNS), "COMMIT_SCN",
-                              [POSITIONS], split)
+                              [POSITIONS], split, counted)
     dropped = F.array_except(F.col(f"__prev_{POSITIONS}"), F.col(POSITIONS))
     return (scanned.filter(F.col("__has_prev"))
                    .select(key, "POS", "COMMIT_SCN", F.inline(dropped)))
