@@ -7,10 +7,13 @@ import os
 import re
 from collections import Counter, defaultdict
 from decimal import Decimal, InvalidOperation
+from urllib.parse import unquote, urlparse
 
 import brute
+import pyarrow.parquet as pq
 import pytest
 
+from cdcweave.operators.ordered import HotKeySplit
 from cdcweave.plans import jobs
 
 NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
@@ -307,3 +310,23 @@ def test_output_names_are_those_of_the_sinks(spark, sf0001):
         columns = job(spark, sf0001).columns
         fields = set(columns[columns.index("POS") + 1:]) - {"V_M", "V_S", "FLAG_STATUS", "BANKING_DATE"}
         assert fields <= names[proc]
+
+
+@pytest.mark.parametrize("split", [HotKeySplit(), HotKeySplit(min_hot_rows=100, rows_per_range=700)])
+def test_rekeyed_rows_are_in_commit_order_and_in_files_of_bounded_size(spark, sf001, split):
+    found = jobs.rekey(spark, sf001, 3, split)
+    sink = jobs.account_single_sink(spark, sf001)
+    columns = ["ROWKEY", "COMMIT_SCN", "COMMIT_TS", "POS"]
+    assert found.columns == sink.columns
+    assert found.select(columns).exceptAll(sink.select(columns)).count() == 0 and found.count() == sink.count()
+    last, homes = {}, {}
+    files = sorted(found.inputFiles())
+    for file in files:
+        table = pq.ParquetFile(unquote(urlparse(file).path)).read(columns)
+        assert len(files) == 3 or len(table) < sink.count() / 3
+        for key, *order in zip(*(table[c].to_pylist() for c in columns)):
+            order = [(value is not None, value) for value in order]
+            assert homes.setdefault(key, os.path.dirname(file)) == os.path.dirname(file)
+            assert last.get(key, order) <= order
+            last[key] = order
+    assert len(set(homes.values())) == 3 and (len(files) == 3 or split != HotKeySplit())
