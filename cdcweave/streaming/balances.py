@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pandas as pd
 from pyspark.cloudpickle import register_pickle_by_value
@@ -18,8 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cdcweave.operators.fields import output_column_name
 from cdcweave.operators.warehouse import table_exists
 from cdcweave.plans import jobs
+from cdcweave.plans.flows import single_sink
 from cdcweave.plans.tables import Tables
 from cdcweave.session import work_dir
 from cdcweave.sources.changes import stream_changes
@@ -76,12 +79,19 @@ def replace_winner(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState)
         yield pd.DataFrame(found, columns=[*GROUP, "ACCOUNTS", "WITH_BALANCE", "CENTS"])
 
 
+def _balance_rows(t: Tables, changes: DataFrame) -> DataFrame:
+    """Sink rows of request ACCOUNT with only the fields that totals need, so that no others are decoded."""
+    req = t.request("ACCOUNT")
+    fields = [s for s in req.fields if output_column_name(s) in ("CO_CODE", "CURRENCY", "WORKING_BALANCE")]
+    return single_sink(changes, t.calendar(), replace(req, fields=type(req.fields)(fields)), t.dictionary(req.schema_name))
+
+
 def start_balance_stream(spark: SparkSession, base_dir: str, folders: StreamFolders, source: str | None = None,
                          max_files_per_trigger: int | None = None, available_now: bool = True):
     """Keep the totals current from arriving account changes, dated by the calendar as it stands."""
     t = Tables(spark, base_dir)
     changes = stream_changes(spark, source or t.path(jobs.ACCOUNT), False, max_files_per_trigger)
-    rows = _comparable(jobs.request_sink_on(t, "ACCOUNT", changes, t.calendar()))
+    rows = _comparable(_balance_rows(t, changes))
     deltas = rows.groupBy("RECID", "BANKING_DATE").applyInPandasWithState(
         replace_winner, DELTAS, STATE, "update", GroupStateTimeout.NoTimeout)
 
