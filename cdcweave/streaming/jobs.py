@@ -32,7 +32,7 @@ from cdcweave.plans.tables import CHANGE_TABLES, Tables
 from cdcweave.session import work_dir
 from cdcweave.sources.catalog import CALENDAR_SCHEMA, read_calendar
 from cdcweave.sources.changes import envelope_schema, spread, stream_changes
-from cdcweave.sources.sinks import overwrite_partitions
+from cdcweave.sources.sinks import overwrite_partition, overwrite_partitions
 from cdcweave.spec import Request
 
 BATCH = "batch_id"
@@ -115,7 +115,7 @@ def start_sink_stream(spark: SparkSession, base_dir: str, source: str, proc_name
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         calendar = calendar_snapshot(spark, base_dir, folders, batch_id)
         rows = jobs.request_sink_on(t, proc_name, spread(batch), calendar)
-        overwrite_partitions(rows.withColumn(BATCH, F.lit(batch_id)), folders.output, BATCH)
+        overwrite_partition(rows, folders.output, BATCH, batch_id)
 
     return run_stream(stream.writeStream.foreachBatch(per_batch), folders.checkpoint, available_now)
 

@@ -22,6 +22,14 @@ def test_sink_plans(spark, sf001, job):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_times_and_calendar_dates_are_not_parsed_by_format_for_each_change(spark, sf001):
+    """Casts read the two times of a change; the calendar's dates are parsed before the join, once per company."""
+    above, below = _plan(jobs.account_single_sink(spark, sf001)).split("BroadcastHashJoin")
+    changes, calendar = below.split("BroadcastExchange")
+    assert "gettimestamp" not in changes and "gettimestamp" in calendar
+    assert "gettimestamp(TODAY" not in above
+
+
 def test_blob_sink_plan_has_no_python(spark, sf001):
     plan = _plan(jobs.collateral_blob_sink(spark, sf001))
     assert "BroadcastHashJoin" in plan and "EvalPython" not in plan

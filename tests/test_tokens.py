@@ -76,6 +76,12 @@ def test_envelope_time_needs_six_fraction_digits(spark):
     assert got == [dt.datetime(2026, 11, 5, 0, 8, 48, 427340), None, None, None]
 
 
+def test_envelope_time_is_a_real_time(spark):
+    got = _one(spark, ["2024-02-29 23:59:59.999999", "2023-02-29 00:00:00.000000", "0000-01-01 00:00:00.000000",
+                       "2024-01-01 24:00:00.000000", "2024-01-01 00:00:60.000000"], convert.envelope_time)
+    assert got == [dt.datetime(2024, 2, 29, 23, 59, 59, 999999), None, None, None, None]
+
+
 def test_commit_scn_compares_as_numbers(spark):
     got = _one(spark, ["9797041200", "10000000000", "12a", None], convert.commit_scn)
     assert got == [9797041200, 10000000000, None, None]
